@@ -191,7 +191,7 @@ def bill_association_to(
     assigned = write_assignments(spark, numbered.select(*ASSIGNMENT_COLUMNS), out)
 
     routing = recipients.recipient_routing(orders.withColumn("contact", F.lit(None).cast("string")), ctx.directory)
-    with_items = orders.withColumn("items", pricing.line_items(ctx.catalog))
+    with_items = orders.withColumn("items", pricing.line_items(ctx.catalog)).drop("receipt_no")
     numbered_items = with_items.join(assigned.select("line", "receipt_no"), "line")
     bill_to = documents.bill_to_block(with_items, routing, ctx.directory)
     docs = documents.receipt_documents(numbered_items, bill_to, ctx.run, ctx.issuer).join(

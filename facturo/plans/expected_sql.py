@@ -1,0 +1,566 @@
+"""What each job returns, stated in SQL over the raw tables.
+
+These statements are written for an embedded SQL engine (DuckDB) with the
+tables registered as views under their own names. They spell out the rules
+independently of the Spark code and serve as its tests: the same folder,
+run through a job and through its statement, must give the same rows.
+Single-node SQL is fine here; the jobs themselves never use it.
+"""
+
+from __future__ import annotations
+
+ISSUE_PERIOD = "2026-07"
+
+# Shared definitions, used as common table expressions.
+BLANK = "coalesce({c}, '') = ''"
+EMAIL_A = r"'^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+\z'"
+EMAIL_B = r"'^[A-Za-z0-9.+_-]+@[A-Za-z0-9._-]+\.[a-zA-Z]*\z'"
+QTY_COLUMNS = ("qty_a1", "qty_a2", "qty_a3", "qty_sticker", "qty_tshirt")
+
+
+def _qty_ok(c: str) -> str:
+    return f"(coalesce({c}, '') = '' OR regexp_matches(trim({c}, ' '), '^[+-]?[0-9]+$'))"
+
+
+def _qty_value(c: str) -> str:
+    return f"CASE WHEN coalesce({c}, '') <> '' THEN TRY_CAST(trim({c}, ' ') AS BIGINT) END"
+
+
+QTY_OK = " AND ".join(_qty_ok(c) for c in QTY_COLUMNS)
+
+PENDING = f"""pending AS (
+  SELECT *, lower(recipient) AS recipient_key FROM order_ledger
+  WHERE entry_type = 'Prestation' AND {BLANK.format(c='receipt_no')}
+    AND coalesce(payment, '') NOT IN ('Virement', 'Lydia Pro', 'Chèque')
+)"""
+
+STRICT = f"""strict_pending AS (
+  SELECT * FROM order_ledger
+  WHERE entry_type = 'Prestation' AND {BLANK.format(c='receipt_no')} AND {BLANK.format(c='payment')}
+)"""
+
+DIRECTORY = """directory AS (
+  SELECT e.key AS org_key,
+         json_extract_string(e.value, '$."official name"') AS official_name,
+         json_extract_string(e.value, '$.address') AS address,
+         json_extract_string(e.value, '$."tresurer first name"') AS treasurer_first_name,
+         json_extract_string(e.value, '$."tresurer mail"') AS treasurer_email
+  FROM (SELECT unnest(map_entries(CAST(json(body) AS MAP(VARCHAR, JSON)))) AS e FROM directory_files)
+)"""
+
+CLASSIFIED = f"""classified AS (
+  SELECT p.*,
+         CASE WHEN p.client_type = 'Asso' AND d.org_key IS NOT NULL THEN 0
+              WHEN p.client_type = 'Inté' AND coalesce(regexp_matches(p.contact, {EMAIL_A}), false) THEN 1
+              WHEN p.client_type = 'Exté' AND coalesce(regexp_matches(p.contact, {EMAIL_A}), false) THEN 2
+         END AS type_rank,
+         ({QTY_OK}) AS quantities_ok,
+         d.org_key IS NOT NULL AS known
+  FROM pending p LEFT JOIN (SELECT DISTINCT org_key FROM directory) d ON p.recipient_key = d.org_key
+),
+billable AS (SELECT * FROM classified WHERE type_rank IS NOT NULL),
+billed AS (SELECT * FROM billable WHERE quantities_ok)"""
+
+RANKED = """ranked AS (
+  SELECT b.*, row_number() OVER (ORDER BY b.first_pos, b.type_rank, b.line) AS rank
+  FROM (SELECT *, min(type_rank * 1000000000000 + line) OVER (PARTITION BY recipient_key) AS first_pos
+        FROM billed) b
+)"""
+
+NUMBERED = f"""hw AS (
+  SELECT coalesce(max(CAST(regexp_extract(path, '-([0-9]+)\\.pdf$', 1) AS BIGINT)), 0) AS h
+  FROM archive_files WHERE regexp_matches(path, '^factures/{ISSUE_PERIOD}/[^/]*-[0-9]+\\.pdf$')
+),
+used AS (SELECT DISTINCT receipt_no FROM order_ledger WHERE receipt_no IS NOT NULL),
+cand AS (
+  SELECT h + unnest(generate_series(1, (SELECT count(*) FROM billed) + (SELECT count(*) FROM used) + 1)) AS seq
+  FROM hw
+),
+free AS (
+  SELECT seq, printf('{ISSUE_PERIOD}-%04d', seq) AS receipt_no,
+         row_number() OVER (ORDER BY seq) AS rank
+  FROM cand WHERE printf('{ISSUE_PERIOD}-%04d', seq) NOT IN (SELECT receipt_no FROM used)
+),
+numbered AS (
+  SELECT r.line, r.recipient_key, r.type_rank, r.rank, f.seq, f.receipt_no, '{ISSUE_PERIOD}' AS period
+  FROM ranked r JOIN free f ON r.rank = f.rank
+)"""
+
+ITEMS = """items AS (
+  {unions}
+),
+catalog AS (SELECT item_pos, designation, CAST(unit_price AS DECIMAL(18,2)) AS unit_price FROM price_catalog),
+priced AS (
+  SELECT i.line, i.item_pos, i.quantity, c.designation, c.unit_price,
+         CAST(i.quantity * c.unit_price AS DECIMAL(18,2)) AS line_total
+  FROM items i LEFT JOIN catalog c ON i.item_pos = c.item_pos
+)""".format(
+    unions="\n  UNION ALL\n  ".join(
+        f"SELECT line, {pos} AS item_pos, {_qty_value(c)} AS quantity FROM {{source}} WHERE coalesce({c}, '') <> ''"
+        for pos, c in enumerate(QTY_COLUMNS)
+    )
+)
+
+
+def _money(x: str) -> str:
+    return f"replace(CAST(CAST({x} AS DECIMAL(18,2)) AS VARCHAR), '.', ',') || '€'"
+
+
+def _setting(key: str) -> str:
+    return f"(SELECT setting_value FROM issuer_settings WHERE setting_key = '{key}')"
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+def _items(source: str) -> str:
+    return ITEMS.replace("{source}", source)
+
+
+PENDING_ORDERS_SQL = _with(PENDING) + "SELECT line FROM pending"
+
+PENDING_ORDERS_STRICT_SQL = _with(STRICT) + "SELECT line FROM strict_pending"
+
+FILTER_CLIENT_TYPE_SQL = "SELECT line FROM order_ledger WHERE client_type = 'Inté'"
+
+FILTER_RECIPIENT_SQL = "SELECT line FROM order_ledger WHERE lower(recipient) = lower('Pulsar')"
+
+RECIPIENT_LINES_SQL = "SELECT line FROM order_ledger WHERE lower(recipient) = 'pulsar'"
+
+INDIVIDUAL_LINES_SQL = (
+    "SELECT line, line - 3 AS position FROM order_ledger "
+    "WHERE recipient = 'Camille Martinel' AND client_type = 'Inté'"
+)
+
+FILTER_VALID_EMAIL_SQL = f"SELECT line FROM order_ledger WHERE coalesce(regexp_matches(contact, {EMAIL_A}), false)"
+
+FILTER_MAILABLE_INDIVIDUALS_SQL = (
+    f"SELECT line FROM order_ledger WHERE client_type = 'Inté' "
+    f"AND coalesce(regexp_matches(contact, {EMAIL_B}), false)"
+)
+
+HAS_RECEIPT_SQL = "SELECT line, coalesce(receipt_no, '') <> '' AS has_receipt FROM order_ledger"
+
+LAST_ORDER_LINE_SQL = (
+    "SELECT CAST(coalesce(max(CASE WHEN coalesce(order_date, '') <> '' THEN line END), 2) AS BIGINT) AS last_line "
+    "FROM order_ledger"
+)
+
+LINES_WITHOUT_RECEIPT_SQL = (
+    "SELECT line FROM order_ledger WHERE line >= 3 AND coalesce(receipt_no, '') = '' AND line <= "
+    "(SELECT coalesce(max(CASE WHEN coalesce(order_date, '') <> '' THEN line END), 2) FROM order_ledger)"
+)
+
+KNOWN_ASSOCIATIONS_SQL = _with(PENDING, DIRECTORY) + (
+    "SELECT line FROM pending WHERE recipient_key IN (SELECT org_key FROM directory)"
+)
+
+ASSOCIATION_DETAILS_SQL = _with(PENDING, DIRECTORY) + (
+    "SELECT p.line, d.org_key, d.official_name, d.address, d.treasurer_first_name, d.treasurer_email "
+    "FROM pending p LEFT JOIN directory d ON p.recipient_key = d.org_key WHERE p.client_type = 'Asso'"
+)
+
+UNKNOWN_ASSOCIATIONS_SQL = _with(PENDING, DIRECTORY) + (
+    "SELECT line, recipient FROM pending WHERE client_type = 'Asso' "
+    "AND NOT EXISTS (SELECT 1 FROM directory d WHERE d.org_key = pending.recipient_key)"
+)
+
+BILLABLE_ORDERS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED) + (
+    "SELECT line, recipient_key, CAST(type_rank AS INTEGER) AS type_rank FROM billable"
+)
+
+REJECTED_ORDERS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED) + """SELECT line,
+  CASE WHEN client_type = 'Asso' AND NOT known THEN 'unknown_association'
+       WHEN client_type IN ('Inté', 'Exté') AND type_rank IS NULL THEN 'invalid_contact'
+       WHEN client_type IS NULL OR client_type NOT IN ('Asso', 'Inté', 'Exté') THEN 'other_client_type'
+       ELSE 'bad_quantity' END AS reason
+FROM classified WHERE type_rank IS NULL OR NOT quantities_ok"""
+
+RUN_PREVIEW_SQL = _with(PENDING, DIRECTORY, CLASSIFIED) + """SELECT
+  CAST(count(*) AS BIGINT) AS pending,
+  CAST(count(type_rank) AS BIGINT) AS billable,
+  CAST(count(*) FILTER (WHERE type_rank = 0) AS BIGINT) AS asso,
+  CAST(count(*) FILTER (WHERE type_rank = 1) AS BIGINT) AS inte,
+  CAST(count(*) FILTER (WHERE type_rank = 2) AS BIGINT) AS exte
+FROM classified"""
+
+BACKLOG_COUNTS_SQL = _with(STRICT) + """SELECT CAST(count(*) AS BIGINT) AS total,
+  CAST(count(*) FILTER (WHERE client_type = 'Asso') AS BIGINT) AS asso,
+  CAST(count(*) FILTER (WHERE client_type = 'Inté') AS BIGINT) AS inte
+FROM strict_pending"""
+
+ORDERS_PER_RECIPIENT_SQL = _with(STRICT) + (
+    "SELECT client_type, recipient, CAST(count(*) AS BIGINT) AS n_orders, min(line) AS first_line "
+    "FROM strict_pending GROUP BY client_type, recipient"
+)
+
+TOP = """top AS (
+  SELECT client_type, CAST(place AS INTEGER) AS place, recipient, n_orders FROM (
+    SELECT client_type, recipient, count(*) AS n_orders,
+           row_number() OVER (PARTITION BY client_type ORDER BY count(*) DESC, min(line)) AS place
+    FROM strict_pending WHERE client_type IN ('Asso', 'Inté', 'Exté')
+    GROUP BY client_type, recipient
+  ) WHERE place <= 5
+)"""
+
+TOP_RECIPIENTS_SQL = _with(STRICT, TOP) + (
+    "SELECT client_type, place, recipient, CAST(n_orders AS BIGINT) AS n_orders FROM top"
+)
+
+BACKLOG_REPORT_SQL = _with(STRICT, TOP) + """SELECT t.client_type, t.place, t.recipient,
+  CAST(t.n_orders AS BIGINT) AS n_orders,
+  CAST((SELECT count(*) FROM strict_pending) AS BIGINT) AS total,
+  CAST((SELECT count(*) FROM strict_pending WHERE client_type = 'Asso') AS BIGINT) AS asso,
+  CAST((SELECT count(*) FROM strict_pending WHERE client_type = 'Inté') AS BIGINT) AS inte
+FROM top t"""
+
+DISTINCT_RECIPIENTS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED) + """SELECT recipient_key, recipient,
+  CAST(first_type_rank AS INTEGER) AS first_type_rank, first_line,
+  row_number() OVER (ORDER BY first_type_rank, first_line) AS position, n_types
+FROM (
+  SELECT recipient_key,
+         arg_min(recipient, type_rank * 1000000000000 + line) AS recipient,
+         arg_min(type_rank, type_rank * 1000000000000 + line) AS first_type_rank,
+         arg_min(line, type_rank * 1000000000000 + line) AS first_line,
+         CAST(count(DISTINCT type_rank) AS BIGINT) AS n_types
+  FROM billable GROUP BY recipient_key
+)"""
+
+MIXED_TYPE_RECIPIENTS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED) + """SELECT recipient_key,
+  list_sort(list(DISTINCT CAST(type_rank AS INTEGER))) AS types, CAST(count(*) AS BIGINT) AS n_orders
+FROM billable GROUP BY recipient_key HAVING count(DISTINCT type_rank) > 1"""
+
+ROUTING = """routing AS (
+  SELECT k.recipient_key, k.client_type, k.recipient, k.first_type_rank, k.mixed_types,
+         CASE WHEN k.last_type_rank = 0 THEN d.treasurer_email ELSE k.last_contact END AS "to",
+         d.treasurer_first_name, d.official_name, d.address
+  FROM (
+    SELECT recipient_key,
+           arg_min(client_type, type_rank * 1000000000000 + line) AS client_type,
+           arg_min(recipient, type_rank * 1000000000000 + line) AS recipient,
+           min(type_rank) AS first_type_rank,
+           arg_max(contact, type_rank * 1000000000000 + line) AS last_contact,
+           arg_max(type_rank, type_rank * 1000000000000 + line) AS last_type_rank,
+           count(DISTINCT type_rank) > 1 AS mixed_types
+    FROM billable GROUP BY recipient_key
+  ) k LEFT JOIN directory d ON k.recipient_key = d.org_key
+)"""
+
+RECIPIENT_ROUTING_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, ROUTING) + (
+    'SELECT recipient_key, client_type, recipient, "to", mixed_types FROM routing'
+)
+
+PROCESSING_ORDER_SQL = _with(PENDING, DIRECTORY, CLASSIFIED) + """SELECT line, recipient_key,
+  row_number() OVER (ORDER BY first_pos, type_rank, line) AS rank
+FROM (SELECT *, min(type_rank * 1000000000000 + line) OVER (PARTITION BY recipient_key) AS first_pos FROM billable)"""
+
+ASSIGN_RECEIPT_NUMBERS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + (
+    "SELECT line, rank, seq, receipt_no FROM numbered"
+)
+
+BILL_ALL_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + (
+    "SELECT line, recipient_key, CAST(type_rank AS INTEGER) AS type_rank, rank, receipt_no, period FROM numbered"
+)
+
+FREE_RECEIPT_NUMBERS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + (
+    "SELECT rank, seq, receipt_no FROM free WHERE rank <= greatest((SELECT count(*) FROM billed), 1)"
+)
+
+RECEIPT_PATHS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + f"""SELECT line,
+  'factures/{ISSUE_PERIOD}/' || receipt_no || '.docx' AS docx_path,
+  'factures/{ISSUE_PERIOD}/' || receipt_no || '.pdf' AS pdf_path,
+  receipt_no || '.pdf' AS attachment_name
+FROM numbered"""
+
+ARCHIVE_WRITE_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + (
+    "SELECT period, receipt_no, line, receipt_no || '.pdf' AS file_name FROM numbered"
+)
+
+RECIPIENT_BATCHES_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + """SELECT recipient_key,
+  CAST(count(*) AS BIGINT) AS n_orders, list(line ORDER BY rank) AS lines, list(receipt_no ORDER BY rank) AS receipt_nos
+FROM numbered GROUP BY recipient_key"""
+
+MESSAGE_ATTACHMENTS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + """SELECT recipient_key,
+  list(receipt_no || '.pdf' ORDER BY rank) AS attachments, CAST(count(*) AS BIGINT) AS n_files
+FROM numbered GROUP BY recipient_key"""
+
+LEDGER_WRITE_BACK_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + """SELECT l.line, l.order_date,
+  l.entry_type, l.client_type, l.recipient, l.contact, l.description, l.qty_a1, l.qty_a2, l.qty_a3,
+  l.qty_sticker, l.qty_tshirt, l.total_text, coalesce(n.receipt_no, l.receipt_no) AS receipt_no, l.payment
+FROM order_ledger l LEFT JOIN numbered n ON l.line = n.line"""
+
+NEST_LINE_ITEMS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, _items("billed")) + """SELECT b.line,
+  coalesce(list({'item_pos': CAST(p.item_pos AS INTEGER), 'quantity': p.quantity, 'designation': p.designation,
+                 'unit_price': p.unit_price, 'line_total': p.line_total} ORDER BY p.item_pos)
+           FILTER (WHERE p.item_pos IS NOT NULL), []) AS items
+FROM billed b LEFT JOIN priced p ON b.line = p.line GROUP BY b.line"""
+
+TAX_LABELS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, _items("billed")) + f"""SELECT p.line,
+  CAST(p.item_pos AS INTEGER) AS item_pos,
+  {_money('p.unit_price')} || ' HT' AS unit_label,
+  {_money('p.line_total')} || ' TTC' AS total_label,
+  b.total_text || ' TTC' AS order_label
+FROM priced p JOIN billed b ON p.line = b.line"""
+
+RECEIPT_TABLE_ROWS_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, _items("billed")) + f"""SELECT line,
+  CAST(row_no AS INTEGER) AS row_no, cells FROM (
+  SELECT line, 0 AS row_no, ['Qté', 'Désignation', 'Prix unitaire', 'TVA', 'Tot. ligne'] AS cells FROM billed
+  UNION ALL
+  SELECT line, row_number() OVER (PARTITION BY line ORDER BY item_pos) AS row_no,
+         [CAST(quantity AS VARCHAR), designation, {_money('unit_price')} || ' HT', 'Non applicable',
+          {_money('line_total')} || ' TTC'] FROM priced
+  UNION ALL
+  SELECT b.line, (SELECT count(*) FROM priced p WHERE p.line = b.line) + k AS row_no, ['', '', '', '', '']
+  FROM billed b, (SELECT unnest([1, 2]) AS k)
+  UNION ALL
+  SELECT b.line, (SELECT count(*) FROM priced p WHERE p.line = b.line) + 3 AS row_no,
+         ['', '', '', 'Net à payer', b.total_text || ' TTC']
+  FROM billed b
+)"""
+
+BILL_TO_BLOCK_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, ROUTING) + """SELECT b.line,
+  CASE WHEN r.first_type_rank = 0 THEN coalesce(r.official_name, '') || chr(10) || coalesce(r.address, '')
+       ELSE r.recipient END AS bill_to
+FROM billed b JOIN routing r ON b.recipient_key IS NOT DISTINCT FROM r.recipient_key"""
+
+MESSAGE_BODIES_SQL = _with(PENDING, DIRECTORY, CLASSIFIED, ROUTING) + f"""SELECT o.recipient_key,
+  CASE r.client_type
+    WHEN 'Asso' THEN CASE WHEN r.mixed_types OR coalesce(r.treasurer_first_name, '') = '' THEN 'Hello,'
+                          ELSE 'Hello ' || r.treasurer_first_name || ',' END
+    WHEN 'Exté' THEN 'Bonjour,' ELSE 'Hello,' END
+  || chr(10) || chr(10) || CAST(o.n AS VARCHAR) || ' prestation(s) ont été réalisées par '
+  || CASE r.client_type
+       WHEN 'Asso' THEN {_setting('short_name')} || ' pour l''association ' || coalesce(r.recipient, '')
+       WHEN 'Exté' THEN {_setting('long_name')} || ' pour ' || coalesce(r.recipient, '')
+       ELSE {_setting('short_name')} || ' pour toi' END
+  || ' :' || chr(10) || o.lines
+  || CASE WHEN r.client_type = 'Exté' THEN chr(10) || 'Vous trouverez ' ELSE chr(10) || 'Tu trouveras ' END
+  || 'en pièces jointes les factures correspondantes.' || chr(10)
+  || 'Merci de confirmer le paiement de ces facture(s) en répondant à ce mail.' || chr(10) || chr(10)
+  || 'Bonne journée,' || chr(10) || {_setting('treasurer_1')} || chr(10) || 'Trésorier de '
+  || {_setting('short_name')} || chr(10) || {_setting('treasurer_phone')} AS body
+FROM (
+  SELECT recipient_key, count(*) AS n,
+         string_agg('- ' || coalesce(order_date, '') || ' : ' || coalesce(description, '') || ', '
+                    || coalesce(total_text, '') || chr(10), '' ORDER BY type_rank, line) AS lines
+  FROM billed GROUP BY recipient_key
+) o JOIN routing r ON o.recipient_key IS NOT DISTINCT FROM r.recipient_key"""
+
+UNPIVOT_QUANTITIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT line, '{c}' AS item_code, {c} AS quantity_text FROM order_ledger WHERE coalesce({c}, '') <> ''"
+    for c in QTY_COLUMNS
+)
+
+PRICE_LINE_ITEMS_SQL = _with(PENDING, _items(f"(SELECT * FROM pending WHERE {QTY_OK})")) + (
+    "SELECT line, CAST(item_pos AS INTEGER) AS item_pos, quantity, unit_price, line_total FROM priced"
+)
+
+SERVICES = f"""services AS (SELECT * FROM order_ledger WHERE entry_type = 'Prestation' AND {QTY_OK})"""
+
+ORDER_DETAILS_SQL = _with(SERVICES, _items("services")) + """SELECT p.line, CAST(p.item_pos AS INTEGER) AS item_pos,
+  p.quantity, p.designation, p.unit_price, p.line_total, s.total_text, s.recipient
+FROM priced p JOIN services s ON p.line = s.line"""
+
+AMOUNTS = """amounts AS (
+  SELECT s.line, s.total_text, CAST(coalesce(sum(p.line_total), 0) AS DECIMAL(18,2)) AS amount
+  FROM services s LEFT JOIN priced p ON s.line = p.line GROUP BY s.line, s.total_text
+)"""
+
+FORMAT_MONEY_SQL = _with(SERVICES, _items("services"), AMOUNTS) + (
+    f"SELECT line, amount, {_money('amount')} AS amount_text FROM amounts"
+)
+
+TOTAL_MISMATCHES_SQL = _with(SERVICES, _items("services"), AMOUNTS) + f"""SELECT line, total_text,
+  amount AS computed, {_money('amount')} AS computed_text
+FROM amounts WHERE total_text IS NULL OR total_text <> {_money('amount')}"""
+
+PENDING_AMOUNT_BY_RECIPIENT_SQL = _with(
+    PENDING, f"valid AS (SELECT * FROM pending WHERE {QTY_OK})", _items("valid")
+) + """SELECT v.recipient_key, CAST(count(DISTINCT v.line) AS BIGINT) AS n_orders,
+  CAST(coalesce(sum(p.line_total), 0) AS DECIMAL(18,2)) AS amount
+FROM valid v LEFT JOIN priced p ON v.line = p.line GROUP BY v.recipient_key"""
+
+PRICE_CATALOG_SQL = (
+    "SELECT CAST(item_pos AS INTEGER) AS item_pos, item_code, designation, "
+    "CAST(unit_price AS DECIMAL(18,2)) AS unit_price FROM price_catalog"
+)
+
+USED_RECEIPT_NUMBERS_SQL = "SELECT DISTINCT receipt_no FROM order_ledger WHERE coalesce(receipt_no, '') <> ''"
+
+DUPLICATE_RECEIPT_NUMBERS_SQL = """SELECT receipt_no, CAST(count(*) AS BIGINT) AS n_lines, min(line) AS first_line
+FROM order_ledger WHERE coalesce(receipt_no, '') <> '' GROUP BY receipt_no HAVING count(*) > 1"""
+
+ARCHIVE_LEDGER_RECONCILIATION_SQL = r"""WITH a AS (
+  SELECT DISTINCT regexp_extract(path, '([0-9]{4}-[0-9]{2}-[0-9]{4,})\.pdf$', 1) AS receipt_no
+  FROM archive_files WHERE regexp_matches(path, '(^|/)[0-9]{4}-[0-9]{2}-[0-9]{4,}\.pdf$')
+), l AS (SELECT DISTINCT receipt_no FROM order_ledger WHERE coalesce(receipt_no, '') <> '')
+SELECT receipt_no, 'archive_only' AS side FROM a WHERE receipt_no NOT IN (SELECT receipt_no FROM l)
+UNION ALL
+SELECT receipt_no, 'ledger_only' AS side FROM l WHERE receipt_no NOT IN (SELECT receipt_no FROM a)"""
+
+ARCHIVE_SCAN_SQL = r"""SELECT file_id, split_part(path, '/', 2) AS period, regexp_extract(path, '[^/]*$') AS file_name
+FROM archive_files WHERE regexp_matches(path, '^factures/[0-9]{4}-[0-9]{2}/[^/]*\.pdf$')"""
+
+ARCHIVE_HIGH_WATER_SQL = r"""SELECT regexp_extract(path, '^factures/(.*)/[^/]*$', 1) AS period,
+  CAST(coalesce(max(CASE WHEN regexp_matches(path, '/[^/]*-[0-9]+\.pdf$')
+                         THEN CAST(regexp_extract(path, '-([0-9]+)\.pdf$', 1) AS BIGINT) END), 0) AS BIGINT) AS high_water
+FROM archive_files WHERE regexp_matches(path, '^factures/.*/[^/]*$') GROUP BY 1"""
+
+PARSE_RECEIPT_NUMBER_SQL = r"""SELECT file_id,
+  CASE WHEN regexp_matches(path, '^factures/.*/[^/]*$') THEN regexp_extract(path, '^factures/(.*)/[^/]*$', 1) END AS period,
+  regexp_extract(path, '[^/]*$') AS file_name,
+  CASE WHEN regexp_matches(regexp_extract(path, '[^/]*$'), '-[0-9]+\.pdf$')
+       THEN CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '-([0-9]+)\.pdf$', 1) AS BIGINT) END AS seq
+FROM archive_files"""
+
+FORMAT_RECEIPT_NUMBER_SQL = r"""SELECT file_id, period, seq, printf('%s-%04d', period, seq) AS receipt_no FROM (
+  SELECT file_id, regexp_extract(path, '^factures/(.*)/[^/]*$', 1) AS period,
+         CAST(regexp_extract(path, '-([0-9]+)\.pdf$', 1) AS BIGINT) AS seq
+  FROM archive_files WHERE regexp_matches(path, '^factures/.*/[^/]*-[0-9]+\.pdf$'))"""
+
+BILLING_PERIOD_SQL = "SELECT run_id, line, strftime(assigned_at, '%Y-%m') AS period FROM run_assignments"
+
+DUE_DATE_SQL = (
+    "SELECT run_id, line, CAST(assigned_at AS DATE) AS issue_date, "
+    "CAST(CAST(assigned_at AS DATE) + INTERVAL 14 DAY AS DATE) AS due_date FROM run_assignments"
+)
+
+_MONTHS = "['janv.', 'févr.', 'mars', 'avr.', 'mai', 'juin', 'juil.', 'août', 'sept.', 'oct.', 'nov.', 'déc.']"
+
+
+def _label(d: str) -> str:
+    return f"CAST(day({d}) AS VARCHAR) || ' ' || {_MONTHS}[month({d})] || ' ' || CAST(year({d}) AS VARCHAR)"
+
+
+FRENCH_DATE_LABEL_SQL = f"""SELECT run_id, line,
+  {_label('CAST(assigned_at AS DATE)')} AS issue_label,
+  {_label('CAST(CAST(assigned_at AS DATE) + INTERVAL 14 DAY AS DATE)')} AS due_label
+FROM run_assignments"""
+
+GRID_HEADERS = """headers AS (
+  SELECT s.sheet_id, h.header, CAST(list_position(g.cells, h.header) - 1 AS INTEGER) AS position
+  FROM (SELECT DISTINCT sheet_id FROM ledger_grid) s
+  CROSS JOIN (SELECT unnest(['Date', 'Type', 'Inté / Exté', 'Bénéficiaire', 'Contact eventuel', 'Description',
+                             'A1', 'A2', 'A3', 'Sticker', 'T-shirt', 'Prix total', '№ facture', 'Encaissement'])
+              AS header) h
+  LEFT JOIN ledger_grid g ON g.sheet_id = s.sheet_id AND g.line = 2
+)"""
+
+PROJECT_BY_HEADER_SQL = _with(GRID_HEADERS) + """SELECT sheet_id, header, position,
+  bool_and(position IS NOT NULL) OVER (PARTITION BY sheet_id) AS ok
+FROM headers"""
+
+PAD_RAGGED_ROWS_SQL = """SELECT g.sheet_id, g.line,
+  list_concat(g.cells, list_transform(range(greatest(coalesce(len(h.cells), 0) - len(g.cells), 0)), lambda x: ''))
+  AS cells
+FROM ledger_grid g LEFT JOIN ledger_grid h ON h.sheet_id = g.sheet_id AND h.line = 2
+WHERE g.line >= 3"""
+
+TRIM_AT_FIRST_BLANK_SQL = """SELECT g.sheet_id, g.line FROM ledger_grid g
+LEFT JOIN (SELECT sheet_id, min(line) AS cut FROM ledger_grid
+           WHERE line >= 4 AND coalesce(cells[1], '') = '' GROUP BY sheet_id) c ON c.sheet_id = g.sheet_id
+WHERE g.line >= 3 AND (c.cut IS NULL OR g.line < c.cut)"""
+
+LEDGER_SCAN_SQL = _with(GRID_HEADERS, """pos AS (
+  SELECT sheet_id, map_from_entries(list({'k': header, 'v': position})) AS p
+  FROM headers GROUP BY sheet_id HAVING bool_and(position IS NOT NULL)
+)""") + "SELECT g.sheet_id, g.line,\n" + ",\n".join(
+    f"  coalesce(g.cells[p.p['{h}'] + 1], '') AS {c}"
+    for h, c in (
+        ("Date", "order_date"), ("Type", "entry_type"), ("Inté / Exté", "client_type"),
+        ("Bénéficiaire", "recipient"), ("Contact eventuel", "contact"), ("Description", "description"),
+        ("A1", "qty_a1"), ("A2", "qty_a2"), ("A3", "qty_a3"), ("Sticker", "qty_sticker"),
+        ("T-shirt", "qty_tshirt"), ("Prix total", "total_text"), ("№ facture", "receipt_no"),
+        ("Encaissement", "payment"),
+    )
+) + "\nFROM ledger_grid g JOIN pos p ON g.sheet_id = p.sheet_id WHERE g.line >= 3"
+
+DIRECTORY_SCAN_SQL = _with(DIRECTORY) + """SELECT org_key, official_name, address, treasurer_first_name,
+  treasurer_email, count(*) OVER (PARTITION BY lower(org_key)) > 1 AS key_clash
+FROM directory"""
+
+RESUME_BILLING_RUN_SQL = """SELECT r.line, r.run_id, r.receipt_no FROM run_assignments r
+WHERE r.line IN (SELECT line FROM order_ledger WHERE coalesce(receipt_no, '') = '')"""
+
+BILL_ASSOCIATION_SQL = f"""WITH rows AS (
+  SELECT line FROM order_ledger
+  WHERE lower(recipient) = 'pulsar' AND coalesce(receipt_no, '') = '' AND entry_type = 'Prestation' AND {QTY_OK}
+), ranked AS (SELECT line, row_number() OVER (ORDER BY line) AS rank FROM rows),
+hw AS (
+  SELECT coalesce(max(CAST(regexp_extract(path, '-([0-9]+)\\.pdf$', 1) AS BIGINT)), 0) AS h
+  FROM archive_files WHERE regexp_matches(path, '^factures/{ISSUE_PERIOD}/[^/]*-[0-9]+\\.pdf$')
+),
+used AS (SELECT DISTINCT receipt_no FROM order_ledger WHERE receipt_no IS NOT NULL),
+cand AS (SELECT h + unnest(generate_series(1, (SELECT count(*) FROM rows) + (SELECT count(*) FROM used) + 1)) AS seq
+         FROM hw),
+free AS (SELECT printf('{ISSUE_PERIOD}-%04d', seq) AS receipt_no, row_number() OVER (ORDER BY seq) AS rank
+         FROM cand WHERE printf('{ISSUE_PERIOD}-%04d', seq) NOT IN (SELECT receipt_no FROM used))
+SELECT r.line, r.rank, f.receipt_no FROM ranked r JOIN free f ON r.rank = f.rank"""
+
+# Query name -> statement of what it returns.
+EXPECTED_SQL: dict[str, str] = {
+    "pending_orders": PENDING_ORDERS_SQL,
+    "pending_orders_strict": PENDING_ORDERS_STRICT_SQL,
+    "filter_client_type": FILTER_CLIENT_TYPE_SQL,
+    "filter_recipient": FILTER_RECIPIENT_SQL,
+    "recipient_lines": RECIPIENT_LINES_SQL,
+    "individual_lines": INDIVIDUAL_LINES_SQL,
+    "filter_valid_email": FILTER_VALID_EMAIL_SQL,
+    "filter_mailable_individuals": FILTER_MAILABLE_INDIVIDUALS_SQL,
+    "has_receipt": HAS_RECEIPT_SQL,
+    "last_order_line": LAST_ORDER_LINE_SQL,
+    "lines_without_receipt": LINES_WITHOUT_RECEIPT_SQL,
+    "known_associations": KNOWN_ASSOCIATIONS_SQL,
+    "association_details": ASSOCIATION_DETAILS_SQL,
+    "unknown_associations": UNKNOWN_ASSOCIATIONS_SQL,
+    "billable_orders": BILLABLE_ORDERS_SQL,
+    "rejected_orders": REJECTED_ORDERS_SQL,
+    "run_preview": RUN_PREVIEW_SQL,
+    "backlog_counts": BACKLOG_COUNTS_SQL,
+    "backlog_counts_stream": BACKLOG_COUNTS_SQL,
+    "orders_per_recipient": ORDERS_PER_RECIPIENT_SQL,
+    "top_recipients": TOP_RECIPIENTS_SQL,
+    "backlog_report": BACKLOG_REPORT_SQL,
+    "distinct_recipients": DISTINCT_RECIPIENTS_SQL,
+    "mixed_type_recipients": MIXED_TYPE_RECIPIENTS_SQL,
+    "recipient_routing": RECIPIENT_ROUTING_SQL,
+    "processing_order": PROCESSING_ORDER_SQL,
+    "assign_receipt_numbers": ASSIGN_RECEIPT_NUMBERS_SQL,
+    "bill_all": BILL_ALL_SQL,
+    "free_receipt_numbers": FREE_RECEIPT_NUMBERS_SQL,
+    "receipt_paths": RECEIPT_PATHS_SQL,
+    "archive_write": ARCHIVE_WRITE_SQL,
+    "recipient_batches": RECIPIENT_BATCHES_SQL,
+    "message_attachments": MESSAGE_ATTACHMENTS_SQL,
+    "ledger_write_back": LEDGER_WRITE_BACK_SQL,
+    "nest_line_items": NEST_LINE_ITEMS_SQL,
+    "tax_labels": TAX_LABELS_SQL,
+    "receipt_table_rows": RECEIPT_TABLE_ROWS_SQL,
+    "bill_to_block": BILL_TO_BLOCK_SQL,
+    "message_bodies": MESSAGE_BODIES_SQL,
+    "unpivot_quantities": UNPIVOT_QUANTITIES_SQL,
+    "price_line_items": PRICE_LINE_ITEMS_SQL,
+    "order_details": ORDER_DETAILS_SQL,
+    "format_money": FORMAT_MONEY_SQL,
+    "total_mismatches": TOTAL_MISMATCHES_SQL,
+    "pending_amount_by_recipient": PENDING_AMOUNT_BY_RECIPIENT_SQL,
+    "price_catalog": PRICE_CATALOG_SQL,
+    "used_receipt_numbers": USED_RECEIPT_NUMBERS_SQL,
+    "duplicate_receipt_numbers": DUPLICATE_RECEIPT_NUMBERS_SQL,
+    "archive_ledger_reconciliation": ARCHIVE_LEDGER_RECONCILIATION_SQL,
+    "archive_scan": ARCHIVE_SCAN_SQL,
+    "archive_high_water": ARCHIVE_HIGH_WATER_SQL,
+    "parse_receipt_number": PARSE_RECEIPT_NUMBER_SQL,
+    "format_receipt_number": FORMAT_RECEIPT_NUMBER_SQL,
+    "billing_period": BILLING_PERIOD_SQL,
+    "due_date": DUE_DATE_SQL,
+    "french_date_label": FRENCH_DATE_LABEL_SQL,
+    "project_by_header": PROJECT_BY_HEADER_SQL,
+    "pad_ragged_rows": PAD_RAGGED_ROWS_SQL,
+    "trim_at_first_blank": TRIM_AT_FIRST_BLANK_SQL,
+    "ledger_scan": LEDGER_SCAN_SQL,
+    "directory_scan": DIRECTORY_SCAN_SQL,
+    "resume_billing_run": RESUME_BILLING_RUN_SQL,
+    "bill_association": BILL_ASSOCIATION_SQL,
+}
