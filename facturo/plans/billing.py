@@ -28,6 +28,16 @@ from facturo.schema import ASSOCIATION, LEDGER_COLUMNS, STUDENT
 from facturo.settings import BillingRun
 from facturo.sinks.writers import is_committed, same_location, scratch_root, write_table
 from facturo.sources import tables
+from facturo.plans.sql_parts import (
+    CLASSIFIED,
+    DIRECTORY,
+    ISSUE_PERIOD,
+    NUMBERED,
+    PENDING,
+    QTY_OK,
+    RANKED,
+    with_ctes,
+)
 
 ASSIGNMENT_COLUMNS = ("line", "recipient_key", "type_rank", "rank", "seq", "receipt_no", "period")
 
@@ -273,3 +283,38 @@ def resume_billing_run_to(spark: SparkSession, folder: str, out_root: str, run_i
 
 def resume_billing_run(spark: SparkSession, folder: str) -> DataFrame:
     return resume_billing_run_to(spark, folder, scratch_root(spark, "resume_billing_run"))
+
+
+# What the jobs above return, stated in SQL over the same tables; the tests
+# run each job and its statement on one folder and compare the rows.
+
+BILL_ALL_SQL = with_ctes(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + (
+    "SELECT line, recipient_key, CAST(type_rank AS INTEGER) AS type_rank, rank, receipt_no, period FROM numbered"
+)
+
+ARCHIVE_WRITE_SQL = with_ctes(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + (
+    "SELECT period, receipt_no, line, receipt_no || '.pdf' AS file_name FROM numbered"
+)
+
+LEDGER_WRITE_BACK_SQL = with_ctes(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + """SELECT l.line, l.order_date,
+  l.entry_type, l.client_type, l.recipient, l.contact, l.description, l.qty_a1, l.qty_a2, l.qty_a3,
+  l.qty_sticker, l.qty_tshirt, l.total_text, coalesce(n.receipt_no, l.receipt_no) AS receipt_no, l.payment
+FROM order_ledger l LEFT JOIN numbered n ON l.line = n.line"""
+
+RESUME_BILLING_RUN_SQL = """SELECT r.line, r.run_id, r.receipt_no FROM run_assignments r
+WHERE r.line IN (SELECT line FROM order_ledger WHERE coalesce(receipt_no, '') = '')"""
+
+BILL_ASSOCIATION_SQL = f"""WITH rows AS (
+  SELECT line FROM order_ledger
+  WHERE lower(recipient) = 'pulsar' AND coalesce(receipt_no, '') = '' AND entry_type = 'Prestation' AND {QTY_OK}
+), ranked AS (SELECT line, row_number() OVER (ORDER BY line) AS rank FROM rows),
+hw AS (
+  SELECT coalesce(max(CAST(regexp_extract(path, '-([0-9]+)\\.pdf$', 1) AS BIGINT)), 0) AS h
+  FROM archive_files WHERE regexp_matches(path, '^factures/{ISSUE_PERIOD}/[^/]*-[0-9]+\\.pdf$')
+),
+used AS (SELECT DISTINCT receipt_no FROM order_ledger WHERE receipt_no IS NOT NULL),
+cand AS (SELECT h + unnest(generate_series(1, (SELECT count(*) FROM rows) + (SELECT count(*) FROM used) + 1)) AS seq
+         FROM hw),
+free AS (SELECT printf('{ISSUE_PERIOD}-%04d', seq) AS receipt_no, row_number() OVER (ORDER BY seq) AS rank
+         FROM cand WHERE printf('{ISSUE_PERIOD}-%04d', seq) NOT IN (SELECT receipt_no FROM used))
+SELECT r.line, r.rank, f.receipt_no FROM ranked r JOIN free f ON r.rank = f.rank"""

@@ -11,6 +11,11 @@ from facturo.schema import LEDGER_COLUMNS
 from facturo.sinks.writers import scratch_root, write_table
 from facturo.sources import directory as directory_source
 from facturo.sources import grid as grid_source
+from facturo.plans.sql_parts import (
+    DIRECTORY,
+    GRID_HEADERS,
+    with_ctes,
+)
 
 
 def project_by_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +64,40 @@ def directory_scan_to(spark: SparkSession, folder: str, out_root: str) -> DataFr
 
 def directory_scan(spark: SparkSession, folder: str) -> DataFrame:
     return directory_scan_to(spark, folder, scratch_root(spark, "directory_scan"))
+
+
+# What the jobs above return, stated in SQL over the same tables; the tests
+# run each job and its statement on one folder and compare the rows.
+
+PROJECT_BY_HEADER_SQL = with_ctes(GRID_HEADERS) + """SELECT sheet_id, header, position,
+  bool_and(position IS NOT NULL) OVER (PARTITION BY sheet_id) AS ok
+FROM headers"""
+
+PAD_RAGGED_ROWS_SQL = """SELECT g.sheet_id, g.line,
+  list_concat(g.cells, list_transform(range(greatest(coalesce(len(h.cells), 0) - len(g.cells), 0)), lambda x: ''))
+  AS cells
+FROM ledger_grid g LEFT JOIN ledger_grid h ON h.sheet_id = g.sheet_id AND h.line = 2
+WHERE g.line >= 3"""
+
+TRIM_AT_FIRST_BLANK_SQL = """SELECT g.sheet_id, g.line FROM ledger_grid g
+LEFT JOIN (SELECT sheet_id, min(line) AS cut FROM ledger_grid
+           WHERE line >= 4 AND coalesce(cells[1], '') = '' GROUP BY sheet_id) c ON c.sheet_id = g.sheet_id
+WHERE g.line >= 3 AND (c.cut IS NULL OR g.line < c.cut)"""
+
+LEDGER_SCAN_SQL = with_ctes(GRID_HEADERS, """pos AS (
+  SELECT sheet_id, map_from_entries(list({'k': header, 'v': position})) AS p
+  FROM headers GROUP BY sheet_id HAVING bool_and(position IS NOT NULL)
+)""") + "SELECT g.sheet_id, g.line,\n" + ",\n".join(
+    f"  coalesce(g.cells[p.p['{h}'] + 1], '') AS {c}"
+    for h, c in (
+        ("Date", "order_date"), ("Type", "entry_type"), ("Inté / Exté", "client_type"),
+        ("Bénéficiaire", "recipient"), ("Contact eventuel", "contact"), ("Description", "description"),
+        ("A1", "qty_a1"), ("A2", "qty_a2"), ("A3", "qty_a3"), ("Sticker", "qty_sticker"),
+        ("T-shirt", "qty_tshirt"), ("Prix total", "total_text"), ("№ facture", "receipt_no"),
+        ("Encaissement", "payment"),
+    )
+) + "\nFROM ledger_grid g JOIN pos p ON g.sheet_id = p.sheet_id WHERE g.line >= 3"
+
+DIRECTORY_SCAN_SQL = with_ctes(DIRECTORY) + """SELECT org_key, official_name, address, treasurer_first_name,
+  treasurer_email, count(*) OVER (PARTITION BY lower(org_key)) > 1 AS key_clash
+FROM directory"""

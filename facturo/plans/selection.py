@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from facturo.operators import selection
 from facturo.plans.context import BillingContext
 from facturo.schema import STUDENT
+from facturo.plans.sql_parts import (
+    CLASSIFIED,
+    DIRECTORY,
+    EMAIL_A,
+    EMAIL_B,
+    PENDING,
+    STRICT,
+    with_ctes,
+)
 
 
 def pending_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +94,64 @@ def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
     return selection.rejected_orders(BillingContext(spark, folder).classified)
 
 
+# What the jobs above return, stated in SQL over the same tables; the tests
+# run each job and its statement on one folder and compare the rows.
+
+PENDING_ORDERS_SQL = with_ctes(PENDING) + "SELECT line FROM pending"
+
+PENDING_ORDERS_STRICT_SQL = with_ctes(STRICT) + "SELECT line FROM strict_pending"
+
+FILTER_CLIENT_TYPE_SQL = "SELECT line FROM order_ledger WHERE client_type = 'Inté'"
+
+FILTER_RECIPIENT_SQL = "SELECT line FROM order_ledger WHERE lower(recipient) = lower('Pulsar')"
+
+RECIPIENT_LINES_SQL = "SELECT line FROM order_ledger WHERE lower(recipient) = 'pulsar'"
+
+INDIVIDUAL_LINES_SQL = (
+    "SELECT line, line - 3 AS position FROM order_ledger "
+    "WHERE recipient = 'Camille Martinel' AND client_type = 'Inté'"
+)
+
+FILTER_VALID_EMAIL_SQL = f"SELECT line FROM order_ledger WHERE coalesce(regexp_matches(contact, {EMAIL_A}), false)"
+
+FILTER_MAILABLE_INDIVIDUALS_SQL = (
+    f"SELECT line FROM order_ledger WHERE client_type = 'Inté' "
+    f"AND coalesce(regexp_matches(contact, {EMAIL_B}), false)"
+)
+
+HAS_RECEIPT_SQL = "SELECT line, coalesce(receipt_no, '') <> '' AS has_receipt FROM order_ledger"
+
+LAST_ORDER_LINE_SQL = (
+    "SELECT CAST(coalesce(max(CASE WHEN coalesce(order_date, '') <> '' THEN line END), 2) AS BIGINT) AS last_line "
+    "FROM order_ledger"
+)
+
+LINES_WITHOUT_RECEIPT_SQL = (
+    "SELECT line FROM order_ledger WHERE line >= 3 AND coalesce(receipt_no, '') = '' AND line <= "
+    "(SELECT coalesce(max(CASE WHEN coalesce(order_date, '') <> '' THEN line END), 2) FROM order_ledger)"
+)
+
+KNOWN_ASSOCIATIONS_SQL = with_ctes(PENDING, DIRECTORY) + (
+    "SELECT line FROM pending WHERE recipient_key IN (SELECT org_key FROM directory)"
+)
+
+ASSOCIATION_DETAILS_SQL = with_ctes(PENDING, DIRECTORY) + (
+    "SELECT p.line, d.org_key, d.official_name, d.address, d.treasurer_first_name, d.treasurer_email "
+    "FROM pending p LEFT JOIN directory d ON p.recipient_key = d.org_key WHERE p.client_type = 'Asso'"
+)
+
+UNKNOWN_ASSOCIATIONS_SQL = with_ctes(PENDING, DIRECTORY) + (
+    "SELECT line, recipient FROM pending WHERE client_type = 'Asso' "
+    "AND NOT EXISTS (SELECT 1 FROM directory d WHERE d.org_key = pending.recipient_key)"
+)
+
+BILLABLE_ORDERS_SQL = with_ctes(PENDING, DIRECTORY, CLASSIFIED) + (
+    "SELECT line, recipient_key, CAST(type_rank AS INTEGER) AS type_rank FROM billable"
+)
+
+REJECTED_ORDERS_SQL = with_ctes(PENDING, DIRECTORY, CLASSIFIED) + """SELECT line,
+  CASE WHEN client_type = 'Asso' AND NOT known THEN 'unknown_association'
+       WHEN client_type IN ('Inté', 'Exté') AND type_rank IS NULL THEN 'invalid_contact'
+       WHEN client_type IS NULL OR client_type NOT IN ('Asso', 'Inté', 'Exté') THEN 'other_client_type'
+       ELSE 'bad_quantity' END AS reason
+FROM classified WHERE type_rank IS NULL OR NOT quantities_ok"""

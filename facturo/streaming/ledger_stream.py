@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from facturo.operators import numbering, recipients, reports, selection
 from facturo.operators.joins import broadcast_if_small
+from facturo.plans.reports import BACKLOG_COUNTS_SQL
 from facturo.schema import LEDGER_SCHEMA
 from facturo.settings import BillingRun
 from facturo.sinks.writers import is_committed, path_exists, scratch_root, write_table
@@ -137,3 +138,8 @@ def backlog_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def bill_new_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Bill the streamed ledger's new orders; return every line numbered so far."""
     return StreamBiller(spark, folder, scratch_root(spark, "bill_new_orders_stream")).run_available()
+
+
+# What the backlog stream ends with once every file has arrived, stated in SQL
+# over the same ledger; it equals the batch backlog counts.
+BACKLOG_COUNTS_STREAM_SQL = BACKLOG_COUNTS_SQL
