@@ -11,18 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup table may hold and still be copied to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check costs at most
-    that many rows of the lookup table, never a scan of the large side.
+# Bounds on a lookup table that is copied to every executor: rows, and bytes
+# of its rows written as JSON (an upper estimate of their size in memory).
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    One job reads at most ``max_rows + 1`` rows of the lookup table, never
+    the large side, and measures both bounds exactly. Above either bound the
+    join is left to a shuffle join, where adaptive execution can still split
+    a skewed key.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    measured = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")
+    ).first()
+    small = measured["rows"] <= max_rows and measured["bytes"] <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def null_safe_equal(left: Column, right: Column) -> Column:

@@ -1,8 +1,9 @@
 """One e-mail per billed recipient: its text, attachments and outbox row.
 
 A message lists the recipient's orders in processing order. Within one key
-that order is simply ``(type_rank, line)``, so bodies need no global rank:
-each key's order lines are collected, sorted and joined.
+that order is simply ``(type_rank, line)``, so bodies need no global rank.
+Lists are built in sorted chunks (see :mod:`facturo.operators.grouping`), so
+a recipient holding a large share of the orders is not sorted by one task.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturo.functions.text import is_blank
+from facturo.operators.grouping import chunk_of, ordered_lists
 from facturo.operators.joins import broadcast_if_small
 from facturo.schema import ASSOCIATION, OUTSIDE, STUDENT
 from facturo.settings import Issuer
@@ -44,21 +46,20 @@ def order_line(date: Column, description: Column, total_text: Column) -> Column:
 
 
 def order_lists(orders: DataFrame) -> DataFrame:
-    """Per key: the number of orders and their lines of text in processing order."""
-    per_key = orders.groupBy("recipient_key").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.col("type_rank"),
-                    F.col("line"),
-                    order_line(F.col("order_date"), F.col("description"), F.col("total_text")).alias("text"),
-                )
-            )
-        ).alias("_orders"),
+    """Per key: the number of orders and their lines of text in processing order.
+
+    Within one key, processing order is ``(type_rank, line)``; lines are
+    chunked by ``line`` so a hot key's lines are sorted by many tasks.
+    """
+    lists = ordered_lists(
+        orders,
+        "recipient_key",
+        order=F.struct(F.col("type_rank"), F.col("line")),
+        chunk=F.struct(F.col("type_rank"), chunk_of(F.col("line"))),
+        value=order_line(F.col("order_date"), F.col("description"), F.col("total_text")),
     )
-    return per_key.select(
-        "recipient_key", "n_orders", F.array_join(F.transform("_orders", lambda x: x["text"]), "").alias("order_text")
+    return lists.select(
+        "recipient_key", F.col("n").alias("n_orders"), F.array_join("values", "").alias("order_text")
     )
 
 
@@ -125,17 +126,23 @@ def message_bodies(orders: DataFrame, routing: DataFrame, issuer: Issuer) -> Dat
     return joined.select(lists["recipient_key"], body.alias("body"), routing["to"].alias("to"))
 
 
-def message_attachments(assignments: DataFrame) -> DataFrame:
-    """Per key: the PDF file names of its invoices in processing order."""
-    per_key = assignments.groupBy("recipient_key").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "receipt_no"))).alias("_files"),
-        F.count(F.lit(1)).alias("n_files"),
-    )
-    return per_key.select(
-        "recipient_key",
-        F.transform("_files", lambda x: F.concat(x["receipt_no"], F.lit(".pdf"))).alias("attachments"),
-        "n_files",
+def message_attachments(
+    assignments: DataFrame,
+    order: Column | None = None,
+    chunk: Column | None = None,
+) -> DataFrame:
+    """Per key: the PDF file names of its invoices in processing order.
+
+    By default the order is the run's ``rank``, chunked by rank; a caller
+    whose orders have no rank passes its own order and chunk columns.
+    """
+    order = F.col("rank") if order is None else order
+    chunk = chunk_of(F.col("rank")) if chunk is None else chunk
+    files = ordered_lists(
+        assignments, "recipient_key", order=order, chunk=chunk,
+        value=F.concat(F.col("receipt_no"), F.lit(".pdf")),
     )
+    return files.select("recipient_key", F.col("values").alias("attachments"), F.col("n").alias("n_files"))
 
 
 def outbox(bodies: DataFrame, attachments: DataFrame, issuer: Issuer) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facturo.operators.grouping import chunk_of, ordered_lists
 from facturo.operators.joins import broadcast_if_small
 from facturo.operators.ranking import global_rank
 
@@ -31,9 +32,11 @@ def processing_order(orders: DataFrame) -> DataFrame:
 
     ``orders`` has ``line``, ``recipient_key`` and ``type_rank``; lines are
     unique, so the order is total. The join brings each key's first position
-    to its orders; adaptive execution splits the partition of a hot key.
+    to its orders. That table has one row per key: broadcast after a size
+    check, a key holding a third of the orders causes no skew; above the
+    bound, adaptive execution splits the partition of a hot key.
     """
-    firsts = first_positions(orders).withColumnRenamed("recipient_key", "_key")
+    firsts = broadcast_if_small(first_positions(orders).withColumnRenamed("recipient_key", "_key"))
     joined = orders.join(firsts, orders["recipient_key"].eqNullSafe(firsts["_key"]), "inner").drop("_key")
     return global_rank(
         joined,
@@ -99,13 +102,14 @@ def recipient_routing(billable: DataFrame, directory: DataFrame) -> DataFrame:
 
 def recipient_batches(assignments: DataFrame) -> DataFrame:
     """Per billed key: order count, and lines and numbers in processing order."""
-    per_key = assignments.groupBy("recipient_key").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.array_sort(F.collect_list(F.struct("rank", "line", "receipt_no"))).alias("_batch"),
+    batches = ordered_lists(
+        assignments, "recipient_key",
+        order=F.col("rank"), chunk=chunk_of(F.col("rank")),
+        value=F.struct("line", "receipt_no"),
     )
-    return per_key.select(
+    return batches.select(
         "recipient_key",
-        "n_orders",
-        F.transform("_batch", lambda x: x["line"]).alias("lines"),
-        F.transform("_batch", lambda x: x["receipt_no"]).alias("receipt_nos"),
+        F.col("n").alias("n_orders"),
+        F.transform("values", lambda x: x["line"]).alias("lines"),
+        F.transform("values", lambda x: x["receipt_no"]).alias("receipt_nos"),
     )

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from facturo.functions.text import is_blank, is_service, recipient_key
 from facturo.operators import documents, messages, numbering, pricing, recipients, selection
+from facturo.operators.grouping import chunk_of
+from facturo.operators.joins import broadcast_if_small
 from facturo.operators.ranking import global_rank
 from facturo.plans.context import BillingContext
 from facturo.plans.invoices import archive_rows, outbox_rows, receipt_documents_of
@@ -98,9 +100,11 @@ def ledger_write_back(ledger: DataFrame, assigned: DataFrame) -> DataFrame:
     """Every ledger row; assigned lines take their new receipt number.
 
     The assignments are one row per line, so the left join keeps the row
-    count. It is a shuffle join on ``line``, a unique key with no skew.
+    count. Small assignments are broadcast after a size check, so the ledger
+    is not shuffled; large ones meet it in a shuffle join on ``line``, a
+    unique key with no skew.
     """
-    new = assigned.select("line", F.col("receipt_no").alias("_new_receipt_no"))
+    new = broadcast_if_small(assigned.select("line", F.col("receipt_no").alias("_new_receipt_no")))
     joined = ledger.join(new, "line", "left")
     cols = [
         F.coalesce(F.col("_new_receipt_no"), F.col("receipt_no")).alias("receipt_no") if c == "receipt_no" else F.col(c)
@@ -270,12 +274,14 @@ def resume_billing_run_to(spark: SparkSession, folder: str, out_root: str, run_i
         "line",
     )
     write_table(docs.withColumn("run_id", F.lit(run_id)), out.documents, ["period", "run_id"])
-    ranks = orders.select(
-        "line", "recipient_key", F.col("_no").alias("receipt_no"),
-        F.struct("type_rank", "line").alias("rank"),
+    numbered = orders.select("line", "recipient_key", "type_rank", F.col("_no").alias("receipt_no"))
+    files = messages.message_attachments(
+        numbered,
+        order=F.struct(F.col("type_rank"), F.col("line")),
+        chunk=F.struct(F.col("type_rank"), chunk_of(F.col("line"))),
     )
     bodies = messages.message_bodies(orders, routing, ctx.issuer)
-    message = messages.outbox(bodies, messages.message_attachments(ranks), ctx.issuer)
+    message = messages.outbox(bodies, files, ctx.issuer)
     write_table(message.withColumn("run_id", F.lit(run_id)), out.outbox, ["run_id"])
     write_ledger_snapshot(ctx, assigned, out)
     return found.select("line", "run_id", "receipt_no")
