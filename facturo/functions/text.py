@@ -23,8 +23,13 @@ def col(c: str | Column) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
-    """True when the cell is null or the empty string."""
-    return F.coalesce(col(c), F.lit("")) == F.lit("")
+    """True when the cell is null or the empty string; never null itself.
+
+    Written as ``IS NULL OR = ''`` rather than ``coalesce(c, '') = ''`` so
+    that Spark can push the test into the Parquet scan.
+    """
+    c = col(c)
+    return c.isNull() | (c == F.lit(""))
 
 
 def is_filled(c: str | Column) -> Column:
@@ -37,8 +42,12 @@ def recipient_key(c: str | Column = "recipient") -> Column:
 
 
 def is_service(c: str | Column = "entry_type") -> Column:
-    """Billable entries are exactly ``Prestation``; variants do not count."""
-    return F.coalesce(col(c) == F.lit(SERVICE), F.lit(False))
+    """Billable entries are exactly ``Prestation``; variants do not count.
+
+    False, never null, on a null cell, and simple enough to reach the scan.
+    """
+    c = col(c)
+    return c.isNotNull() & (c == F.lit(SERVICE))
 
 
 def matches(c: str | Column, pattern: str) -> Column:

@@ -37,8 +37,9 @@ def pending_condition(paid_methods: Sequence[str] = PAID_METHODS):
 
     A null or blank payment is unpaid; values compare exactly.
     """
-    paid = F.coalesce(F.col("payment"), F.lit("")).isin(list(paid_methods))
-    return is_service() & is_blank("receipt_no") & ~paid
+    payment = F.col("payment")
+    unpaid = payment.isNull() | ~payment.isin(list(paid_methods))
+    return is_service() & is_blank("receipt_no") & unpaid
 
 
 def strict_pending_condition():
