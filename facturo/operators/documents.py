@@ -41,8 +41,12 @@ def bill_to_by_key(routing: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def bill_to_block(orders: DataFrame, routing: DataFrame, directory: DataFrame) -> DataFrame:
-    """``(line, bill_to)`` for each order, from its key's first order."""
-    per_key = broadcast_if_small(bill_to_by_key(routing, directory).withColumnRenamed("recipient_key", "_key"))
+    """``(line, bill_to)`` for each order, from its key's first order.
+
+    The per-key table is derived from the orders; adaptive execution
+    broadcasts it once its measured size is known to be small.
+    """
+    per_key = bill_to_by_key(routing, directory).withColumnRenamed("recipient_key", "_key")
     joined = orders.join(per_key, orders["recipient_key"].eqNullSafe(per_key["_key"]), "left")
     return joined.select("line", "bill_to")
 

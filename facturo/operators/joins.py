@@ -1,9 +1,16 @@
 """Join helpers.
 
-A lookup table (directory, sheet headers, per-partition offsets) is broadcast
-only after its row count has been checked against a bound; above the bound
-the join is left to Spark's shuffle join, where adaptive execution can still
-split a skewed key.
+A lookup table read from storage (the directory, per-sheet header positions,
+a run's written assignments) is broadcast only after its rows and bytes have
+been measured against a bound; above the bound the join is left to Spark's
+shuffle join, where adaptive execution can still split a skewed key.
+
+Tables derived from the large inputs (one row per client, say) are not
+measured beforehand, since that would compute them twice. Their joins are
+left to adaptive execution (``spark.sql.adaptive.enabled``, on by default),
+which measures each side after its shuffle, broadcasts a side below
+``spark.sql.adaptive.autoBroadcastJoinThreshold`` and splits skewed
+partitions of a sort-merge join.
 """
 
 from __future__ import annotations

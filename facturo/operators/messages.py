@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from facturo.functions.text import is_blank
 from facturo.operators.grouping import chunk_of, ordered_lists
-from facturo.operators.joins import broadcast_if_small
 from facturo.schema import ASSOCIATION, OUTSIDE, STUDENT
 from facturo.settings import Issuer
 
@@ -146,8 +145,12 @@ def message_attachments(
 
 
 def outbox(bodies: DataFrame, attachments: DataFrame, issuer: Issuer) -> DataFrame:
-    """One message row per key: subject, sender, recipient address, body, attachments."""
-    files = broadcast_if_small(attachments.withColumnRenamed("recipient_key", "_key"))
+    """One message row per key: subject, sender, recipient address, body, attachments.
+
+    Both sides hold one row per key and are derived from the orders, so they
+    meet in a shuffle join; nothing is counted beforehand.
+    """
+    files = attachments.withColumnRenamed("recipient_key", "_key")
     joined = bodies.join(files, bodies["recipient_key"].eqNullSafe(files["_key"]), "left")
     return joined.select(
         "recipient_key",

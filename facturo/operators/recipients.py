@@ -32,11 +32,12 @@ def processing_order(orders: DataFrame) -> DataFrame:
 
     ``orders`` has ``line``, ``recipient_key`` and ``type_rank``; lines are
     unique, so the order is total. The join brings each key's first position
-    to its orders. That table has one row per key: broadcast after a size
-    check, a key holding a third of the orders causes no skew; above the
-    bound, adaptive execution splits the partition of a hot key.
+    to its orders. That table is derived from the orders, so it is not
+    counted beforehand (which would compute it twice): adaptive execution
+    measures it after its shuffle and broadcasts it when it is small, and
+    otherwise splits the partition of a key holding many orders.
     """
-    firsts = broadcast_if_small(first_positions(orders).withColumnRenamed("recipient_key", "_key"))
+    firsts = first_positions(orders).withColumnRenamed("recipient_key", "_key")
     joined = orders.join(firsts, orders["recipient_key"].eqNullSafe(firsts["_key"]), "inner").drop("_key")
     return global_rank(
         joined,

@@ -89,7 +89,9 @@ def trim_at_first_blank(grid: DataFrame) -> DataFrame:
 
     Row 3 is always kept; the cut is the smallest line from 4 on whose first
     cell is missing or empty. Without a cut every data row is kept. The cut
-    per sheet is a partial-then-final ``min``, so no sheet is gathered whole.
+    per sheet is a partial-then-final ``min``, so no sheet is gathered whole;
+    it is an aggregate over the whole grid, so its join is sized at run time
+    by adaptive execution rather than counted beforehand.
     """
     first_cell = F.get(F.col("cells"), 0)
     cuts = (
@@ -99,7 +101,7 @@ def trim_at_first_blank(grid: DataFrame) -> DataFrame:
     )
     data = grid.where(F.col("line") >= FIRST_DATA_LINE)
     return (
-        data.join(broadcast_if_small(cuts), "sheet_id", "left")
+        data.join(cuts, "sheet_id", "left")
         .where(F.col("cut").isNull() | (F.col("line") < F.col("cut")))
         .select("sheet_id", "line")
     )
