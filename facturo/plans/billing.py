@@ -31,6 +31,7 @@ from facturo.settings import BillingRun
 from facturo.sinks.writers import is_committed, same_location, scratch_root, write_table
 from facturo.sources import tables
 from facturo.plans.sql_parts import (
+    BODIES,
     CLASSIFIED,
     DIRECTORY,
     ISSUE_PERIOD,
@@ -38,6 +39,8 @@ from facturo.plans.sql_parts import (
     PENDING,
     QTY_OK,
     RANKED,
+    ROUTING,
+    setting_sql,
     with_ctes,
 )
 
@@ -324,3 +327,12 @@ cand AS (SELECT h + unnest(generate_series(1, (SELECT count(*) FROM rows) + (SEL
 free AS (SELECT printf('{ISSUE_PERIOD}-%04d', seq) AS receipt_no, row_number() OVER (ORDER BY seq) AS rank
          FROM cand WHERE printf('{ISSUE_PERIOD}-%04d', seq) NOT IN (SELECT receipt_no FROM used))
 SELECT r.line, r.rank, f.receipt_no FROM ranked r JOIN free f ON r.rank = f.rank"""
+
+OUTBOX_WRITE_SQL = with_ctes(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED, ROUTING, BODIES) + f"""SELECT
+  m.recipient_key, 'Facture(s) ' || {setting_sql('short_name')} AS subject,
+  {setting_sql('sender_email')} AS sender, r."to" AS "to", m.body, a.attachments
+FROM bodies m
+JOIN routing r ON m.recipient_key IS NOT DISTINCT FROM r.recipient_key
+JOIN (SELECT recipient_key, list(receipt_no || '.pdf' ORDER BY rank) AS attachments
+      FROM numbered GROUP BY recipient_key) a ON m.recipient_key IS NOT DISTINCT FROM a.recipient_key"""
+

@@ -12,6 +12,7 @@ Single-node SQL is only a test aid; the jobs themselves never use it.
 from __future__ import annotations
 
 ISSUE_PERIOD = "2026-07"
+ISSUE_DATE = "2026-07-06"
 
 # Shared definitions, used as common table expressions.
 BLANK = "coalesce({c}, '') = ''"
@@ -173,4 +174,54 @@ GRID_HEADERS = """headers AS (
 )"""
 
 
-# Query name -> statement of what it returns.
+# The item table of each billed order, one row of five cells per table row.
+TABLE_ROWS = f"""table_rows AS (
+  SELECT line, 0 AS row_no, ['Qté', 'Désignation', 'Prix unitaire', 'TVA', 'Tot. ligne'] AS cells FROM billed
+  UNION ALL
+  SELECT line, row_number() OVER (PARTITION BY line ORDER BY item_pos) AS row_no,
+         [CAST(quantity AS VARCHAR), designation, {money_sql('unit_price')} || ' HT', 'Non applicable',
+          {money_sql('line_total')} || ' TTC'] FROM priced
+  UNION ALL
+  SELECT b.line, (SELECT count(*) FROM priced p WHERE p.line = b.line) + k AS row_no, ['', '', '', '', '']
+  FROM billed b, (SELECT unnest([1, 2]) AS k)
+  UNION ALL
+  SELECT b.line, (SELECT count(*) FROM priced p WHERE p.line = b.line) + 3 AS row_no,
+         ['', '', '', 'Net à payer', b.total_text || ' TTC']
+  FROM billed b
+)"""
+
+
+# The bill-to text of each billed order, from its client's first order.
+BILL_TO = """bill_to AS (
+SELECT b.line,
+  CASE WHEN r.first_type_rank = 0 THEN coalesce(r.official_name, '') || chr(10) || coalesce(r.address, '')
+       ELSE r.recipient END AS bill_to
+FROM billed b JOIN routing r ON b.recipient_key IS NOT DISTINCT FROM r.recipient_key
+)"""
+
+
+# The message text of each billed client.
+BODIES = f"""bodies AS (
+SELECT o.recipient_key,
+  CASE r.client_type
+    WHEN 'Asso' THEN CASE WHEN r.mixed_types OR coalesce(r.treasurer_first_name, '') = '' THEN 'Hello,'
+                          ELSE 'Hello ' || r.treasurer_first_name || ',' END
+    WHEN 'Exté' THEN 'Bonjour,' ELSE 'Hello,' END
+  || chr(10) || chr(10) || CAST(o.n AS VARCHAR) || ' prestation(s) ont été réalisées par '
+  || CASE r.client_type
+       WHEN 'Asso' THEN {setting_sql('short_name')} || ' pour l''association ' || coalesce(r.recipient, '')
+       WHEN 'Exté' THEN {setting_sql('long_name')} || ' pour ' || coalesce(r.recipient, '')
+       ELSE {setting_sql('short_name')} || ' pour toi' END
+  || ' :' || chr(10) || o.lines
+  || CASE WHEN r.client_type = 'Exté' THEN chr(10) || 'Vous trouverez ' ELSE chr(10) || 'Tu trouveras ' END
+  || 'en pièces jointes les factures correspondantes.' || chr(10)
+  || 'Merci de confirmer le paiement de ces facture(s) en répondant à ce mail.' || chr(10) || chr(10)
+  || 'Bonne journée,' || chr(10) || {setting_sql('treasurer_1')} || chr(10) || 'Trésorier de '
+  || {setting_sql('short_name')} || chr(10) || {setting_sql('treasurer_phone')} AS body
+FROM (
+  SELECT recipient_key, count(*) AS n,
+         string_agg('- ' || coalesce(order_date, '') || ' : ' || coalesce(description, '') || ', '
+                    || coalesce(total_text, '') || chr(10), '' ORDER BY type_rank, line) AS lines
+  FROM billed GROUP BY recipient_key
+) o JOIN routing r ON o.recipient_key IS NOT DISTINCT FROM r.recipient_key
+)"""
