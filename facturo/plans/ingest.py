@@ -10,6 +10,7 @@ from facturo.plans.context import BillingContext
 from facturo.schema import LEDGER_COLUMNS
 from facturo.sinks.writers import scratch_root, write_table
 from facturo.sources import directory as directory_source
+from facturo.sources import files as file_sources
 from facturo.sources import grid as grid_source
 from facturo.plans.sql_parts import (
     DIRECTORY,
@@ -37,7 +38,16 @@ def ledger_scan_to(spark: SparkSession, folder: str, out_root: str) -> DataFrame
     Returns the ledger rows as stored: ``sheet_id``, ``line`` and the fourteen
     ledger columns.
     """
-    grid = BillingContext(spark, folder).grid
+    return write_ledger_from_grid(spark, BillingContext(spark, folder).grid, out_root)
+
+
+def ledger_from_exports_to(spark: SparkSession, exports_path: str, out_root: str) -> DataFrame:
+    """Load CSV sheet exports (one file per sheet) into the ledger table under ``out_root``."""
+    return write_ledger_from_grid(spark, file_sources.read_sheet_exports(spark, exports_path), out_root)
+
+
+def write_ledger_from_grid(spark: SparkSession, grid: DataFrame, out_root: str) -> DataFrame:
+    """Write ``ledger`` and ``rejected_sheets`` under ``out_root``; return the ledger as stored."""
     ledger_path = os.path.join(out_root, "ledger")
     write_table(grid_source.ledger_rows(grid), ledger_path)
     write_table(grid_source.rejected_sheets(grid), os.path.join(out_root, "rejected_sheets"))

@@ -30,6 +30,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system scheme, as Spark's file sources report paths."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hadoop_path).toString())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """A dataset folder whose write job finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
