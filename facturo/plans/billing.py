@@ -25,11 +25,7 @@ from facturo.operators.grouping import chunk_of
 from facturo.operators.joins import broadcast_if_small
 from facturo.operators.ranking import global_rank
 from facturo.plans.context import BillingContext
-from facturo.plans.invoices import archive_rows, outbox_rows, receipt_documents_of
-from facturo.schema import ASSOCIATION, LEDGER_COLUMNS, STUDENT
-from facturo.settings import BillingRun
-from facturo.sinks.writers import is_committed, same_location, scratch_root, write_table
-from facturo.sources import tables
+from facturo.plans.invoices import archive_rows
 from facturo.plans.sql_parts import (
     BODIES,
     CLASSIFIED,
@@ -43,6 +39,10 @@ from facturo.plans.sql_parts import (
     setting_sql,
     with_ctes,
 )
+from facturo.schema import ASSOCIATION, LEDGER_COLUMNS, STUDENT
+from facturo.settings import BillingRun
+from facturo.sinks.writers import is_committed, same_location, scratch_root, write_table
+from facturo.sources import tables
 
 ASSIGNMENT_COLUMNS = ("line", "recipient_key", "type_rank", "rank", "seq", "receipt_no", "period")
 
@@ -58,6 +58,10 @@ class RunOutput:
     def assignments(self) -> str:
         return os.path.join(self.root, "runs", self.run_id, "assignments")
 
+    @property
+    def routing(self) -> str:
+        return os.path.join(self.root, "runs", self.run_id, "routing")
+
     @property
     def documents(self) -> str:
         return os.path.join(self.root, "documents")
@@ -116,6 +120,18 @@ def ledger_write_back(ledger: DataFrame, assigned: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+# What a run stores about each numbered order: the numbering and every field
+# its invoice and message need, so that those outputs read only the run's files.
+ORDER_COLUMNS = ASSIGNMENT_COLUMNS + ("order_date", "description", "total_text", "items")
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless a committed copy is there; return what is stored."""
+    if not is_committed(spark, path):
+        write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def bill_all_to(
     spark: SparkSession,
     folder: str,
@@ -125,20 +141,35 @@ def bill_all_to(
 ) -> DataFrame:
     """Bill every billable order and write all of the run's outputs under ``out_root``.
 
-    Returns the run's assignments: ``line, recipient_key, type_rank, rank,
-    seq, receipt_no, period``.
+    The numbered orders (with their items, date, description and typed total)
+    and the per-client routing are written first, once per run; documents and
+    messages are built from those two files alone, and the rejected orders and
+    the ledger snapshot from the ledger. Returns the run's assignments:
+    ``line, recipient_key, type_rank, rank, seq, receipt_no, period``.
     """
     ctx = BillingContext(spark, folder, run)
     out = RunOutput(out_root, run_id)
-    assigned = write_assignments(spark, ctx.assignments.select(*ASSIGNMENT_COLUMNS), out)
+    orders = ctx.billed.select(
+        "line", "recipient_key", "type_rank", "order_date", "description", "total_text",
+        pricing.line_items(ctx.catalog).alias("items"),
+    )
+    numbered = numbering.assign_receipt_numbers(
+        recipients.processing_order(orders), ctx.ledger, ctx.archive_files, ctx.run.period, ctx.run.max_seq
+    ).withColumn("period", F.lit(ctx.run.period))
+    stored = write_once(spark, numbered.select(*ORDER_COLUMNS), out.assignments)
+    routing = write_once(spark, ctx.routing, out.routing)
 
-    docs = receipt_documents_of(ctx, assigned).join(
-        archive_rows(assigned).select("line", "period", "file_name"), "line"
+    bill_to = documents.bill_to_block(stored, routing, ctx.directory)
+    docs = documents.receipt_documents(stored, bill_to, ctx.run, ctx.issuer).join(
+        archive_rows(stored).select("line", "period", "file_name"), "line"
     )
     write_table(docs.withColumn("run_id", F.lit(run_id)), out.documents, ["period", "run_id"])
-    write_table(outbox_rows(ctx, assigned).withColumn("run_id", F.lit(run_id)), out.outbox, ["run_id"])
+    bodies = messages.message_bodies(stored, routing, ctx.issuer)
+    message = messages.outbox(bodies, messages.message_attachments(stored), ctx.issuer)
+    write_table(message.withColumn("run_id", F.lit(run_id)), out.outbox, ["run_id"])
     rejected = selection.rejected_orders(ctx.classified)
     write_table(rejected.withColumn("run_id", F.lit(run_id)), out.rejected, ["run_id"])
+    assigned = stored.select(*ASSIGNMENT_COLUMNS)
     write_ledger_snapshot(ctx, assigned, out)
     return assigned
 
