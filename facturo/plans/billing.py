@@ -40,7 +40,7 @@ from facturo.plans.sql_parts import (
     with_ctes,
 )
 from facturo.schema import ASSOCIATION, LEDGER_COLUMNS, STUDENT
-from facturo.settings import BillingRun
+from facturo.settings import BillingRun, Issuer
 from facturo.sinks.writers import is_committed, same_location, scratch_root, write_table
 from facturo.sources import tables
 
@@ -132,6 +132,50 @@ def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def numbered_orders(ctx: BillingContext, orders: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """``orders`` (billed rows with ``recipient_key`` and ``type_rank``) numbered in processing order.
+
+    Returns :data:`ORDER_COLUMNS`. ``taken`` holds the ``receipt_no`` values
+    that are not free (by default the ledger's).
+    """
+    rows = orders.select(
+        "line", "recipient_key", "type_rank", "order_date", "description", "total_text",
+        pricing.line_items(ctx.catalog).alias("items"),
+    )
+    numbered = numbering.assign_receipt_numbers(
+        recipients.processing_order(rows),
+        ctx.ledger if taken is None else taken,
+        ctx.archive_files,
+        ctx.run.period,
+        ctx.run.max_seq,
+    )
+    return numbered.withColumn("period", F.lit(ctx.run.period)).select(*ORDER_COLUMNS)
+
+
+def write_documents_and_messages(
+    stored: DataFrame,
+    routing: DataFrame,
+    directory: DataFrame,
+    run: BillingRun,
+    issuer: Issuer,
+    out: RunOutput,
+) -> None:
+    """Write the invoices and messages of a run's stored numbered orders.
+
+    ``stored`` holds :data:`ORDER_COLUMNS` as written by the run; ``routing``
+    the per-client routing. Documents go to ``documents/period=/run_id=`` and
+    messages to ``outbox/run_id=``, replacing only that run's partitions.
+    """
+    bill_to = documents.bill_to_block(stored, routing, directory)
+    docs = documents.receipt_documents(stored, bill_to, run, issuer).join(
+        archive_rows(stored).select("line", "period", "file_name"), "line"
+    )
+    write_table(docs.withColumn("run_id", F.lit(out.run_id)), out.documents, ["period", "run_id"])
+    bodies = messages.message_bodies(stored, routing, issuer)
+    message = messages.outbox(bodies, messages.message_attachments(stored), issuer)
+    write_table(message.withColumn("run_id", F.lit(out.run_id)), out.outbox, ["run_id"])
+
+
 def bill_all_to(
     spark: SparkSession,
     folder: str,
@@ -149,24 +193,10 @@ def bill_all_to(
     """
     ctx = BillingContext(spark, folder, run)
     out = RunOutput(out_root, run_id)
-    orders = ctx.billed.select(
-        "line", "recipient_key", "type_rank", "order_date", "description", "total_text",
-        pricing.line_items(ctx.catalog).alias("items"),
-    )
-    numbered = numbering.assign_receipt_numbers(
-        recipients.processing_order(orders), ctx.ledger, ctx.archive_files, ctx.run.period, ctx.run.max_seq
-    ).withColumn("period", F.lit(ctx.run.period))
-    stored = write_once(spark, numbered.select(*ORDER_COLUMNS), out.assignments)
+    stored = write_once(spark, numbered_orders(ctx, ctx.billed), out.assignments)
     routing = write_once(spark, ctx.routing, out.routing)
 
-    bill_to = documents.bill_to_block(stored, routing, ctx.directory)
-    docs = documents.receipt_documents(stored, bill_to, ctx.run, ctx.issuer).join(
-        archive_rows(stored).select("line", "period", "file_name"), "line"
-    )
-    write_table(docs.withColumn("run_id", F.lit(run_id)), out.documents, ["period", "run_id"])
-    bodies = messages.message_bodies(stored, routing, ctx.issuer)
-    message = messages.outbox(bodies, messages.message_attachments(stored), ctx.issuer)
-    write_table(message.withColumn("run_id", F.lit(run_id)), out.outbox, ["run_id"])
+    write_documents_and_messages(stored, routing, ctx.directory, ctx.run, ctx.issuer, out)
     rejected = selection.rejected_orders(ctx.classified)
     write_table(rejected.withColumn("run_id", F.lit(run_id)), out.rejected, ["run_id"])
     assigned = stored.select(*ASSIGNMENT_COLUMNS)

@@ -13,14 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturo.operators import numbering, recipients, reports, selection
+from facturo.operators import recipients, reports, selection
 from facturo.operators.joins import broadcast_if_small
+from facturo.plans.billing import RunOutput, numbered_orders, write_documents_and_messages, write_once
+from facturo.plans.context import BillingContext
 from facturo.plans.reports import BACKLOG_COUNTS_SQL
 from facturo.schema import LEDGER_SCHEMA
 from facturo.settings import BillingRun
 from facturo.sinks.writers import is_committed, path_exists, scratch_root, write_table
 from facturo.sources import tables
-from facturo.sources.directory import parse_directory
 
 
 def read_ledger_stream(spark: SparkSession, ledger_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,15 +64,17 @@ def backlog_counts_stream_to(spark: SparkSession, folder: str, out_root: str) ->
 
 
 class StreamBiller:
-    """Numbers the billable orders of each micro-batch and writes them before any sink.
+    """Bills the orders of each micro-batch: numbers first, then invoices and messages.
 
     Per batch: billable orders of the new rows (the directory is a static
     lookup), less lines an earlier batch already numbered; processing order
     within the batch; free numbers above the archive's high-water mark that
-    neither the ledger nor an earlier batch holds. The numbers are written to
-    ``assignments/batch_id=<n>`` first; a batch that is replayed after a
-    failure finds its committed numbers and reuses them, so no line is billed
-    twice.
+    neither the ledger nor an earlier batch holds. The numbered orders are
+    written to ``assignments/batch_id=<n>`` before anything else, and the
+    batch's invoices (``documents/period=/run_id=<n>``) and one message per
+    client (``outbox/run_id=<n>``) are built from that file. A batch replayed
+    after a failure finds its committed numbers and reuses them, so no line is
+    billed twice, and rewrites only its own output partitions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, out_root: str, run: BillingRun | None = None):
@@ -87,6 +90,9 @@ class StreamBiller:
     def batch_path(self, batch_id: int) -> str:
         return os.path.join(self.assignments_path, f"batch_id={batch_id}")
 
+    def routing_path(self, batch_id: int) -> str:
+        return os.path.join(self.out_root, "routing", f"batch_id={batch_id}")
+
     def earlier_assignments(self, batch_id: int) -> DataFrame | None:
         if not path_exists(self.spark, self.assignments_path):
             return None
@@ -94,25 +100,25 @@ class StreamBiller:
         return found.where(F.col("batch_id") < batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        target = self.batch_path(batch_id)
-        if is_committed(self.spark, target):
-            return
         spark = self.spark
-        directory = parse_directory(tables.read_table(spark, self.folder, tables.DIRECTORY_FILES))
-        archive = tables.read_table(spark, self.folder, tables.ARCHIVE_FILES)
-        ledger = tables.read_table(spark, self.folder, tables.ORDER_LEDGER)
-        classified = selection.classify_pending(selection.pending_orders(batch, self.run.paid_methods), directory)
-        orders = selection.billed_orders(classified).select("line", "recipient_key", "type_rank")
-        earlier = self.earlier_assignments(batch_id)
-        taken = ledger.select("receipt_no")
-        if earlier is not None:
-            orders = orders.join(broadcast_if_small(earlier.select("line")), "line", "left_anti")
-            taken = taken.unionByName(earlier.select("receipt_no"))
-        ranked = recipients.processing_order(orders)
-        numbered = numbering.assign_receipt_numbers(
-            ranked, taken, archive, self.run.period, self.run.max_seq
-        )
-        write_table(numbered.select("line", "recipient_key", "rank", "receipt_no"), target)
+        ctx = BillingContext(spark, self.folder, self.run)
+        pending = selection.pending_orders(batch, self.run.paid_methods)
+        classified = selection.classify_pending(pending, ctx.directory)
+        target = self.batch_path(batch_id)
+        if not is_committed(spark, target):
+            orders = selection.billed_orders(classified)
+            taken = ctx.ledger.select("receipt_no")
+            earlier = self.earlier_assignments(batch_id)
+            if earlier is not None:
+                orders = orders.join(broadcast_if_small(earlier.select("line")), "line", "left_anti")
+                taken = taken.unionByName(earlier.select("receipt_no"))
+            write_table(numbered_orders(ctx, orders, taken), target)
+        stored = spark.read.parquet(target)
+        billable = selection.billable_orders(classified).join(stored.select("recipient_key").distinct(),
+                                                                "recipient_key", "left_semi")
+        routing = write_once(spark, recipients.recipient_routing(billable, ctx.directory), self.routing_path(batch_id))
+        out = RunOutput(self.out_root, str(batch_id))
+        write_documents_and_messages(stored, routing, ctx.directory, self.run, ctx.issuer, out)
 
     def run_available(self, max_files_per_trigger: int | None = None) -> DataFrame:
         stream = read_ledger_stream(

@@ -126,3 +126,10 @@ def test_stream_bills_each_line_once_across_restarts(spark, small_folder, first_
     assert len(set(issued)) == len(issued)
     again = StreamBiller(spark, folder, out).run_available(max_files_per_trigger=1)
     assert sorted((r["line"], r["receipt_no"]) for r in again.collect()) == got
+    # Every numbered line has one invoice, and every batch's clients a message.
+    docs = spark.read.parquet(os.path.join(out, "documents"))
+    assert sorted((r["line"], r["receipt_no"]) for r in docs.select("line", "receipt_no").collect()) == got
+    outbox = spark.read.parquet(os.path.join(out, "outbox"))
+    attached = sorted(a for r in outbox.select("attachments").collect() for a in r["attachments"])
+    assert attached == sorted(f"{no}.pdf" for _, no in got)
+    assert outbox.select("run_id").distinct().count() == 3
