@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from facturo.operators.selection import strict_pending_condition
-from facturo.schema import ASSOCIATION, CLIENT_TYPES, STUDENT
+from facturo.schema import ASSOCIATION, CLIENT_TYPES, STUDENT, VALUE_COLUMNS
 
 TOP_K = 5
 
@@ -71,3 +71,28 @@ def run_preview(classified: DataFrame) -> DataFrame:
         F.count_if(rank == 1).alias("inte"),
         F.count_if(rank == 2).alias("exte"),
     )
+
+
+def double_entries(ledger: DataFrame) -> DataFrame:
+    """Rows that repeat an earlier row in every column but ``line``.
+
+    Returns ``line``, ``first_line`` (the earliest row of its group of
+    copies) and ``n_copies`` (rows in the group), for every row but the
+    first of each group; nulls compare equal to nulls. The groups are found
+    with a partial-then-final aggregate, so a group holding a third of the
+    ledger is counted inside every map task; the rows meet their group in a
+    null-safe equi-join, whose skewed partitions adaptive execution splits.
+    """
+    groups = (
+        ledger.groupBy(*VALUE_COLUMNS)
+        .agg(F.min("line").alias("first_line"), F.count(F.lit(1)).alias("n_copies"))
+        .where(F.col("n_copies") > 1)
+    )
+    g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in VALUE_COLUMNS], "first_line", "n_copies")
+    condition = None
+    for c in VALUE_COLUMNS:
+        term = ledger[c].eqNullSafe(g[f"_g_{c}"])
+        condition = term if condition is None else condition & term
+    joined = ledger.select("line", *VALUE_COLUMNS).join(g, condition, "inner")
+    return joined.where(F.col("line") > F.col("first_line")).select("line", "first_line", "n_copies")
+

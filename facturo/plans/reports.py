@@ -26,6 +26,7 @@ from facturo.plans.sql_parts import (
     money_sql,
     with_ctes,
 )
+from facturo.schema import VALUE_COLUMNS as LEDGER_VALUE_COLUMNS
 from facturo.sources import archive
 
 
@@ -109,6 +110,15 @@ def pending_amount_by_recipient(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.pending_amount_by_recipient(ctx.pending, ctx.catalog)
 
 
+def double_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows typed twice: every column but ``line`` repeats an earlier row.
+
+    A billing run treats each copy as its own order, so these are the rows to
+    check before billing.
+    """
+    return reports.double_entries(BillingContext(spark, folder).ledger)
+
+
 def used_receipt_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return numbering.used_receipt_numbers(BillingContext(spark, folder).ledger)
 
@@ -293,3 +303,12 @@ FRENCH_DATE_LABEL_SQL = f"""SELECT run_id, line,
   {date_label_sql('CAST(assigned_at AS DATE)')} AS issue_label,
   {date_label_sql('CAST(CAST(assigned_at AS DATE) + INTERVAL 14 DAY AS DATE)')} AS due_label
 FROM run_assignments"""
+
+DOUBLE_ENTRIES_SQL = f"""WITH g AS (
+  SELECT {", ".join(LEDGER_VALUE_COLUMNS)}, min(line) AS first_line, CAST(count(*) AS BIGINT) AS n_copies
+  FROM order_ledger GROUP BY ALL HAVING count(*) > 1
+)
+SELECT l.line, g.first_line, g.n_copies FROM order_ledger l JOIN g
+  ON {" AND ".join(f"l.{c} IS NOT DISTINCT FROM g.{c}" for c in LEDGER_VALUE_COLUMNS)}
+WHERE l.line > g.first_line"""
+
