@@ -4,6 +4,10 @@ Receipt numbers must follow one global order (1, 2, 3, ... with no gap), and a
 ``row_number()`` window without ``partitionBy`` would pull every row into one
 task. Instead:
 
+0. write the input once to the checkpoint folder: range partitioning
+   samples its input in a job of its own and then shuffles it, and the
+   input is usually a scan of the ledger with joins and aggregates, which
+   would otherwise run twice;
 1. range-partition the rows by the sort key and sort inside each partition
    (the key includes ``line``, so even a recipient holding a third of the
    orders is spread over many partitions);
@@ -49,7 +53,8 @@ def global_rank(
     checkpoint_dir(df.sparkSession)
     n = num_partitions or default_partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    source = df.checkpoint(eager=True)
+    ordered = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     indexed = ordered.select(
         "*",
         F.spark_partition_id().alias(_PART),
