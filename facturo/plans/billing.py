@@ -152,6 +152,23 @@ def numbered_orders(ctx: BillingContext, orders: DataFrame, taken: DataFrame | N
     return numbered.withColumn("period", F.lit(ctx.run.period)).select(*ORDER_COLUMNS)
 
 
+def write_documents(stored: DataFrame, routing: DataFrame, directory: DataFrame, run: BillingRun,
+                    issuer: Issuer, out: RunOutput) -> None:
+    """Write the invoices of a run's stored numbered orders to ``documents/period=/run_id=``."""
+    bill_to = documents.bill_to_block(stored, routing, directory)
+    docs = documents.receipt_documents(stored, bill_to, run, issuer).join(
+        archive_rows(stored).select("line", "period", "file_name"), "line"
+    )
+    write_table(docs.withColumn("run_id", F.lit(out.run_id)), out.documents, ["period", "run_id"])
+
+
+def write_messages(stored: DataFrame, routing: DataFrame, issuer: Issuer, out: RunOutput) -> None:
+    """Write one message per client of a run's stored numbered orders to ``outbox/run_id=``."""
+    bodies = messages.message_bodies(stored, routing, issuer)
+    message = messages.outbox(bodies, messages.message_attachments(stored), issuer)
+    write_table(message.withColumn("run_id", F.lit(out.run_id)), out.outbox, ["run_id"])
+
+
 def write_documents_and_messages(
     stored: DataFrame,
     routing: DataFrame,
@@ -163,17 +180,15 @@ def write_documents_and_messages(
     """Write the invoices and messages of a run's stored numbered orders.
 
     ``stored`` holds :data:`ORDER_COLUMNS` as written by the run; ``routing``
-    the per-client routing. Documents go to ``documents/period=/run_id=`` and
-    messages to ``outbox/run_id=``, replacing only that run's partitions.
+    the per-client routing. Each output replaces only that run's partitions.
     """
-    bill_to = documents.bill_to_block(stored, routing, directory)
-    docs = documents.receipt_documents(stored, bill_to, run, issuer).join(
-        archive_rows(stored).select("line", "period", "file_name"), "line"
-    )
-    write_table(docs.withColumn("run_id", F.lit(out.run_id)), out.documents, ["period", "run_id"])
-    bodies = messages.message_bodies(stored, routing, issuer)
-    message = messages.outbox(bodies, messages.message_attachments(stored), issuer)
-    write_table(message.withColumn("run_id", F.lit(out.run_id)), out.outbox, ["run_id"])
+    write_documents(stored, routing, directory, run, issuer, out)
+    write_messages(stored, routing, issuer, out)
+
+
+# The outputs a billing run can write after its numbers.
+DOCUMENTS, OUTBOX, REJECTED, LEDGER = "documents", "outbox", "rejected", "ledger"
+ALL_OUTPUTS = (DOCUMENTS, OUTBOX, REJECTED, LEDGER)
 
 
 def bill_all_to(
@@ -182,25 +197,37 @@ def bill_all_to(
     out_root: str,
     run_id: str = "1",
     run: BillingRun | None = None,
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
 ) -> DataFrame:
-    """Bill every billable order and write all of the run's outputs under ``out_root``.
+    """Bill every billable order and write the run's outputs under ``out_root``.
 
     The numbered orders (with their items, date, description and typed total)
-    and the per-client routing are written first, once per run; documents and
-    messages are built from those two files alone, and the rejected orders and
-    the ledger snapshot from the ledger. Returns the run's assignments:
-    ``line, recipient_key, type_rank, rank, seq, receipt_no, period``.
+    are written first, once per run, and so is the per-client routing when a
+    document or message needs it; documents and messages are built from those
+    files alone, and the rejected orders and the ledger snapshot from the
+    ledger. ``outputs`` chooses which of :data:`ALL_OUTPUTS` to write (all by
+    default); the numbers are always written first. Returns the run's
+    assignments: ``line, recipient_key, type_rank, rank, seq, receipt_no,
+    period``.
     """
+    unknown = set(outputs) - set(ALL_OUTPUTS)
+    if unknown:
+        raise ValueError(f"unknown billing outputs: {sorted(unknown)}")
     ctx = BillingContext(spark, folder, run)
     out = RunOutput(out_root, run_id)
     stored = write_once(spark, numbered_orders(ctx, ctx.billed), out.assignments)
-    routing = write_once(spark, ctx.routing, out.routing)
-
-    write_documents_and_messages(stored, routing, ctx.directory, ctx.run, ctx.issuer, out)
-    rejected = selection.rejected_orders(ctx.classified)
-    write_table(rejected.withColumn("run_id", F.lit(run_id)), out.rejected, ["run_id"])
+    if DOCUMENTS in outputs or OUTBOX in outputs:
+        routing = write_once(spark, ctx.routing, out.routing)
+        if DOCUMENTS in outputs:
+            write_documents(stored, routing, ctx.directory, ctx.run, ctx.issuer, out)
+        if OUTBOX in outputs:
+            write_messages(stored, routing, ctx.issuer, out)
+    if REJECTED in outputs:
+        rejected = selection.rejected_orders(ctx.classified)
+        write_table(rejected.withColumn("run_id", F.lit(run_id)), out.rejected, ["run_id"])
     assigned = stored.select(*ASSIGNMENT_COLUMNS)
-    write_ledger_snapshot(ctx, assigned, out)
+    if LEDGER in outputs:
+        write_ledger_snapshot(ctx, assigned, out)
     return assigned
 
 
@@ -211,9 +238,9 @@ def bill_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Bill everything and return the invoice documents as stored for the run."""
+    """Number every billable order, store its invoice under the month; return what is stored."""
     root = scratch_root(spark, "archive_write")
-    bill_all_to(spark, folder, root)
+    bill_all_to(spark, folder, root, outputs=(DOCUMENTS,))
     docs = spark.read.parquet(RunOutput(root, "1").documents)
     return docs.where(F.col("run_id") == "1").select(
         F.col("period").cast("string"), "receipt_no", "line", "file_name"
@@ -221,9 +248,9 @@ def archive_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outbox_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Bill everything and return the outbox messages as stored for the run."""
+    """Number every billable order, write one message per client; return the outbox as stored."""
     root = scratch_root(spark, "outbox_write")
-    bill_all_to(spark, folder, root)
+    bill_all_to(spark, folder, root, outputs=(OUTBOX,))
     out = RunOutput(root, "1")
     return spark.read.parquet(out.partition(out.outbox)).select(
         "recipient_key", "subject", "sender", "to", "body", "attachments"
@@ -231,9 +258,9 @@ def outbox_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_write_back_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Bill everything and return the new ledger snapshot as stored."""
+    """Number every billable order, write the new ledger snapshot; return it as stored."""
     root = scratch_root(spark, "ledger_write_back")
-    bill_all_to(spark, folder, root)
+    bill_all_to(spark, folder, root, outputs=(LEDGER,))
     out = RunOutput(root, "1")
     return spark.read.parquet(out.partition(out.ledger)).select(*LEDGER_COLUMNS)
 
