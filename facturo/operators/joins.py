@@ -24,24 +24,35 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(
+def fits_broadcast(
     df: DataFrame,
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
-) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    One job reads at most ``max_rows + 1`` rows of the lookup table, never
-    the large side, and measures both bounds exactly. Above either bound the
-    join is left to a shuffle join, where adaptive execution can still split
-    a skewed key.
+    One job reads at most ``max_rows + 1`` rows of ``df`` and measures both
+    bounds exactly.
     """
     size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
     measured = df.limit(max_rows + 1).agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")
     ).first()
-    small = measured["rows"] <= max_rows and measured["bytes"] <= max_bytes
-    return F.broadcast(df) if small else df
+    return measured["rows"] <= max_rows and measured["bytes"] <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The check reads the lookup table only, never the large side. Above
+    either bound the join is left to a shuffle join, where adaptive execution
+    can still split a skewed key.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def null_safe_equal(left: Column, right: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from facturo.functions.numbers import format_receipt_number
 from facturo.functions.text import is_filled
-from facturo.operators.ranking import global_rank
+from facturo.operators.joins import fits_broadcast
+from facturo.operators.ranking import global_rank, rank_in_partition_order
 from facturo.sources.archive import archived_receipt_numbers, period_high_water
 
 
@@ -77,7 +78,10 @@ def free_receipt_numbers(
     With H the archive's high-water mark and U the used numbers above it,
     the candidates H+1 .. H+count+|U| always hold ``count`` free ones. The
     candidates are generated in parallel by ``spark.range`` and the used ones
-    removed with an anti join.
+    removed with an anti join. ``spark.range`` yields ascending, consecutive
+    ranges per partition; when the used numbers are few enough to broadcast,
+    the anti join keeps that order and the free numbers are ranked without a
+    sort. Otherwise they are ranked with :func:`global_rank`.
     """
     if count <= 0:
         return spark.createDataFrame([], "rank long, seq long, receipt_no string")
@@ -85,8 +89,12 @@ def free_receipt_numbers(
     used = used_sequences(ledger, period, above=h)
     n_used = used.count()
     candidates = spark.range(h + 1, h + count + n_used + 1).select(F.col("id").alias("seq"))
-    free = candidates.join(used, "seq", "left_anti")
-    ranked = global_rank(free, ["seq"]).where(F.col("rank") <= count)
+    if fits_broadcast(used):
+        free = candidates.join(F.broadcast(used), "seq", "left_anti")
+        ranked = rank_in_partition_order(free)
+    else:
+        ranked = global_rank(candidates.join(used, "seq", "left_anti"), ["seq"])
+    ranked = ranked.where(F.col("rank") <= count)
     return ranked.select(
         "rank", "seq", format_receipt_number(F.lit(period), F.col("seq")).alias("receipt_no")
     )

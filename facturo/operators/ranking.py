@@ -69,3 +69,28 @@ def global_rank(
     return ranked.withColumn(rank_col, (F.col("_rank_offset") + position + 1).cast("long")).drop(
         _PART, _ROW, "_rank_offset"
     )
+
+
+def rank_in_partition_order(df: DataFrame, rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col`` 1, 2, 3, ... following the rows' current order.
+
+    For a frame that is already in order partition by partition (every row of
+    a partition precedes every row of the next, and rows are in order inside
+    a partition), such as ``spark.range`` filtered by a broadcast join. The
+    frame must compute the same rows in the same partitions every time it
+    runs; then no sort, sample or checkpoint is needed: each row's rank is
+    its position in its partition plus the sizes of the partitions before it
+    (one row per partition, broadcast).
+    """
+    indexed = df.select(
+        "*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW)
+    )
+    sizes = indexed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rank_n"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_offset"))
+    position = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
+    ranked = indexed.join(F.broadcast(offsets), _PART, "inner")
+    return ranked.withColumn(rank_col, (F.col("_rank_offset") + position + 1).cast("long")).drop(
+        _PART, _ROW, "_rank_offset"
+    )
+

@@ -71,3 +71,18 @@ def test_global_rank_is_consecutive_and_independent_of_partitioning(spark, parti
     ranked = global_rank(df, ["k"], num_partitions=partitions)
     got = sorted((r["k"], r["rank"]) for r in ranked.collect())
     assert got == [(k, k + 1) for k in range(n)]
+
+
+def test_free_numbers_without_a_broadcastable_used_set(spark, monkeypatch):
+    # Above the broadcast bound the free numbers are ranked by a global sort instead.
+    monkeypatch.setattr(numbering, "fits_broadcast", lambda df: False)
+    assert free(spark, pdfs=[1, 5], held=[f"{PERIOD}-0007"]) == [6, 8, 9]
+    assert free(spark, held=[f"{PERIOD}-0001", f"{PERIOD}-0003"]) == [2, 4, 5]
+
+
+def test_rank_in_partition_order(spark):
+    from facturo.operators.ranking import rank_in_partition_order
+
+    df = spark.range(0, 1000, numPartitions=7).where(F.col("id") % 3 != 0)
+    got = [(r["id"], r["rank"]) for r in rank_in_partition_order(df).orderBy("id").collect()]
+    assert got == [(v, i + 1) for i, v in enumerate(v for v in range(1000) if v % 3 != 0)]
