@@ -23,7 +23,6 @@ from facturo.functions.text import is_blank, is_service, recipient_key
 from facturo.operators import documents, messages, numbering, pricing, recipients, selection
 from facturo.operators.grouping import chunk_of
 from facturo.operators.joins import broadcast_if_small
-from facturo.operators.ranking import global_rank
 from facturo.plans.context import BillingContext
 from facturo.plans.invoices import archive_rows
 from facturo.plans.sql_parts import (
@@ -82,17 +81,6 @@ class RunOutput:
         return os.path.join(table, f"run_id={self.run_id}")
 
 
-def write_assignments(spark: SparkSession, numbered: DataFrame, out: RunOutput) -> DataFrame:
-    """Write the run's numbers once and return them as read back from storage.
-
-    If a committed assignments file already exists for this run, it is reused
-    and ``numbered`` is not evaluated: the run was stopped after numbering.
-    """
-    if not is_committed(spark, out.assignments):
-        write_table(numbered, out.assignments)
-    return spark.read.parquet(out.assignments)
-
-
 def write_ledger_snapshot(ctx: BillingContext, assigned: DataFrame, out: RunOutput) -> DataFrame:
     """New ledger with ``receipt_no`` set on the assigned lines, nothing else changed."""
     source = tables.table_path(ctx.folder, tables.ORDER_LEDGER)
@@ -276,7 +264,9 @@ def bill_association_to(
     """Bill one association's rows that have no receipt, in sheet order, paid or not.
 
     Rows are the services whose lower-cased recipient is the association's
-    key, of any client type or payment. The association must be in the
+    key, of any client type or payment, with valid quantities. They are
+    numbered by line, invoiced to the association's directory entry, and
+    listed in one message to its treasurer. The association must be in the
     directory. Returns ``line, rank, receipt_no``.
     """
     ctx = BillingContext(spark, folder, run)
@@ -287,28 +277,19 @@ def bill_association_to(
     rows = ctx.ledger.where(
         (recipient_key() == F.lit(key)) & is_blank("receipt_no") & is_service()
     ).where(selection.quantities_valid())
-    orders = rows.withColumn("recipient_key", recipient_key()).withColumn("type_rank", F.lit(0))
-    ranked = global_rank(orders.select("line", "recipient_key", "type_rank"), ["line"])
-    numbered = numbering.assign_receipt_numbers(
-        ranked, ctx.ledger, ctx.archive_files, ctx.run.period, ctx.run.max_seq
-    ).withColumn("period", F.lit(ctx.run.period))
-    out = RunOutput(out_root, run_id)
-    assigned = write_assignments(spark, numbered.select(*ASSIGNMENT_COLUMNS), out)
-
-    routing = recipients.recipient_routing(orders.withColumn("contact", F.lit(None).cast("string")), ctx.directory)
-    with_items = orders.withColumn("items", pricing.line_items(ctx.catalog)).drop("receipt_no")
-    numbered_items = with_items.join(assigned.select("line", "receipt_no"), "line")
-    bill_to = documents.bill_to_block(with_items, routing, ctx.directory)
-    docs = documents.receipt_documents(numbered_items, bill_to, ctx.run, ctx.issuer).join(
-        archive_rows(assigned).select("line", "period", "file_name"), "line"
+    # Every row is billed as the association's: one client, addressed to its treasurer.
+    orders = (
+        rows.withColumn("recipient_key", recipient_key())
+        .withColumn("type_rank", F.lit(0).cast("int"))
+        .withColumn("client_type", F.lit(ASSOCIATION))
+        .withColumn("contact", F.lit(None).cast("string"))
     )
-    write_table(docs.withColumn("run_id", F.lit(run_id)), out.documents, ["period", "run_id"])
-    billed = orders.join(assigned.select("line"), "line", "left_semi")
-    bodies = messages.message_bodies(billed, routing, ctx.issuer)
-    message = messages.outbox(bodies, messages.message_attachments(assigned), ctx.issuer)
-    write_table(message.withColumn("run_id", F.lit(run_id)), out.outbox, ["run_id"])
-    write_ledger_snapshot(ctx, assigned, out)
-    return assigned.select("line", "rank", "receipt_no")
+    out = RunOutput(out_root, run_id)
+    stored = write_once(spark, numbered_orders(ctx, orders), out.assignments)
+    routing = write_once(spark, recipients.recipient_routing(orders, ctx.directory), out.routing)
+    write_documents_and_messages(stored, routing, ctx.directory, ctx.run, ctx.issuer, out)
+    write_ledger_snapshot(ctx, stored.select(*ASSIGNMENT_COLUMNS), out)
+    return stored.select("line", "rank", "receipt_no")
 
 
 def bill_association(spark: SparkSession, folder: str, name: str = "pulsar") -> DataFrame:

@@ -14,6 +14,7 @@ from facturo.plans.context import BillingContext
 from facturo.settings import BillingRun
 from facturo.sources import tables
 from facturo.streaming.ledger_stream import StreamBiller
+from tests.builders import service, write_folder
 
 OTHER_TABLES = (
     tables.DIRECTORY_FILES, tables.ARCHIVE_FILES, tables.RUN_ASSIGNMENTS,
@@ -133,3 +134,36 @@ def test_stream_bills_each_line_once_across_restarts(spark, small_folder, first_
     attached = sorted(a for r in outbox.select("attachments").collect() for a in r["attachments"])
     assert attached == sorted(f"{no}.pdf" for _, no in got)
     assert outbox.select("run_id").distinct().count() == 3
+
+
+def test_bill_association_sends_one_association_message(spark):
+    # Made-up association whose first row was typed as an outside client, and
+    # one paid row, which is billed too.
+    rows = [
+        service(3, client_type="Exté", recipient="PULSAR", contact="p@example.org", qty_a1="1",
+                order_date="01/07/2026", description="Affiches", total_text="4,00€"),
+        service(4, client_type="Asso", recipient="Pulsar", payment="Virement", qty_a2="2",
+                order_date="02/07/2026", description="Flyers", total_text="4,00€"),
+        service(5, client_type="Asso", recipient="Pulsar ", qty_a1="1"),
+        service(6, client_type="Asso", recipient="pulsar", qty_a1="x"),
+    ]
+    directory = {"pulsar": {"official name": "Association Pulsar", "address": "2, rue Exemple",
+                            "tresurer first name": "Noa", "tresurer mail": "noa@example.org"}}
+    folder = write_folder(rows, ["factures/2026-07/2026-07-0001.pdf"], directory)
+    root = tempfile.mkdtemp(prefix="facturo-test-run-")
+    got = billing.bill_association_to(spark, folder, root, "Pulsar").collect()
+    assert sorted((r["line"], r["rank"], r["receipt_no"]) for r in got) == [
+        (3, 1, "2026-07-0002"), (4, 2, "2026-07-0003")
+    ]
+    outbox = spark.read.parquet(os.path.join(root, "outbox")).collect()
+    assert len(outbox) == 1
+    message = outbox[0]
+    assert message["to"] == "noa@example.org"
+    assert message["attachments"] == ["2026-07-0002.pdf", "2026-07-0003.pdf"]
+    assert message["body"].startswith(
+        "Hello Noa,\n\n2 prestation(s) ont été réalisées par Atelier pour l'association PULSAR :\n"
+        "- 01/07/2026 : Affiches, 4,00€\n- 02/07/2026 : Flyers, 4,00€\n\nTu trouveras "
+    )
+    docs = spark.read.parquet(os.path.join(root, "documents")).collect()
+    assert {d["bill_to"] for d in docs} == {"Association Pulsar\n2, rue Exemple"}
+
