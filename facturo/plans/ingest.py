@@ -86,7 +86,7 @@ FROM headers"""
 PAD_RAGGED_ROWS_SQL = """SELECT g.sheet_id, g.line,
   list_concat(g.cells, list_transform(range(greatest(coalesce(len(h.cells), 0) - len(g.cells), 0)), lambda x: ''))
   AS cells
-FROM ledger_grid g LEFT JOIN ledger_grid h ON h.sheet_id = g.sheet_id AND h.line = 2
+FROM ledger_grid g LEFT JOIN (SELECT DISTINCT sheet_id, cells FROM ledger_grid WHERE line = 2) h ON h.sheet_id = g.sheet_id
 WHERE g.line >= 3"""
 
 TRIM_AT_FIRST_BLANK_SQL = """SELECT g.sheet_id, g.line FROM ledger_grid g

@@ -170,7 +170,7 @@ GRID_HEADERS = """headers AS (
   CROSS JOIN (SELECT unnest(['Date', 'Type', 'Inté / Exté', 'Bénéficiaire', 'Contact eventuel', 'Description',
                              'A1', 'A2', 'A3', 'Sticker', 'T-shirt', 'Prix total', '№ facture', 'Encaissement'])
               AS header) h
-  LEFT JOIN ledger_grid g ON g.sheet_id = s.sheet_id AND g.line = 2
+  LEFT JOIN (SELECT DISTINCT sheet_id, cells FROM ledger_grid WHERE line = 2) g ON g.sheet_id = s.sheet_id
 )"""
 
 

@@ -29,6 +29,11 @@ def _position(header: Column, name: str) -> Column:
     return F.when(F.coalesce(found, F.lit(0)) > 0, (found - 1).cast("int"))
 
 
+def header_rows(grid: DataFrame) -> DataFrame:
+    """One row-2 header per sheet. A grid row may be stored twice; its copies are equal."""
+    return grid.where(F.col("line") == HEADER_LINE).dropDuplicates(["sheet_id"])
+
+
 def sheet_columns(grid: DataFrame) -> DataFrame:
     """One row per sheet that has a header row: where each ledger column sits.
 
@@ -42,7 +47,7 @@ def sheet_columns(grid: DataFrame) -> DataFrame:
     for c in VALUE_COLUMNS[1:]:
         found = found & F.col(f"pos_{c}").isNotNull()
     return (
-        grid.where(F.col("line") == HEADER_LINE)
+        header_rows(grid)
         .select("sheet_id", *positions)
         .withColumn("ok", found)
     )
@@ -73,7 +78,7 @@ def pad_ragged_rows(grid: DataFrame) -> DataFrame:
     Rows longer than the header keep their extra cells; existing cells are
     unchanged. A sheet without a header row leaves its rows as they are.
     """
-    widths = grid.where(F.col("line") == HEADER_LINE).select("sheet_id", F.size("cells").alias("width"))
+    widths = header_rows(grid).select("sheet_id", F.size("cells").alias("width"))
     data = grid.where(F.col("line") >= FIRST_DATA_LINE)
     joined = data.join(broadcast_if_small(widths), "sheet_id", "left")
     missing = F.greatest(F.coalesce(F.col("width"), F.lit(0)) - F.size("cells"), F.lit(0))

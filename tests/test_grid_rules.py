@@ -51,3 +51,13 @@ def test_pad_and_trim(spark):
     kept = sorted((r["sheet_id"], r["line"]) for r in grid.trim_at_first_blank(sample(spark)).collect())
     # Row 3 stays although its first cell is blank; row 5 is the first later blank.
     assert kept == [(1, 3), (1, 4), (2, 3)]
+
+
+def test_copied_rows_do_not_multiply_a_sheet(spark):
+    rows = [(1, 2, HEADER_1), (1, 2, HEADER_1), (1, 3, ["Prestation", "01/02/2024"]),
+            (1, 3, ["Prestation", "01/02/2024"]), (1, 4, ["Commande"])]
+    grid_df = spark.createDataFrame(rows, "sheet_id long, line long, cells array<string>")
+    lines = sorted(r["line"] for r in grid.ledger_rows(grid_df).collect())
+    assert lines == [3, 3, 4]
+    assert sorted(r["line"] for r in grid.pad_ragged_rows(grid_df).collect()) == [3, 3, 4]
+    assert grid.header_positions(grid_df).count() == 14
