@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from facturo.functions.dates import french_date_label
 from facturo.functions.money import excluding_tax, including_tax, typed_total_label
 from facturo.functions.numbers import receipt_paths as path_columns
-from facturo.operators.joins import broadcast_if_small
 from facturo.settings import BillingRun, Issuer
 
 # Column titles of the invoice's item table.
@@ -31,7 +30,7 @@ def bill_to_by_key(routing: DataFrame, directory: DataFrame) -> DataFrame:
     name and address of its directory entry (a missing field prints as
     ``''``); any other key to the name as spelled on its first order.
     """
-    entries = broadcast_if_small(directory.select("org_key", "official_name", "address"))
+    entries = directory.select("org_key", "official_name", "address")
     joined = routing.join(entries, routing["recipient_key"] == entries["org_key"], "left")
     asso_block = F.concat(
         F.coalesce(F.col("official_name"), F.lit("")), F.lit("\n"), F.coalesce(F.col("address"), F.lit(""))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facturo.operators.grouping import chunk_of, ordered_lists
-from facturo.operators.joins import broadcast_if_small
 from facturo.operators.ranking import global_rank
 
 
@@ -85,9 +84,7 @@ def recipient_routing(billable: DataFrame, directory: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("type_rank"), F.col("line"), F.col("contact"))).alias("last"),
         (F.count_distinct("type_rank") > 1).alias("mixed_types"),
     )
-    entries = broadcast_if_small(
-        directory.select(F.col("org_key"), F.col("treasurer_email"), F.col("treasurer_first_name"))
-    )
+    entries = directory.select(F.col("org_key"), F.col("treasurer_email"), F.col("treasurer_first_name"))
     joined = per_key.join(entries, per_key["recipient_key"] == entries["org_key"], "left")
     to = F.when(F.col("last.type_rank") == 0, F.col("treasurer_email")).otherwise(F.col("last.contact"))
     return joined.select(

@@ -21,7 +21,6 @@ from facturo.functions.text import (
     valid_email_a,
     valid_email_b,
 )
-from facturo.operators.joins import broadcast_if_small
 from facturo.schema import ASSOCIATION, OUTSIDE, QUANTITY_COLUMNS, STUDENT
 from facturo.settings import PAID_METHODS
 
@@ -101,8 +100,13 @@ def lines_without_receipt(ledger: DataFrame) -> DataFrame:
 
 
 def directory_keys(directory: DataFrame) -> DataFrame:
-    """The directory's keys as written, broadcast after a size check."""
-    return broadcast_if_small(directory.select("org_key"))
+    """The directory's keys as written.
+
+    The directory is a small lookup: callers pass it marked for broadcast
+    after a size check (see ``BillingContext.directory``), and the mark
+    carries over to this projection.
+    """
+    return directory.select("org_key")
 
 
 def known_associations(pending: DataFrame, directory: DataFrame) -> DataFrame:
@@ -113,8 +117,7 @@ def known_associations(pending: DataFrame, directory: DataFrame) -> DataFrame:
 
 def association_details(pending: DataFrame, directory: DataFrame) -> DataFrame:
     """Association rows with their directory entry, or nulls when the name is unknown."""
-    entries = broadcast_if_small(directory.select("org_key", "official_name", "address",
-                                                  "treasurer_first_name", "treasurer_email"))
+    entries = directory.select("org_key", "official_name", "address", "treasurer_first_name", "treasurer_email")
     assos = pending.where(F.col("client_type") == F.lit(ASSOCIATION))
     joined = assos.join(entries, recipient_key() == entries["org_key"], "left")
     return joined.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturo.operators import numbering, pricing, recipients, selection
+from facturo.operators.joins import broadcast_if_small
 from facturo.settings import BillingRun, Issuer, read_issuer
 from facturo.sources import tables
 from facturo.sources.catalog import Catalog, read_catalog
@@ -46,7 +47,12 @@ class BillingContext:
 
     @cached_property
     def directory(self) -> DataFrame:
-        return parse_directory(self.directory_files)
+        """The parsed directory, marked for broadcast once its size is checked.
+
+        The check runs once per context; the mark stays on every projection
+        of the directory, so each lookup join of the jobs broadcasts it.
+        """
+        return broadcast_if_small(parse_directory(self.directory_files))
 
     @cached_property
     def archive_files(self) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturo.operators.joins import broadcast_if_small
 from facturo.sinks.writers import qualified_path
 
 # Columns A to S: the widest sheet row an export holds.
@@ -43,8 +42,9 @@ def read_sheet_exports(spark: SparkSession, path: str, max_columns: int = MAX_SH
     Quoted cells may hold commas, quotes and newlines (``multiLine``). A file
     is not split, so its records are read in order by one task; a record's
     ``line`` is its position in the file from 1, computed from the read
-    order and a per-file offset (one row per file, broadcast after a size
-    check), without shuffling the rows. The CSV reader skips wholly empty
+    order and a per-file offset (one row per file). The offsets come from the
+    same read, so their join is sized by adaptive execution, which broadcasts
+    a table of one row per file. The CSV reader skips wholly empty
     lines, so an export must write an empty sheet row as separators
     (``,,,``) to keep the numbering. Short rows are read in permissive mode:
     missing and empty cells read as ``''``, and trailing empty cells are cut,
@@ -66,7 +66,7 @@ def read_sheet_exports(spark: SparkSession, path: str, max_columns: int = MAX_SH
         trim_trailing_blanks(cells).alias("cells"),
     )
     starts = rows.groupBy("_file").agg(F.min("_pos").alias("_start"))
-    numbered = rows.join(broadcast_if_small(starts), "_file")
+    numbered = rows.join(starts, "_file")
     return numbered.select(
         file_id(F.col("_file")).alias("sheet_id"),
         (F.col("_pos") - F.col("_start") + 1).alias("line"),
