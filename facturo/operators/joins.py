@@ -24,21 +24,26 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(
-    df: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    max_bytes: int = BROADCAST_MAX_BYTES,
-) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
+def measure(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[int, int]:
+    """Rows and bytes (as JSON) of ``df``, reading at most ``max_rows + 1`` rows.
 
-    One job reads at most ``max_rows + 1`` rows of ``df`` and measures both
-    bounds exactly.
+    The row count is exact when it is at most ``max_rows``.
     """
     size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
     measured = df.limit(max_rows + 1).agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")
     ).first()
-    return measured["rows"] <= max_rows and measured["bytes"] <= max_bytes
+    return int(measured["rows"]), int(measured["bytes"])
+
+
+def fits_broadcast(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes, measured in one job."""
+    rows, size = measure(df, max_rows)
+    return rows <= max_rows and size <= max_bytes
 
 
 def broadcast_if_small(

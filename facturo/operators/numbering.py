@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from facturo.functions.numbers import format_receipt_number
 from facturo.functions.text import is_filled
-from facturo.operators.joins import fits_broadcast
+from facturo.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, measure
 from facturo.operators.ranking import global_rank, rank_in_partition_order
 from facturo.sources.archive import archived_receipt_numbers, period_high_water
 
@@ -87,9 +87,11 @@ def free_receipt_numbers(
         return spark.createDataFrame([], "rank long, seq long, receipt_no string")
     h = high_water(archive_files, period)
     used = used_sequences(ledger, period, above=h)
-    n_used = used.count()
+    rows, size = measure(used)
+    small = rows <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES
+    n_used = rows if small else used.count()
     candidates = spark.range(h + 1, h + count + n_used + 1).select(F.col("id").alias("seq"))
-    if fits_broadcast(used):
+    if small:
         free = candidates.join(F.broadcast(used), "seq", "left_anti")
         ranked = rank_in_partition_order(free)
     else:

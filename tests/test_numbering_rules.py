@@ -75,7 +75,7 @@ def test_global_rank_is_consecutive_and_independent_of_partitioning(spark, parti
 
 def test_free_numbers_without_a_broadcastable_used_set(spark, monkeypatch):
     # Above the broadcast bound the free numbers are ranked by a global sort instead.
-    monkeypatch.setattr(numbering, "fits_broadcast", lambda df: False)
+    monkeypatch.setattr(numbering, "BROADCAST_MAX_ROWS", -1)
     assert free(spark, pdfs=[1, 5], held=[f"{PERIOD}-0007"]) == [6, 8, 9]
     assert free(spark, held=[f"{PERIOD}-0001", f"{PERIOD}-0003"]) == [2, 4, 5]
 
