@@ -201,7 +201,7 @@ def bill_all_to(
     unknown = set(outputs) - set(ALL_OUTPUTS)
     if unknown:
         raise ValueError(f"unknown billing outputs: {sorted(unknown)}")
-    ctx = BillingContext(spark, folder, run)
+    ctx = BillingContext(spark, folder, run, materialize=True)
     out = RunOutput(out_root, run_id)
     stored = write_once(spark, numbered_orders(ctx, ctx.billed), out.assignments)
     if DOCUMENTS in outputs or OUTBOX in outputs:

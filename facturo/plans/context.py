@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from facturo.operators import numbering, pricing, recipients, selection
 from facturo.operators.joins import broadcast_if_small
 from facturo.settings import BillingRun, Issuer, read_issuer
+from facturo.sinks.writers import checkpoint_dir
 from facturo.sources import tables
 from facturo.sources.catalog import Catalog, read_catalog
 from facturo.sources.directory import parse_directory
@@ -23,10 +24,20 @@ from facturo.sources.directory import parse_directory
 class BillingContext:
     """Lazy access to the tables in ``folder`` and the billing steps over them."""
 
-    def __init__(self, spark: SparkSession, folder: str, run: BillingRun | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        run: BillingRun | None = None,
+        materialize: bool = False,
+    ):
+        """``materialize`` writes the classified pending orders once to the
+        checkpoint folder, for jobs that read them several times (a billing
+        run numbers, routes and rejects them), so the ledger is scanned once."""
         self.spark = spark
         self.folder = folder
         self.run = run or BillingRun()
+        self.materialize = materialize
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
@@ -78,7 +89,11 @@ class BillingContext:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return selection.classify_pending(self.pending, self.directory)
+        classified = selection.classify_pending(self.pending, self.directory)
+        if self.materialize:
+            checkpoint_dir(self.spark)
+            classified = classified.checkpoint(eager=True)
+        return classified
 
     @cached_property
     def billable(self) -> DataFrame:
