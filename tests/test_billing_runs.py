@@ -167,3 +167,18 @@ def test_bill_association_sends_one_association_message(spark):
     docs = spark.read.parquet(os.path.join(root, "documents")).collect()
     assert {d["bill_to"] for d in docs} == {"Association Pulsar\n2, rue Exemple"}
 
+
+
+def test_numbers_do_not_depend_on_partitioning(spark, small_folder):
+    from facturo.plans import invoices
+
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            df = invoices.assign_receipt_numbers(spark, small_folder)
+            results.append(sorted(tuple(r) for r in df.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and results[0]
