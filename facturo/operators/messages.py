@@ -144,6 +144,26 @@ def message_attachments(
     return files.select("recipient_key", F.col("values").alias("attachments"), F.col("n").alias("n_files"))
 
 
+def attachment_rows(assignments: DataFrame) -> DataFrame:
+    """One row per invoice file of each client's message: ``recipient_key, position, file_name``.
+
+    A client's orders hold consecutive ranks in processing order, so an
+    order's position in its client's message is its rank minus the client's
+    first rank, plus one. The first rank per client is a partial-then-final
+    ``min``, and no list is built: a client holding a third of the orders is
+    spread over as many tasks as its rows. This is the bounded-row form of
+    :func:`message_attachments`.
+    """
+    firsts = assignments.groupBy("recipient_key").agg(F.min("rank").alias("_first_rank"))
+    firsts = firsts.withColumnRenamed("recipient_key", "_key")
+    joined = assignments.join(firsts, assignments["recipient_key"].eqNullSafe(firsts["_key"]), "inner")
+    return joined.select(
+        "recipient_key",
+        (F.col("rank") - F.col("_first_rank") + 1).alias("position"),
+        F.concat(F.col("receipt_no"), F.lit(".pdf")).alias("file_name"),
+    )
+
+
 def outbox(bodies: DataFrame, attachments: DataFrame, issuer: Issuer) -> DataFrame:
     """One message row per key: subject, sender, recipient address, body, attachments.
 

@@ -69,6 +69,10 @@ class RunOutput:
     def outbox(self) -> str:
         return os.path.join(self.root, "outbox")
 
+    @property
+    def outbox_attachments(self) -> str:
+        return os.path.join(self.root, "outbox_attachments")
+
     @property
     def rejected(self) -> str:
         return os.path.join(self.root, "rejected")
@@ -151,10 +155,17 @@ def write_documents(stored: DataFrame, routing: DataFrame, directory: DataFrame,
 
 
 def write_messages(stored: DataFrame, routing: DataFrame, issuer: Issuer, out: RunOutput) -> None:
-    """Write one message per client of a run's stored numbered orders to ``outbox/run_id=``."""
+    """Write one message per client of a run's stored numbered orders to ``outbox/run_id=``.
+
+    The same attachments are also written one row per file to
+    ``outbox_attachments/run_id=``, a form whose rows stay small however many
+    orders a client has.
+    """
     bodies = messages.message_bodies(stored, routing, issuer)
     message = messages.outbox(bodies, messages.message_attachments(stored), issuer)
     write_table(message.withColumn("run_id", F.lit(out.run_id)), out.outbox, ["run_id"])
+    files = messages.attachment_rows(stored)
+    write_table(files.withColumn("run_id", F.lit(out.run_id)), out.outbox_attachments, ["run_id"])
 
 
 def write_documents_and_messages(
@@ -245,6 +256,16 @@ def outbox_write(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def outbox_attachments(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every billable order, write the outbox; return its attachments one row per file."""
+    root = scratch_root(spark, "outbox_attachments")
+    bill_all_to(spark, folder, root, outputs=(OUTBOX,))
+    out = RunOutput(root, "1")
+    return spark.read.parquet(out.partition(out.outbox_attachments)).select(
+        "recipient_key", "position", "file_name"
+    )
+
+
 def ledger_write_back_job(spark: SparkSession, folder: str) -> DataFrame:
     """Number every billable order, write the new ledger snapshot; return it as stored."""
     root = scratch_root(spark, "ledger_write_back")
@@ -405,3 +426,7 @@ JOIN routing r ON m.recipient_key IS NOT DISTINCT FROM r.recipient_key
 JOIN (SELECT recipient_key, list(receipt_no || '.pdf' ORDER BY rank) AS attachments
       FROM numbered GROUP BY recipient_key) a ON m.recipient_key IS NOT DISTINCT FROM a.recipient_key"""
 
+OUTBOX_ATTACHMENTS_SQL = with_ctes(PENDING, DIRECTORY, CLASSIFIED, RANKED, NUMBERED) + """SELECT recipient_key,
+  rank - min(rank) OVER (PARTITION BY recipient_key) + 1 AS position, receipt_no || '.pdf' AS file_name
+FROM numbered"""
+
