@@ -1,12 +1,14 @@
 """Billing jobs that write: bill everything, bill one association, resume a run.
 
-A run first writes ``(line, receipt_no)`` and the rest of its numbering to
-``runs/<run_id>/assignments``. Every other sink (invoice documents, outbox,
-rejected orders, the new ledger snapshot) is derived from that file, so:
+A run first writes its numbered orders (``line``, ``receipt_no`` and every
+field an invoice or message needs) to ``runs/<run_id>/assignments``, and the
+per-client routing to ``runs/<run_id>/routing``. Invoice documents, the outbox
+and its one-row-per-file attachments are built from those files; the rejected
+orders and the new ledger snapshot come from the ledger. So:
 
 * numbers are drawn once: a retry of the same run finds the committed file
   and reuses it instead of numbering again;
-* each sink replaces only its own run's partition, so a retry rewrites the
+* each output replaces only its own run's partition, so a retry rewrites the
   same output and earlier periods or runs are never touched;
 * the ledger being read is never overwritten; the snapshot is a new dataset.
 """
@@ -144,8 +146,14 @@ def numbered_orders(ctx: BillingContext, orders: DataFrame, taken: DataFrame | N
     return numbered.withColumn("period", F.lit(ctx.run.period)).select(*ORDER_COLUMNS)
 
 
-def write_documents(stored: DataFrame, routing: DataFrame, directory: DataFrame, run: BillingRun,
-                    issuer: Issuer, out: RunOutput) -> None:
+def write_documents(
+    stored: DataFrame,
+    routing: DataFrame,
+    directory: DataFrame,
+    run: BillingRun,
+    issuer: Issuer,
+    out: RunOutput,
+) -> None:
     """Write the invoices of a run's stored numbered orders to ``documents/period=/run_id=``."""
     bill_to = documents.bill_to_block(stored, routing, directory)
     docs = documents.receipt_documents(stored, bill_to, run, issuer).join(
