@@ -18,12 +18,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturo.functions.dates import billing_period
 from facturo.functions.text import is_blank, is_service, recipient_key
 from facturo.operators import documents, messages, numbering, pricing, recipients, selection
-from facturo.operators.grouping import chunk_of
 from facturo.operators.joins import broadcast_if_small
 from facturo.plans.context import BillingContext
 from facturo.plans.invoices import archive_rows
@@ -153,10 +153,15 @@ def write_documents(
     run: BillingRun,
     issuer: Issuer,
     out: RunOutput,
+    issue_date: Column | None = None,
 ) -> None:
-    """Write the invoices of a run's stored numbered orders to ``documents/period=/run_id=``."""
+    """Write the invoices of a run's stored numbered orders to ``documents/period=/run_id=``.
+
+    Invoices are dated ``issue_date`` (a column, for orders numbered on
+    different days) or the run's issue date.
+    """
     bill_to = documents.bill_to_block(stored, routing, directory)
-    docs = documents.receipt_documents(stored, bill_to, run, issuer).join(
+    docs = documents.receipt_documents(stored, bill_to, run, issuer, issue_date=issue_date).join(
         archive_rows(stored).select("line", "period", "file_name"), "line"
     )
     write_table(docs.withColumn("run_id", F.lit(out.run_id)), out.documents, ["period", "run_id"])
@@ -335,19 +340,19 @@ def resume_billing_run_to(spark: SparkSession, folder: str, out_root: str, run_i
     """Finish stopped runs: write their numbers to a new snapshot, with documents and messages.
 
     No new number is drawn. When several runs numbered the same blank line,
-    the earliest run's number is kept, so a line never gets two numbers.
+    the earliest run's number is kept, so a line never gets two numbers. The
+    chosen numbers are written first; the resumed orders, ranked in
+    processing order and dated by their own assignment, are stored next, and
+    the invoices and messages are built from that file.
     """
     ctx = BillingContext(spark, folder)
     found = resumable_rows(ctx.ledger, ctx.run_assignments)
     first = found.groupBy("line").agg(F.min(F.struct("run_id", "receipt_no", "assigned_at")).alias("a"))
     chosen = first.select("line", "a.run_id", "a.receipt_no", "a.assigned_at")
     out = RunOutput(out_root, run_id)
-    if not is_committed(spark, out.assignments):
-        write_table(chosen, out.assignments)
-    assigned = spark.read.parquet(out.assignments)
+    assigned = write_once(spark, chosen, out.assignments)
 
-    rows = ctx.ledger.join(assigned.select("line", "receipt_no", "assigned_at").withColumnRenamed(
-        "receipt_no", "_no"), "line")
+    rows = ctx.ledger.drop("receipt_no").join(assigned.select("line", "receipt_no", "assigned_at"), "line")
     keys = selection.directory_keys(ctx.directory).withColumnRenamed("org_key", "_org_key")
     typed = rows.withColumn("recipient_key", recipient_key()).join(
         keys, F.col("recipient_key") == F.col("_org_key"), "left"
@@ -359,31 +364,17 @@ def resume_billing_run_to(spark: SparkSession, folder: str, out_root: str, run_i
         .otherwise(2)
     )
     orders = typed.withColumn("type_rank", type_rank.cast("int")).drop("_org_key")
-    routing = recipients.recipient_routing(orders, ctx.directory)
-    with_items = orders.withColumn("items", pricing.line_items(ctx.catalog)).withColumn("receipt_no", F.col("_no"))
-    bill_to = documents.bill_to_block(with_items, routing, ctx.directory)
-    docs = documents.receipt_documents(
-        with_items.select("line", "receipt_no", "total_text", "items", "assigned_at"),
-        bill_to, ctx.run, ctx.issuer, issue_date=F.col("assigned_at"),
-    )
-    docs = docs.join(
-        with_items.select(
-            "line",
-            F.date_format("assigned_at", "yyyy-MM").alias("period"),
-            F.concat(F.col("_no"), F.lit(".pdf")).alias("file_name"),
-        ),
-        "line",
+    resumed = recipients.processing_order(
+        orders.select(
+            "line", "recipient_key", "type_rank", "receipt_no", "assigned_at", "order_date", "description",
+            "total_text", pricing.line_items(ctx.catalog).alias("items"),
+            billing_period(F.col("assigned_at")).alias("period"),
+        )
     )
-    write_table(docs.withColumn("run_id", F.lit(run_id)), out.documents, ["period", "run_id"])
-    numbered = orders.select("line", "recipient_key", "type_rank", F.col("_no").alias("receipt_no"))
-    files = messages.message_attachments(
-        numbered,
-        order=F.struct(F.col("type_rank"), F.col("line")),
-        chunk=F.struct(F.col("type_rank"), chunk_of(F.col("line"))),
-    )
-    bodies = messages.message_bodies(orders, routing, ctx.issuer)
-    message = messages.outbox(bodies, files, ctx.issuer)
-    write_table(message.withColumn("run_id", F.lit(run_id)), out.outbox, ["run_id"])
+    stored = write_once(spark, resumed, os.path.join(out.root, "runs", run_id, "orders"))
+    routing = write_once(spark, recipients.recipient_routing(orders, ctx.directory), out.routing)
+    write_documents(stored, routing, ctx.directory, ctx.run, ctx.issuer, out, issue_date=F.col("assigned_at"))
+    write_messages(stored, routing, ctx.issuer, out)
     write_ledger_snapshot(ctx, assigned, out)
     return found.select("line", "run_id", "receipt_no")
 

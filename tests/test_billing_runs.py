@@ -182,3 +182,22 @@ def test_numbers_do_not_depend_on_partitioning(spark, small_folder):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] and results[0]
+
+
+def test_resume_writes_numbers_documents_and_messages(spark, small_folder):
+    root = tempfile.mkdtemp(prefix="facturo-test-resume-")
+    resumed = billing.resume_billing_run_to(spark, small_folder, root, run_id="r")
+    numbers = {r["line"]: r["receipt_no"] for r in resumed.collect()}
+    assert numbers
+    snapshot = spark.read.parquet(os.path.join(root, "ledger", "run_id=r"))
+    got = {r["line"]: r["receipt_no"] for r in snapshot.where(F.col("line").isin(list(numbers))).collect()}
+    assert got == numbers
+    docs = spark.read.parquet(os.path.join(root, "documents")).collect()
+    assert sorted((d["line"], d["receipt_no"]) for d in docs) == sorted(numbers.items())
+    stamps = spark.read.parquet(os.path.join(root, "runs", "r", "assignments")).collect()
+    months = {a["line"]: a["assigned_at"].strftime("%Y-%m") for a in stamps}
+    assert {d["line"]: d["period"] for d in docs} == months
+    files = spark.read.parquet(os.path.join(root, "outbox_attachments")).collect()
+    assert sorted(f["file_name"] for f in files) == sorted(f"{no}.pdf" for no in numbers.values())
+    outbox = spark.read.parquet(os.path.join(root, "outbox")).collect()
+    assert sorted(a for m in outbox for a in m["attachments"]) == sorted(f"{no}.pdf" for no in numbers.values())
