@@ -20,7 +20,7 @@ from facturo.plans.context import BillingContext
 from facturo.plans.reports import BACKLOG_COUNTS_SQL
 from facturo.schema import LEDGER_SCHEMA
 from facturo.settings import BillingRun
-from facturo.sinks.writers import is_committed, path_exists, scratch_root, write_table
+from facturo.sinks.writers import is_committed, is_file, path_exists, scratch_root, write_table
 from facturo.sources import tables
 
 
@@ -33,7 +33,7 @@ def read_ledger_stream(spark: SparkSession, ledger_path: str, max_files_per_trig
     reader = spark.readStream.schema(LEDGER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(ledger_path.removeprefix("file:")):
+    if is_file(spark, ledger_path):
         folder, name = os.path.split(ledger_path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(ledger_path)
