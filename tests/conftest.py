@@ -26,7 +26,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.periodicGC.interval", "1min")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
