@@ -201,3 +201,16 @@ def test_resume_writes_numbers_documents_and_messages(spark, small_folder):
     assert sorted(f["file_name"] for f in files) == sorted(f"{no}.pdf" for no in numbers.values())
     outbox = spark.read.parquet(os.path.join(root, "outbox")).collect()
     assert sorted(a for m in outbox for a in m["attachments"]) == sorted(f"{no}.pdf" for no in numbers.values())
+
+
+def test_snapshot_never_overwrites_the_ledger_being_read(spark, small_folder):
+    root = tempfile.mkdtemp(prefix="facturo-test-run-")
+    folder = os.path.join(root, "ledger", "tables")
+    os.makedirs(folder)
+    for name in OTHER_TABLES:
+        os.symlink(tables.table_path(small_folder, name), tables.table_path(folder, name))
+    ledger = BillingContext(spark, small_folder).ledger
+    ledger.write.parquet(tables.table_path(folder, tables.ORDER_LEDGER))
+    with pytest.raises(ValueError, match="must not be written over the ledger being read"):
+        billing.bill_all_to(spark, folder, root, outputs=(billing.LEDGER,))
+    assert spark.read.parquet(tables.table_path(folder, tables.ORDER_LEDGER)).count() == ledger.count()
