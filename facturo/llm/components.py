@@ -1,7 +1,8 @@
-"""Connected components of a table of links, by Spark joins and minima only."""
+"""Connected components: of a table of links by Spark joins and minima, and of one task's links in numpy."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +50,32 @@ def lower_ties(ties: DataFrame) -> DataFrame:
     lowest = ties.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = ties.join(lowest, "high").select(F.col("low").alias("high"), F.col("lowest").alias("low"))
     return moved.where("high > low").union(lowest).distinct()
+
+
+class Forest:
+    """Which of ``size`` items of one task are linked: ``roots`` has the lowest item each one reaches."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+
+    def link(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link ``left[k]`` with ``right[k]`` for each k."""
+        pairs = np.stack((self.roots[left], self.roots[right]))
+        pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+        if not pairs.size:
+            return
+        parents = self.roots.tolist()
+        for a, b in pairs.T.tolist():
+            while parents[a] != a:
+                parents[a] = a = parents[parents[a]]
+            while parents[b] != b:
+                parents[b] = b = parents[parents[b]]
+            parents[max(a, b)] = min(a, b)
+        roots = np.array(parents)
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        self.roots = roots
+
+    def linked(self) -> np.ndarray:
+        """The items that reach a lower one."""
+        return np.flatnonzero(self.roots != np.arange(len(self.roots)))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facturo.llm.components import connected_components, saved
+from facturo.llm.components import Forest, connected_components, saved
 
 # Bits of a fingerprint's thirds: first bit and mask.
 THIRDS = [(0, 0x1FFFFF), (21, 0x1FFFFF), (42, 0x3FFFFF)]
@@ -67,39 +67,19 @@ def near_offsets(radius: int) -> list[int]:
     return sorted(x + COUNTS * (y + COUNTS * z) for x, y, z in steps if (z, y, x) >= (0, 0, 0))
 
 
-def forest(left: list[int], right: list[int], parents: list[int]) -> None:
-    """Join the trees of each linked pair in ``parents``."""
-    for a, b in zip(left, right):
-        while parents[a] != a:
-            parents[a] = a = parents[parents[a]]
-        while parents[b] != b:
-            parents[b] = b = parents[parents[b]]
-        if a != b:
-            parents[max(a, b)] = min(a, b)
-
-
 def compare_tiles(tile: pd.DataFrame, radius: int) -> pd.DataFrame:
     """Links between a tile's own fingerprints and those that visit it, as a spanning forest."""
     prints, place = np.unique(tile["fingerprint"].to_numpy().view("u8"), return_inverse=True)
     visits = tile["visits"].to_numpy()
     own, visiting = np.unique(place[~visits]), np.unique(place[visits])
-    parents = list(range(len(prints)))
-    roots = np.arange(len(prints))
+    forest = Forest(len(prints))
     rows = max(1, BLOCK_PAIRS // max(1, len(visiting)))
     for at in range(0, len(own), rows):
         some = own[at : at + rows]
-        near = np.bitwise_count(prints[some][:, None] ^ prints[visiting][None, :]) <= radius
-        i, j = near.nonzero()
-        pairs = np.stack((roots[some[i]], roots[visiting[j]]))
-        pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
-        if pairs.size:
-            forest(*pairs.tolist(), parents)
-            roots = np.array(parents)
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            parents = roots.tolist()
-    linked = roots != np.arange(len(prints))
-    return pd.DataFrame({"a": prints[linked].view("i8"), "b": prints[roots[linked]].view("i8")})
+        i, j = (np.bitwise_count(prints[some][:, None] ^ prints[visiting][None, :]) <= radius).nonzero()
+        forest.link(some[i], visiting[j])
+    linked = forest.linked()
+    return pd.DataFrame({"a": prints[linked].view("i8"), "b": prints[forest.roots[linked]].view("i8")})
 
 
 def links_within(prints: DataFrame, radius: int) -> DataFrame:
