@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facturo.llm import chunk_dedup, packing, simhash, toxicity
+from facturo.llm import chunk_dedup, packing, personal_data, simhash, toxicity
 from facturo.llm.queries import DOCUMENTS, LABELS, tokenizer_file
 from facturo.sinks.writers import scratch_root
 from facturo.sources.tables import read_table
@@ -35,6 +35,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(kept, "doc_id", "left_semi")
 
 
+def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mask e-mail and IP addresses, card and phone numbers; all documents stay."""
+    return personal_data.mask_personal_data(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into token sequences of power-of-two lengths."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
@@ -44,6 +49,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("exact duplicates", drop_exact_copies),
     ("near duplicates", drop_near_copies),
+    ("personal data", mask_private),
     ("packing", pack_sequences),
 ]
 

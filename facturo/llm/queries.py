@@ -12,11 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturo.llm import chunk_dedup, packing, simhash, token_counts, toxicity, word_codec
+from facturo.llm import (
+    chunk_dedup,
+    embedding_links,
+    packing,
+    personal_data,
+    repeated_passages,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+    word_codec,
+)
 from facturo.sources.tables import read_table
 
 DOCUMENTS = "documents"
 LABELS = "labels"
+EMBEDDINGS = "embeddings"
 
 
 def tokenizer_file(name: str) -> str:
@@ -59,3 +71,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for every text, and the size of its group of equal texts."""
     return chunk_dedup.exact_duplicates(read_table(spark, folder, DOCUMENTS))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in every document, with a digest of the well-formed spans."""
+    found = personal_data.personal_data(read_table(spark, folder, DOCUMENTS))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans"
+    )
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of every embedding."""
+    return embedding_links.linked_vectors(read_table(spark, folder, EMBEDDINGS))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages seen earlier takes from every document, with a digest of the rest."""
+    cut = repeated_passages.remove_repeats(read_table(spark, folder, DOCUMENTS))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document, with a digest of those of known form."""
+    found = secret_scan.find_secrets(read_table(spark, folder, DOCUMENTS))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
