@@ -9,7 +9,6 @@ new texts.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,42 +97,41 @@ def fit(rows: Rows, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def informative_words(words: list[set[str]], toxic: np.ndarray, most: int) -> dict[str, int]:
-    """The words whose presence tells most about the last category (largest chi-square)."""
-    counts = Counter(w for some in words for w in some)
-    among_toxic = Counter(w for some, t in zip(words, toxic) if t for w in some)
-    n, share = len(words), toxic.mean()
-    least = 2 if n < 1000 else 5
-
-    def chi_square(word: str) -> float:
-        expected = counts[word] * share
-        return (among_toxic[word] - expected) ** 2 / (expected * (1 - share) * (1 - counts[word] / (n + 1)) + 1e-9)
-
-    best = sorted((w for w, c in counts.items() if c >= least), key=lambda w: (-chi_square(w), w))
-    return {word: i for i, word in enumerate(best[:most])}
-
-
-def train(texts: list[set[str]], labels: np.ndarray, categories: tuple[str, ...], most_words: int = 3000) -> Chain:
-    """Fit a chain on the words of each text and 0/1 ``labels`` (texts x categories)."""
-    words = informative_words(texts, labels[:, -1], most_words)
-    hits = [(i, words[w]) for i, some in enumerate(texts) for w in sorted(words.keys() & some)]
-    row, word = np.array(hits, np.int64).reshape(-1, 2).T
-    earlier = np.ones((len(texts), 1))
-    fold = np.arange(len(texts)) % FOLDS
-    weights, links = np.zeros((len(words), len(categories))), []
+def informative_words(rows: Rows, last: np.ndarray, most: int) -> np.ndarray:
+    """The words whose presence tells most about the last category (largest chi-square), at most ``most``."""
+    counts = np.bincount(rows.word, minlength=rows.n_words)
+    among_last = np.bincount(rows.word, last[rows.row], rows.n_words)
+    n, share = len(last), last.mean()
+    expected = counts * share
+    chi_square = (among_last - expected) ** 2 / (expected * (1 - share) * (1 - counts / (n + 1)) + 1e-9)
+    chi_square[counts < (2 if n < 1000 else 5)] = 0
+    best = np.argsort(-chi_square, kind="stable")[:most]
+    return best[chi_square[best] > 0]
+
+
+def train(rows: Rows, names: list[str], labels: np.ndarray, categories: tuple[str, ...], most_words: int = 3000) -> Chain:
+    """Fit a chain on the words of each row, named by ``names``, and 0/1 ``labels`` (rows x categories)."""
+    chosen = informative_words(rows, labels[:, -1], most_words)
+    number = np.full(rows.n_words, -1)
+    number[chosen] = np.arange(len(chosen))
+    hits = number[rows.word] >= 0
+    row, word = rows.row[hits], number[rows.word[hits]]
+    earlier = np.ones((len(labels), 1))
+    fold = np.arange(len(labels)) % FOLDS
+    weights, links = np.zeros((len(chosen), len(categories))), []
     for k in range(len(categories)):
-        rows = Rows(row, word, earlier, len(words))
-        fitted = fit(rows, labels[:, k])
-        weights[:, k] = fitted[: len(words)]
-        links.append(fitted[len(words) :])
+        seen = Rows(row, word, earlier, len(chosen))
+        fitted = fit(seen, labels[:, k])
+        weights[:, k] = fitted[: len(chosen)]
+        links.append(fitted[len(chosen) :])
         if k + 1 < len(categories):
-            unseen = np.zeros(len(texts))
+            unseen = np.zeros(len(labels))
             for f in range(FOLDS):
                 others = fold != f
                 if others.any():
-                    unseen[~others] = sigmoid(rows.subset(~others).scores(fit(rows.subset(others), labels[others, k])))
+                    unseen[~others] = sigmoid(seen.subset(~others).scores(fit(seen.subset(others), labels[others, k])))
             earlier = np.column_stack((earlier, unseen))
-    return Chain(categories, words, weights, links)
+    return Chain(categories, {names[w]: i for i, w in enumerate(chosen.tolist())}, weights, links)
 
 
 def train_on_documents(documents: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Chain:
@@ -148,14 +146,24 @@ def train_on_documents(documents: DataFrame, labels: DataFrame, max_rows: int =
     known = labels.select("doc_id", "toxic").dropna()
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
     words = F.pandas_udf(lambda texts: texts.map(lambda text: sorted(text_words(text))), "array<string>")
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = rows.select("doc_id", "toxic", words("text").alias("words")).toPandas().sort_values(["doc_id", "toxic"])
-    if sample.empty:
-        return Chain(CATEGORIES, {}, np.zeros((0, len(CATEGORIES))), [np.array([-30.0, *[0.0] * k]) for k in range(len(CATEGORIES))])
-    texts = [set(some) for some in sample["words"]]
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = texts.select("doc_id", "toxic", words("text").alias("words")).toArrow()
+    if not sample.num_rows:
+        silent = [np.array([-30.0, *[0.0] * k]) for k in range(len(CATEGORIES))]
+        return Chain(CATEGORIES, {}, np.zeros((0, len(CATEGORIES))), silent)
+    sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     toxic = sample["toxic"].to_numpy() > 0
-    kinds = [[t and not some.isdisjoint(w) for some, t in zip(texts, toxic)] for w in CATEGORY_WORDS.values()]
-    return train(texts, np.column_stack((*kinds, toxic)).astype(float), CATEGORIES)
+    lists = sample["words"].combine_chunks()
+    row = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    found = lists.flatten().dictionary_encode()
+    word, names = found.indices.to_numpy(), found.dictionary.to_pylist()
+    kinds = []
+    for some in CATEGORY_WORDS.values():
+        holds = np.zeros(len(toxic), bool)
+        holds[row[np.isin(word, [i for i, name in enumerate(names) if name in some])]] = True
+        kinds.append(toxic & holds)
+    rows = Rows(row, word, np.ones((len(toxic), 1)), len(names))
+    return train(rows, names, np.column_stack((*kinds, toxic)).astype(float), CATEGORIES)
 
 
 def category_probabilities(text: Column, chain: Chain) -> Column:
