@@ -11,9 +11,9 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-# Cached words are at most this long, so a full cache stays within some 200 MB.
+# Cached words are at most this long and so many, which keeps a full cache below some 50 MB.
 CACHED_WORD_CHARS = 48
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -53,16 +53,24 @@ def byte_alphabet() -> list[str]:
 
 
 class WordCache(dict):
-    """Remembers ``compute(word)``; emptied when full, and long words are never kept."""
+    """Remembers ``compute(word)`` of short words.
+
+    When full, it starts anew and keeps the old words aside until it is full
+    again, so that frequent words stay.
+    """
 
     def __init__(self, compute: Callable[[str], object]):
         super().__init__()
         self.compute = compute
+        self.older: dict[str, object] = {}
 
     def __missing__(self, word: str):
-        value = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= CACHED_WORD_CHARS:
             if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value
