@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facturo.llm.components import saved
+from facturo.sinks.writers import saved
 
 # A chunk ends after 1,024 to 8,192 characters: at the first word end after
 # one of these letters, or else at the upper bound or the end of the text.

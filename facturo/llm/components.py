@@ -6,13 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facturo.sinks.writers import checkpoint_dir
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's shared checkpoint folder, so later steps and retries read it from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+from facturo.sinks.writers import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facturo.llm.components import Forest, connected_components, saved
+from facturo.llm.components import Forest, connected_components
+from facturo.sinks.writers import saved
 
 CENTROIDS = 12
 SAMPLE_ROWS = 5000

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facturo.llm.components import saved
+from facturo.sinks.writers import saved
 
 KINDS = ("email", "ip", "card", "phone")
 

@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facturo.llm.components import saved
 from facturo.operators.joins import broadcast_if_small
+from facturo.sinks.writers import saved
 
 THRESHOLD = 100
 HALF = THRESHOLD // 2

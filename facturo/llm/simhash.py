@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facturo.llm.components import Forest, connected_components, saved
+from facturo.llm.components import Forest, connected_components
+from facturo.sinks.writers import saved
 
 # Bits of a fingerprint's thirds: first bit and mask.
 THIRDS = [(0, 0x1FFFFF), (21, 0x1FFFFF), (42, 0x3FFFFF)]
