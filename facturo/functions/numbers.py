@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from facturo.functions.text import col
 
 # Archive listing paths look like ``factures/<period>/<file name>``.
-ARCHIVE_PATH = r"^factures/(.*)/([^/]*)$"
+ARCHIVE_PATH = r"^factures/(.*)/([^/]*)\z"
 # A PDF whose name ends with ``-<digits>.pdf`` (lower-case extension only).
-NUMBERED_PDF = r"^(.*)-([0-9]+)\.pdf$"
+NUMBERED_PDF = r"^(.*)-([0-9]+)\.pdf\z"
 # A PDF named exactly like an invoice number: ``YYYY-MM-NNNN.pdf``.
-RECEIPT_PDF = r"^([0-9]{4}-[0-9]{2}-[0-9]{4,})\.pdf$"
+RECEIPT_PDF = r"^([0-9]{4}-[0-9]{2}-[0-9]{4,})\.pdf\z"
 # A billing period folder.
-PERIOD = r"^[0-9]{4}-[0-9]{2}$"
+PERIOD = r"^[0-9]{4}-[0-9]{2}\z"
 
 
 def format_receipt_number(period: Column, seq: str | Column) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +18,8 @@ EMAIL_PATTERN_A = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+\z"
 # Pattern B: the looser check for individual clients.
 EMAIL_PATTERN_B = r"^[A-Za-z0-9.+_-]+@[A-Za-z0-9._-]+\.[a-zA-Z]*\z"
 
-# A quantity cell, once trimmed of spaces: an optional sign and digits.
-QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
+# A quantity cell, once trimmed of spaces only: an optional sign and digits.
+QUANTITY_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -73,3 +77,21 @@ def quantity_value(c: str | Column) -> Column:
     """Integer value of a valid quantity cell; null when blank or invalid."""
     trimmed = F.trim(col(c))
     return F.when(is_filled(c) & trimmed.rlike(QUANTITY_PATTERN), trimmed.try_cast("long"))
+
+
+@lru_cache(maxsize=1)
+def accented_letters() -> tuple[str, str]:
+    """Every character that is one of a-z with marks once decomposed, and its letter."""
+    letters = {}
+    for code in range(0x80, sys.maxunicode):
+        base, *marks = unicodedata.normalize("NFD", chr(code)).lower()
+        if marks and "a" <= base <= "z" and all(map(unicodedata.combining, marks)):
+            letters[chr(code)] = base
+    return "".join(letters), "".join(letters.values())
+
+
+def plain_letters(c: str | Column) -> Column:
+    """The text in lower case, without accents and without white space around it."""
+    trimmed = F.regexp_replace(col(c), r"(?U)\A\s+|\s+\z", "")
+    accented, letters = accented_letters()
+    return F.lower(F.regexp_replace(F.translate(trimmed, accented, letters), r"\p{M}", ""))

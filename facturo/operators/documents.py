@@ -39,15 +39,20 @@ def bill_to_by_key(routing: DataFrame, directory: DataFrame) -> DataFrame:
     return joined.select("recipient_key", bill_to.alias("bill_to"))
 
 
-def bill_to_block(orders: DataFrame, routing: DataFrame, directory: DataFrame) -> DataFrame:
-    """``(line, bill_to)`` for each order, from its key's first order.
+def with_bill_to(orders: DataFrame, routing: DataFrame, directory: DataFrame) -> DataFrame:
+    """``orders`` with the ``bill_to`` text of their client, from its first order.
 
     The per-key table is derived from the orders; adaptive execution
     broadcasts it once its measured size is known to be small.
     """
     per_key = bill_to_by_key(routing, directory).withColumnRenamed("recipient_key", "_key")
     joined = orders.join(per_key, orders["recipient_key"].eqNullSafe(per_key["_key"]), "left")
-    return joined.select("line", "bill_to")
+    return joined.drop("_key")
+
+
+def bill_to_block(orders: DataFrame, routing: DataFrame, directory: DataFrame) -> DataFrame:
+    """``(line, bill_to)`` for each order."""
+    return with_bill_to(orders, routing, directory).select("line", "bill_to")
 
 
 def receipt_table(items: Column, total_text: Column) -> Column:
@@ -100,23 +105,23 @@ def receipt_paths(assignments: DataFrame, period: str) -> DataFrame:
 
 def receipt_documents(
     numbered: DataFrame,
-    bill_to: DataFrame,
     run: BillingRun,
     issuer: Issuer,
     issue_date: Column | None = None,
 ) -> DataFrame:
     """One structured invoice per numbered order.
 
-    ``numbered`` has ``line``, ``receipt_no``, ``total_text`` and ``items``;
-    ``bill_to`` has ``line`` and ``bill_to``. Invoices are dated ``issue_date``
+    ``numbered`` has ``line``, ``receipt_no``, ``period``, ``total_text``,
+    ``items`` and ``bill_to``. Invoices are dated ``issue_date``
     (a column, for orders numbered on different days) or the run's issue date.
     """
-    joined = numbered.join(bill_to, "line", "left")
     issue = F.to_date(issue_date) if issue_date is not None else F.lit(run.issue_date)
     due = F.date_add(issue, run.payment_term_days)
-    return joined.select(
+    return numbered.select(
         "line",
         "receipt_no",
+        "period",
+        F.concat("receipt_no", F.lit(".pdf")).alias("file_name"),
         french_date_label(issue).alias("issue_label"),
         french_date_label(due).alias("due_label"),
         "bill_to",
@@ -130,3 +135,37 @@ def receipt_documents(
         issuer.lit("treasurer_2").alias("treasurer_2"),
     )
 
+
+
+def invoice_text(issuer: Issuer) -> Column:
+    """The printable text of a row of :func:`receipt_documents`; a null prints as ''."""
+    def line(*parts: str | Column) -> Column:
+        return F.concat(*[F.lit(p) if isinstance(p, str) else F.coalesce(p, F.lit("")) for p in parts])
+
+    cells = F.transform("table", lambda row: F.array_join(row, "\t", ""))
+    lines = [
+        line("FACTURE"),
+        line(issuer.lit("legal_name")),
+        line(issuer.lit("address")),
+        line("Facturé à"),
+        line(F.col("bill_to")),
+        line("Détails"),
+        line("Numéro de facture ...............", F.col("receipt_no")),
+        line("Date de la facture ................", F.col("issue_label")),
+        line("Mode de règlement .............", F.col("payment_methods")),
+        line("Date d'échéance .................", F.col("due_label")),
+        line("Responsables"),
+        line(F.col("treasurer_2"), " en qualité de Trésorier de ", issuer.lit("legal_name")),
+        line(F.col("treasurer_1"), " en qualité de Trésorier de ", issuer.lit("short_name")),
+        line(""),
+        F.array_join(cells, "\n"),
+        line(""),
+        line(""),
+        line("Établir tous les chèques à l'ordre de ", F.col("payee")),
+        line(""),
+        line("Domiciliation bancaire pour les règlements par virement : ", issuer.lit("account_number")),
+        line(""),
+        line("IBAN : ", F.col("iban")),
+        line("BIC : ", F.col("bic")),
+    ]
+    return F.concat_ws("\n", *lines)

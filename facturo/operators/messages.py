@@ -62,15 +62,15 @@ def order_lists(orders: DataFrame) -> DataFrame:
     )
 
 
-def message_body(
+def message_frame(
     client_type: Column,
     name: Column,
     first_name: Column,
     mixed_types: Column,
     n_orders: Column,
-    order_text: Column,
     issuer: Issuer,
-) -> Column:
+) -> tuple[Column, Column]:
+    """The text of a message before its list of orders, and after it."""
     short, long = issuer.lit("short_name"), issuer.lit("long_name")
     greet_asso = F.when(mixed_types | is_blank(first_name), F.lit("Hello,")).otherwise(
         F.concat(F.lit("Hello "), first_name, F.lit(","))
@@ -86,14 +86,10 @@ def message_body(
         .otherwise(F.concat(short, F.lit(FOR_STUDENT)))
     )
     find = F.when(client_type == F.lit(OUTSIDE), F.lit(FIND_FORMAL)).otherwise(F.lit(FIND_INFORMAL))
-    return F.concat(
-        opening,
-        F.lit("\n\n"),
-        n_orders.cast("string"),
-        F.lit(COUNT_SENTENCE),
-        done_by,
-        F.lit(" :\n"),
-        order_text,
+    before = F.concat(
+        opening, F.lit("\n\n"), n_orders.cast("string"), F.lit(COUNT_SENTENCE), done_by, F.lit(" :\n")
+    )
+    after = F.concat(
         find,
         F.lit(CLOSING),
         issuer.lit("treasurer_1"),
@@ -102,6 +98,28 @@ def message_body(
         F.lit("\n"),
         issuer.lit("treasurer_phone"),
     )
+    return before, after
+
+
+def message_headers(orders: DataFrame, routing: DataFrame, issuer: Issuer) -> DataFrame:
+    """One small row per client: all of its message but the list of orders.
+
+    ``recipient_key, subject, sender, to, n_orders, opening, closing``. The
+    message's text is the opening, the client's rows of :func:`order_rows` in
+    their order, and the closing.
+    """
+    counts = orders.groupBy("recipient_key").agg(F.count("*").alias("n_orders"))
+    joined = counts.join(routing, counts["recipient_key"].eqNullSafe(routing["recipient_key"]), "left")
+    opening, closing = message_frame(
+        F.col("client_type"), F.col("recipient"), F.col("treasurer_first_name"),
+        F.coalesce("mixed_types", F.lit(False)), F.col("n_orders"), issuer,
+    )
+    return joined.select(
+        counts["recipient_key"],
+        F.concat(F.lit(SUBJECT_PREFIX), issuer.lit("short_name")).alias("subject"),
+        issuer.lit("sender_email").alias("sender"),
+        "to", "n_orders", opening.alias("opening"), closing.alias("closing"),
+    )
 
 
 def message_bodies(orders: DataFrame, routing: DataFrame, issuer: Issuer) -> DataFrame:
@@ -113,16 +131,16 @@ def message_bodies(orders: DataFrame, routing: DataFrame, issuer: Issuer) -> Dat
     """
     lists = order_lists(orders)
     joined = lists.join(routing, lists["recipient_key"].eqNullSafe(routing["recipient_key"]), "left")
-    body = message_body(
+    before, after = message_frame(
         F.col("client_type"),
         F.col("recipient"),
         F.col("treasurer_first_name"),
         F.coalesce(F.col("mixed_types"), F.lit(False)),
         F.col("n_orders"),
-        F.col("order_text"),
         issuer,
     )
-    return joined.select(lists["recipient_key"], body.alias("body"), routing["to"].alias("to"))
+    body = F.concat(before, F.col("order_text"), after)
+    return joined.select(lists["recipient_key"], body.alias("body"))
 
 
 def message_attachments(
@@ -144,39 +162,46 @@ def message_attachments(
     return files.select("recipient_key", F.col("values").alias("attachments"), F.col("n").alias("n_files"))
 
 
-def attachment_rows(assignments: DataFrame) -> DataFrame:
-    """One row per invoice file of each client's message: ``recipient_key, position, file_name``.
+def positions(orders: DataFrame) -> DataFrame:
+    """Numbered orders with their ``position``, from 1, in their client's message.
 
-    A client's orders hold consecutive ranks in processing order, so an
-    order's position in its client's message is its rank minus the client's
-    first rank, plus one. The first rank per client is a partial-then-final
-    ``min``, and no list is built: a client holding a third of the orders is
-    spread over as many tasks as its rows. This is the bounded-row form of
-    :func:`message_attachments`.
+    A client's orders hold consecutive ranks in processing order, so the
+    position is the rank less the client's first rank, plus one. The first
+    rank is a partial-then-final ``min``, and no list is built: a client
+    holding a third of the orders is spread over as many tasks as its rows.
     """
-    firsts = assignments.groupBy("recipient_key").agg(F.min("rank").alias("_first_rank"))
+    firsts = orders.groupBy("recipient_key").agg(F.min("rank").alias("_first_rank"))
     firsts = firsts.withColumnRenamed("recipient_key", "_key")
-    joined = assignments.join(firsts, assignments["recipient_key"].eqNullSafe(firsts["_key"]), "inner")
-    return joined.select(
-        "recipient_key",
-        (F.col("rank") - F.col("_first_rank") + 1).alias("position"),
-        F.concat(F.col("receipt_no"), F.lit(".pdf")).alias("file_name"),
-    )
+    joined = orders.join(firsts, orders["recipient_key"].eqNullSafe(firsts["_key"]), "inner")
+    return joined.withColumn("position", F.col("rank") - F.col("_first_rank") + 1).drop("_key", "_first_rank")
+
+
+def order_rows(positioned: DataFrame) -> DataFrame:
+    """One row per order listed in a message: ``recipient_key, position, text``."""
+    text = order_line(F.col("order_date"), F.col("description"), F.col("total_text"))
+    return positioned.select("recipient_key", "position", text.alias("text"))
+
 
+def attachment_rows(positioned: DataFrame) -> DataFrame:
+    """One row per invoice file of a message: ``recipient_key, position, file_name``."""
+    return positioned.select("recipient_key", "position", F.concat("receipt_no", F.lit(".pdf")).alias("file_name"))
 
-def outbox(bodies: DataFrame, attachments: DataFrame, issuer: Issuer) -> DataFrame:
-    """One message row per key: subject, sender, recipient address, body, attachments.
 
-    Both sides hold one row per key and are derived from the orders, so they
-    meet in a shuffle join; nothing is counted beforehand.
+def assembled(headers: DataFrame, order_texts: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Whole messages from their stored parts, for a sender that wants one row per client.
+
+    ``recipient_key, subject, sender, to, body, attachments``. A row holds all
+    of a client's orders, so runs store the parts and only this view joins them.
     """
-    files = attachments.withColumnRenamed("recipient_key", "_key")
-    joined = bodies.join(files, bodies["recipient_key"].eqNullSafe(files["_key"]), "left")
+    def lists(rows: DataFrame, value: str) -> DataFrame:
+        found = ordered_lists(rows, "recipient_key", F.col("position"), chunk_of(F.col("position")), F.col(value))
+        return found.select(F.col("recipient_key").alias("_key"), F.col("values").alias(value))
+
+    texts, files = lists(order_texts, "text"), lists(attachments, "file_name")
+    listed = headers.join(texts, headers["recipient_key"].eqNullSafe(texts["_key"]), "left").drop("_key")
+    joined = listed.join(files, listed["recipient_key"].eqNullSafe(files["_key"]), "left")
     return joined.select(
-        "recipient_key",
-        F.concat(F.lit(SUBJECT_PREFIX), issuer.lit("short_name")).alias("subject"),
-        issuer.lit("sender_email").alias("sender"),
-        "to",
-        "body",
-        F.coalesce(F.col("attachments"), F.array().cast("array<string>")).alias("attachments"),
+        "recipient_key", "subject", "sender", "to",
+        F.concat("opening", F.array_join("text", ""), "closing").alias("body"),
+        F.col("file_name").alias("attachments"),
     )

@@ -50,7 +50,7 @@ def used_sequences(ledger: DataFrame, period: str, above: int = 0) -> DataFrame:
     """
     prefix = f"{period}-"
     candidates = ledger.where(F.col("receipt_no").startswith(prefix)).select(
-        F.substring(F.col("receipt_no"), len(prefix) + 1, 1 << 20).try_cast("long").alias("seq"),
+        F.substr(F.col("receipt_no"), F.lit(len(prefix) + 1)).try_cast("long").alias("seq"),
         "receipt_no",
     )
     exact = candidates.where(

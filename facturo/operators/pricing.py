@@ -20,6 +20,13 @@ from facturo.sources.catalog import Catalog
 MONEY = "decimal(18,2)"
 
 
+def exact_money(amount: Column) -> Column:
+    """``amount`` as money; one that is too large fails the job instead of getting lost."""
+    money = amount.try_cast(MONEY)
+    too_large = F.raise_error(F.concat(F.lit("amount too large for an invoice: "), amount.cast("string")))
+    return F.when(amount.isNotNull() & money.isNull(), too_large.cast(MONEY)).otherwise(money)
+
+
 def line_items(catalog: Catalog) -> Column:
     """``array<struct<item_pos, quantity, designation, unit_price, line_total>>``.
 
@@ -39,7 +46,7 @@ def line_items(catalog: Catalog) -> Column:
             qty.alias("quantity"),
             designation.alias("designation"),
             price.alias("unit_price"),
-            (qty * price).try_cast(MONEY).alias("line_total"),
+            exact_money(qty * price).alias("line_total"),
         )
         elements.append(F.when(is_filled(column), element))
     return F.filter(F.array(*elements), lambda x: x.isNotNull())
@@ -47,7 +54,7 @@ def line_items(catalog: Catalog) -> Column:
 
 def items_amount(items: Column) -> Column:
     """Sum of the items' line totals, 0 for an order with no item."""
-    return F.aggregate(items, F.lit(0).cast(MONEY), lambda acc, x: (acc + x["line_total"]).try_cast(MONEY))
+    return F.aggregate(items, F.lit(0).cast(MONEY), lambda acc, x: exact_money(acc + x["line_total"]))
 
 
 def unpivot_quantities(ledger: DataFrame) -> DataFrame:
@@ -110,5 +117,5 @@ def pending_amount_by_recipient(pending: DataFrame, catalog: Catalog) -> DataFra
     )
     return priced.groupBy("recipient_key").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.sum("amount").try_cast(MONEY).alias("amount"),
+        exact_money(F.sum("amount")).alias("amount"),
     )

@@ -16,14 +16,22 @@ from facturo.functions.text import (
     is_blank,
     is_filled,
     is_service,
+    plain_letters,
     quantity_ok,
     recipient_key,
     valid_email_a,
     valid_email_b,
 )
-from facturo.schema import ASSOCIATION, OUTSIDE, QUANTITY_COLUMNS, STUDENT
+from facturo.schema import ASSOCIATION, CLIENT_TYPES, OUTSIDE, QUANTITY_COLUMNS, SERVICE, STUDENT
 from facturo.settings import PAID_METHODS
 
+# The values that the billing rules know, by column.
+KNOWN_VALUES = {
+    "entry_type": (SERVICE, "Commande", "Note de frais"),
+    "client_type": CLIENT_TYPES,
+    "payment": (*PAID_METHODS, "Non Payé", "En attente"),
+}
+
 # Why a pending order is not billed, in the order the reasons are tried.
 UNKNOWN_ASSOCIATION = "unknown_association"
 INVALID_CONTACT = "invalid_contact"
@@ -187,3 +195,38 @@ def billed_orders(classified: DataFrame) -> DataFrame:
 def rejected_orders(classified: DataFrame) -> DataFrame:
     """Pending rows that are not billed, with the first reason that applies."""
     return classified.where(F.col("reason").isNotNull()).select("line", "reason")
+
+
+def unrecognised_values(ledger: DataFrame) -> DataFrame:
+    """Filled cells with a value that the rules don't know: ``line, column_name, value, meant``.
+
+    ``meant`` is the known value that differs in case, accents or outer white
+    space only, if there is one.
+    """
+    cells = ledger.unpivot("line", list(KNOWN_VALUES), "column_name", "value").where(is_filled("value"))
+    known, meant = F.lit(False), F.lit(None).cast("string")
+    plain = plain_letters("value")
+    for column, values in KNOWN_VALUES.items():
+        here = F.col("column_name") == column
+        known = known | (here & F.col("value").isin(list(values)))
+        for value in values:
+            meant = F.when(here & (plain == plain_letters(F.lit(value))), value).otherwise(meant)
+    return cells.where(~known).select("line", "column_name", "value", meant.alias("meant"))
+
+
+def association_suggestions(unknown: DataFrame, directory: DataFrame) -> DataFrame:
+    """The directory entry nearest to each unknown name: ``recipient_key, n_orders, org_key, distance``.
+
+    ``unknown`` has the ``recipient`` of each order. Names are compared in
+    lower case without outer spaces, by the fewest changed characters; ties go
+    to the smallest key. The directory, one small file, becomes one value that
+    every distinct name is compared with.
+    """
+    names = unknown.groupBy(recipient_key().alias("recipient_key")).agg(F.count("*").alias("n_orders"))
+    names = names.where(F.trim("recipient_key") != "")
+    entry = F.struct(F.lower(F.trim("org_key")).alias("name"), "org_key")
+    compared = names.withColumn("entries", directory.agg(F.collect_list(entry)).scalar())
+    nearest = F.array_min(F.transform("entries", lambda e: F.struct(
+        F.levenshtein(F.trim("recipient_key"), e["name"]).alias("distance"), e["org_key"].alias("org_key")
+    )))
+    return compared.withColumn("nearest", nearest).select("recipient_key", "n_orders", "nearest.org_key", "nearest.distance")

@@ -8,6 +8,8 @@ orders and the new ledger snapshot come from the ledger. So:
 
 * numbers are drawn once: a retry of the same run finds the committed file
   and reuses it instead of numbering again;
+* every part of a message is a row of its own, so no row grows with the
+  orders of a client;
 * each output replaces only its own run's partition, so a retry rewrites the
   same output and earlier periods or runs are never touched;
 * the ledger being read is never overwritten; the snapshot is a new dataset.
@@ -16,6 +18,7 @@ orders and the new ledger snapshot come from the ledger. So:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +29,6 @@ from facturo.functions.text import is_blank, is_service, recipient_key
 from facturo.operators import documents, messages, numbering, pricing, recipients, selection
 from facturo.operators.joins import broadcast_if_small
 from facturo.plans.context import BillingContext
-from facturo.plans.invoices import archive_rows
 from facturo.plans.sql_parts import (
     BODIES,
     CLASSIFIED,
@@ -42,7 +44,7 @@ from facturo.plans.sql_parts import (
 )
 from facturo.schema import ASSOCIATION, LEDGER_COLUMNS, STUDENT
 from facturo.settings import BillingRun, Issuer
-from facturo.sinks.writers import is_committed, same_location, scratch_root, write_table
+from facturo.sinks.writers import is_committed, same_location, saved, scratch_root, write_table
 from facturo.sources import tables
 
 ASSIGNMENT_COLUMNS = ("line", "recipient_key", "type_rank", "rank", "seq", "receipt_no", "period")
@@ -75,6 +77,14 @@ class RunOutput:
     def outbox_attachments(self) -> str:
         return os.path.join(self.root, "outbox_attachments")
 
+    @property
+    def outbox_orders(self) -> str:
+        return os.path.join(self.root, "outbox_orders")
+
+    @property
+    def invoice_texts(self) -> str:
+        return os.path.join(self.root, "invoice_texts")
+
     @property
     def rejected(self) -> str:
         return os.path.join(self.root, "rejected")
@@ -119,10 +129,10 @@ def ledger_write_back(ledger: DataFrame, assigned: DataFrame) -> DataFrame:
 ORDER_COLUMNS = ASSIGNMENT_COLUMNS + ("order_date", "description", "total_text", "items")
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless a committed copy is there; return what is stored."""
+def write_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Build and write a table to ``path`` unless a committed copy is there; return what is stored."""
     if not is_committed(spark, path):
-        write_table(df, path)
+        write_table(build(), path)
     return spark.read.parquet(path)
 
 
@@ -160,25 +170,32 @@ def write_documents(
     Invoices are dated ``issue_date`` (a column, for orders numbered on
     different days) or the run's issue date.
     """
-    bill_to = documents.bill_to_block(stored, routing, directory)
-    docs = documents.receipt_documents(stored, bill_to, run, issuer, issue_date=issue_date).join(
-        archive_rows(stored).select("line", "period", "file_name"), "line"
-    )
+    orders = documents.with_bill_to(stored, routing, directory)
+    docs = documents.receipt_documents(orders, run, issuer, issue_date=issue_date)
     write_table(docs.withColumn("run_id", F.lit(out.run_id)), out.documents, ["period", "run_id"])
 
 
 def write_messages(stored: DataFrame, routing: DataFrame, issuer: Issuer, out: RunOutput) -> None:
-    """Write one message per client of a run's stored numbered orders to ``outbox/run_id=``.
+    """Write the messages of a run's stored numbered orders, in parts whose rows stay small.
 
-    The same attachments are also written one row per file to
-    ``outbox_attachments/run_id=``, a form whose rows stay small however many
-    orders a client has.
+    ``outbox`` has one row per client, ``outbox_orders`` one per order that
+    its message lists, ``outbox_attachments`` one per invoice file; each is
+    written to its ``run_id=`` partition. :func:`read_outbox` joins them.
     """
-    bodies = messages.message_bodies(stored, routing, issuer)
-    message = messages.outbox(bodies, messages.message_attachments(stored), issuer)
-    write_table(message.withColumn("run_id", F.lit(out.run_id)), out.outbox, ["run_id"])
-    files = messages.attachment_rows(stored)
-    write_table(files.withColumn("run_id", F.lit(out.run_id)), out.outbox_attachments, ["run_id"])
+    positioned = messages.positions(stored)
+    parts = {
+        out.outbox: messages.message_headers(stored, routing, issuer),
+        out.outbox_orders: messages.order_rows(positioned),
+        out.outbox_attachments: messages.attachment_rows(positioned),
+    }
+    for path, rows in parts.items():
+        write_table(rows.withColumn("run_id", F.lit(out.run_id)), path, ["run_id"])
+
+
+def read_outbox(spark: SparkSession, out: RunOutput) -> DataFrame:
+    """A run's whole messages: ``recipient_key, subject, sender, to, body, attachments``."""
+    tables = (out.outbox, out.outbox_orders, out.outbox_attachments)
+    return messages.assembled(*[spark.read.parquet(out.partition(table)) for table in tables])
 
 
 def write_documents_and_messages(
@@ -203,11 +220,23 @@ DOCUMENTS, OUTBOX, REJECTED, LEDGER = "documents", "outbox", "rejected", "ledger
 ALL_OUTPUTS = (DOCUMENTS, OUTBOX, REJECTED, LEDGER)
 
 
+def check_outputs(outputs: tuple[str, ...]) -> None:
+    unknown = set(outputs) - set(ALL_OUTPUTS)
+    if unknown:
+        raise ValueError(f"unknown billing outputs: {sorted(unknown)}")
+
+
+def check_period(stored: DataFrame, run: BillingRun, run_id: str) -> None:
+    """Fail when ``run_id`` belongs to a run of another month."""
+    if not stored.where(F.col("period") != run.period).isEmpty():
+        raise ValueError(f"run {run_id!r} has numbered orders of another period than {run.period}")
+
+
 def bill_all_to(
     spark: SparkSession,
     folder: str,
     out_root: str,
-    run_id: str = "1",
+    run_id: str,
     run: BillingRun | None = None,
     outputs: tuple[str, ...] = ALL_OUTPUTS,
 ) -> DataFrame:
@@ -218,18 +247,18 @@ def bill_all_to(
     document or message needs it; documents and messages are built from those
     files alone, and the rejected orders and the ledger snapshot from the
     ledger. ``outputs`` chooses which of :data:`ALL_OUTPUTS` to write (all by
-    default); the numbers are always written first. Returns the run's
+    default); the numbers are always written first. A retry gives the same
+    ``run_id`` and gets the same numbers; every new run needs a new one. Returns the run's
     assignments: ``line, recipient_key, type_rank, rank, seq, receipt_no,
     period``.
     """
-    unknown = set(outputs) - set(ALL_OUTPUTS)
-    if unknown:
-        raise ValueError(f"unknown billing outputs: {sorted(unknown)}")
+    check_outputs(outputs)
     ctx = BillingContext(spark, folder, run, materialize=True)
     out = RunOutput(out_root, run_id)
-    stored = write_once(spark, numbered_orders(ctx, ctx.billed), out.assignments)
+    stored = write_once(spark, lambda: numbered_orders(ctx, ctx.billed), out.assignments)
+    check_period(stored, ctx.run, run_id)
     if DOCUMENTS in outputs or OUTBOX in outputs:
-        routing = write_once(spark, ctx.routing, out.routing)
+        routing = write_once(spark, lambda: ctx.routing, out.routing)
         if DOCUMENTS in outputs:
             write_documents(stored, routing, ctx.directory, ctx.run, ctx.issuer, out)
         if OUTBOX in outputs:
@@ -245,14 +274,14 @@ def bill_all_to(
 
 def bill_all(spark: SparkSession, folder: str) -> DataFrame:
     """Bill every billable order into a new output folder; return the numbered orders."""
-    assigned = bill_all_to(spark, folder, scratch_root(spark, "bill_all"))
+    assigned = bill_all_to(spark, folder, scratch_root(spark, "bill_all"), "1")
     return assigned.select("line", "recipient_key", "type_rank", "rank", "receipt_no", "period")
 
 
 def archive_write(spark: SparkSession, folder: str) -> DataFrame:
     """Number every billable order, store its invoice under the month; return what is stored."""
     root = scratch_root(spark, "archive_write")
-    bill_all_to(spark, folder, root, outputs=(DOCUMENTS,))
+    bill_all_to(spark, folder, root, "1", outputs=(DOCUMENTS,))
     docs = spark.read.parquet(RunOutput(root, "1").documents)
     return docs.where(F.col("run_id") == "1").select(
         F.col("period").cast("string"), "receipt_no", "line", "file_name"
@@ -262,17 +291,51 @@ def archive_write(spark: SparkSession, folder: str) -> DataFrame:
 def outbox_write(spark: SparkSession, folder: str) -> DataFrame:
     """Number every billable order, write one message per client; return the outbox as stored."""
     root = scratch_root(spark, "outbox_write")
-    bill_all_to(spark, folder, root, outputs=(OUTBOX,))
+    bill_all_to(spark, folder, root, "1", outputs=(OUTBOX,))
+    return read_outbox(spark, RunOutput(root, "1"))
+
+
+def outbox_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every billable order, write the outbox; return its one small row per client."""
+    root = scratch_root(spark, "outbox_messages")
+    bill_all_to(spark, folder, root, "1", outputs=(OUTBOX,))
     out = RunOutput(root, "1")
     return spark.read.parquet(out.partition(out.outbox)).select(
-        "recipient_key", "subject", "sender", "to", "body", "attachments"
+        "recipient_key", "subject", "sender", "to", "n_orders", "opening", "closing"
     )
 
 
+def outbox_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every billable order, write the outbox; return the orders its messages list, one per row."""
+    root = scratch_root(spark, "outbox_orders")
+    bill_all_to(spark, folder, root, "1", outputs=(OUTBOX,))
+    out = RunOutput(root, "1")
+    return spark.read.parquet(out.partition(out.outbox_orders)).select("recipient_key", "position", "text")
+
+
+def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every billable order, store its invoice under its month; return the stored invoices."""
+    root = scratch_root(spark, "receipt_documents")
+    bill_all_to(spark, folder, root, "1", outputs=(DOCUMENTS,))
+    return spark.read.parquet(RunOutput(root, "1").documents).drop("period", "file_name", "run_id")
+
+
+def invoice_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every billable order, store the printable text of its invoice under its month; return the texts."""
+    root = scratch_root(spark, "invoice_texts")
+    bill_all_to(spark, folder, root, "1", outputs=(DOCUMENTS,))
+    out, issuer = RunOutput(root, "1"), BillingContext(spark, folder).issuer
+    texts = spark.read.parquet(out.documents).select(
+        "line", "receipt_no", documents.invoice_text(issuer).alias("invoice_text"), "period", "run_id"
+    )
+    write_table(texts, out.invoice_texts, ["period", "run_id"])
+    return spark.read.parquet(out.invoice_texts).select("line", "receipt_no", "invoice_text")
+
+
 def outbox_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """Number every billable order, write the outbox; return its attachments one row per file."""
     root = scratch_root(spark, "outbox_attachments")
-    bill_all_to(spark, folder, root, outputs=(OUTBOX,))
+    bill_all_to(spark, folder, root, "1", outputs=(OUTBOX,))
     out = RunOutput(root, "1")
     return spark.read.parquet(out.partition(out.outbox_attachments)).select(
         "recipient_key", "position", "file_name"
@@ -282,7 +345,7 @@ def outbox_attachments(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_write_back_job(spark: SparkSession, folder: str) -> DataFrame:
     """Number every billable order, write the new ledger snapshot; return it as stored."""
     root = scratch_root(spark, "ledger_write_back")
-    bill_all_to(spark, folder, root, outputs=(LEDGER,))
+    bill_all_to(spark, folder, root, "1", outputs=(LEDGER,))
     out = RunOutput(root, "1")
     return spark.read.parquet(out.partition(out.ledger)).select(*LEDGER_COLUMNS)
 
@@ -292,8 +355,9 @@ def bill_association_to(
     folder: str,
     out_root: str,
     name: str,
-    run_id: str = "1",
+    run_id: str,
     run: BillingRun | None = None,
+    outputs: tuple[str, ...] = (DOCUMENTS, OUTBOX, LEDGER),
 ) -> DataFrame:
     """Bill one association's rows that have no receipt, in sheet order, paid or not.
 
@@ -301,8 +365,10 @@ def bill_association_to(
     key, of any client type or payment, with valid quantities. They are
     numbered by line, invoiced to the association's directory entry, and
     listed in one message to its treasurer. The association must be in the
-    directory. Returns ``line, rank, receipt_no``.
+    directory. ``outputs`` chooses what to write after the numbers: invoices,
+    the message, the ledger snapshot. Returns ``line, rank, receipt_no``.
     """
+    check_outputs(outputs)
     ctx = BillingContext(spark, folder, run)
     key = name.lower()
     entry = ctx.directory.where(F.col("org_key") == F.lit(key))
@@ -318,16 +384,22 @@ def bill_association_to(
         .withColumn("client_type", F.lit(ASSOCIATION))
         .withColumn("contact", F.lit(None).cast("string"))
     )
+    orders = saved(orders)
     out = RunOutput(out_root, run_id)
-    stored = write_once(spark, numbered_orders(ctx, orders), out.assignments)
-    routing = write_once(spark, recipients.recipient_routing(orders, ctx.directory), out.routing)
-    write_documents_and_messages(stored, routing, ctx.directory, ctx.run, ctx.issuer, out)
-    write_ledger_snapshot(ctx, stored.select(*ASSIGNMENT_COLUMNS), out)
+    stored = write_once(spark, lambda: numbered_orders(ctx, orders), out.assignments)
+    check_period(stored, ctx.run, run_id)
+    routing = write_once(spark, lambda: recipients.recipient_routing(orders, ctx.directory), out.routing)
+    if DOCUMENTS in outputs:
+        write_documents(stored, routing, ctx.directory, ctx.run, ctx.issuer, out)
+    if OUTBOX in outputs:
+        write_messages(stored, routing, ctx.issuer, out)
+    if LEDGER in outputs:
+        write_ledger_snapshot(ctx, stored.select(*ASSIGNMENT_COLUMNS), out)
     return stored.select("line", "rank", "receipt_no")
 
 
 def bill_association(spark: SparkSession, folder: str, name: str = "pulsar") -> DataFrame:
-    return bill_association_to(spark, folder, scratch_root(spark, "bill_association"), name)
+    return bill_association_to(spark, folder, scratch_root(spark, "bill_association"), name, "1")
 
 
 def resumable_rows(ledger: DataFrame, run_assignments: DataFrame) -> DataFrame:
@@ -350,7 +422,7 @@ def resume_billing_run_to(spark: SparkSession, folder: str, out_root: str, run_i
     first = found.groupBy("line").agg(F.min(F.struct("run_id", "receipt_no", "assigned_at")).alias("a"))
     chosen = first.select("line", "a.run_id", "a.receipt_no", "a.assigned_at")
     out = RunOutput(out_root, run_id)
-    assigned = write_once(spark, chosen, out.assignments)
+    assigned = write_once(spark, lambda: chosen, out.assignments)
 
     rows = ctx.ledger.drop("receipt_no").join(assigned.select("line", "receipt_no", "assigned_at"), "line")
     keys = selection.directory_keys(ctx.directory).withColumnRenamed("org_key", "_org_key")
@@ -364,15 +436,17 @@ def resume_billing_run_to(spark: SparkSession, folder: str, out_root: str, run_i
         .otherwise(2)
     )
     orders = typed.withColumn("type_rank", type_rank.cast("int")).drop("_org_key")
-    resumed = recipients.processing_order(
-        orders.select(
+    orders = saved(orders)
+
+    def resumed() -> DataFrame:
+        return recipients.processing_order(orders.select(
             "line", "recipient_key", "type_rank", "receipt_no", "assigned_at", "order_date", "description",
             "total_text", pricing.line_items(ctx.catalog).alias("items"),
             billing_period(F.col("assigned_at")).alias("period"),
-        )
-    )
+        ))
+
     stored = write_once(spark, resumed, os.path.join(out.root, "runs", run_id, "orders"))
-    routing = write_once(spark, recipients.recipient_routing(orders, ctx.directory), out.routing)
+    routing = write_once(spark, lambda: recipients.recipient_routing(orders, ctx.directory), out.routing)
     write_documents(stored, routing, ctx.directory, ctx.run, ctx.issuer, out, issue_date=F.col("assigned_at"))
     write_messages(stored, routing, ctx.issuer, out)
     write_ledger_snapshot(ctx, assigned, out)

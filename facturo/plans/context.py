@@ -18,7 +18,7 @@ from facturo.settings import BillingRun, Issuer, read_issuer
 from facturo.sinks.writers import checkpoint_dir
 from facturo.sources import tables
 from facturo.sources.catalog import Catalog, read_catalog
-from facturo.sources.directory import parse_directory
+from facturo.sources.directory import check_unique_keys, parse_directory
 
 
 class BillingContext:
@@ -60,10 +60,13 @@ class BillingContext:
     def directory(self) -> DataFrame:
         """The parsed directory, marked for broadcast once its size is checked.
 
-        The check runs once per context; the mark stays on every projection
+        A key that is written twice fails the job, since its orders would be
+        billed twice. The checks run once per context; the mark stays on every projection
         of the directory, so each lookup join of the jobs broadcasts it.
         """
-        return broadcast_if_small(parse_directory(self.directory_files))
+        parsed = parse_directory(self.directory_files)
+        check_unique_keys(parsed)
+        return broadcast_if_small(parsed)
 
     @cached_property
     def archive_files(self) -> DataFrame:

@@ -93,6 +93,16 @@ def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Pending orders that will not be billed, each with its reason."""
     return selection.rejected_orders(BillingContext(spark, folder).classified)
 
+def unrecognised_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Types, client types and payments that the billing rules don't know, with the value probably meant."""
+    return selection.unrecognised_values(BillingContext(spark, folder).ledger)
+
+
+def association_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each association name missing from the directory, the entry that is most like it."""
+    ctx = BillingContext(spark, folder)
+    return selection.association_suggestions(selection.unknown_associations(ctx.pending, ctx.directory), ctx.directory)
+
 
 # What the jobs above return, stated in SQL over the same tables; the tests
 # run each job and its statement on one folder and compare the rows.

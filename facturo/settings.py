@@ -78,13 +78,13 @@ def read_issuer(settings: DataFrame) -> Issuer:
     """
     rows = (
         settings.where(F.col("setting_key").isin(list(ISSUER_KEYS)))
-        .select("setting_key", "setting_value")
-        .limit(2 * len(ISSUER_KEYS))
+        .groupBy("setting_key")
+        .agg(F.first("setting_value"), F.count("*"))
         .collect()
     )
     values: dict[str, str] = {}
-    for key, value in rows:
-        if key in values:
+    for key, value, count in rows:
+        if count > 1:
             raise ValueError(f"issuer setting {key!r} is given twice")
         values[key] = value if value is not None else ""
     return Issuer(values)

@@ -71,6 +71,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, so later steps and retries read it from there."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_root(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for jobs given no output root."""
     return os.path.join(checkpoint_dir(spark), "facturo", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -19,7 +19,7 @@ from facturo.functions.numbers import (
 )
 
 # An archived PDF: ``factures/<YYYY-MM>/<name>.pdf``, lower-case extension.
-ARCHIVED_PDF = r"^factures/[0-9]{4}-[0-9]{2}/[^/]*\.pdf$"
+ARCHIVED_PDF = r"^factures/[0-9]{4}-[0-9]{2}/[^/]*\.pdf\z"
 
 
 def parse_archive(archive_files: DataFrame) -> DataFrame:

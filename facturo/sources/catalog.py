@@ -43,13 +43,13 @@ def read_catalog(price_catalog: DataFrame) -> Catalog:
     n = len(QUANTITY_COLUMNS)
     rows = (
         price_catalog.where(F.col("item_pos").between(0, n - 1))
-        .select("item_pos", "item_code", "designation", F.col("unit_price").cast("decimal(18,2)"))
-        .limit(2 * n)
+        .groupBy("item_pos")
+        .agg(F.first("item_code"), F.first("designation"), F.first(F.col("unit_price").cast("decimal(18,2)")), F.count("*"))
         .collect()
     )
     items: list[CatalogItem | None] = [None] * n
-    for pos, code, designation, price in rows:
-        if items[pos] is not None:
+    for pos, code, designation, price, count in rows:
+        if count > 1:
             raise ValueError(f"price catalog repeats item_pos {pos}")
         items[pos] = CatalogItem(pos, code, designation, price)
     return Catalog(tuple(items))

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from facturo.schema import DIRECTORY_COLUMNS, DIRECTORY_FIELDS
 
-ENTRY_SCHEMA = "map<string,struct<{}>>".format(
+ENTRY_SCHEMA = "struct<{}>".format(
     ",".join(f"`{name}`:string" for name, _ in DIRECTORY_FIELDS)
 )
 
@@ -23,10 +23,13 @@ ENTRY_SCHEMA = "map<string,struct<{}>>".format(
 def parse_directory(directory_files: DataFrame) -> DataFrame:
     """One row per top-level key of each directory body.
 
-    Columns: ``org_key`` and the four fields, taken as written.
+    Columns: ``org_key`` and the four fields, taken as written. An entry that
+    is no object has null fields; a body that is no JSON object fails the job.
     """
-    entries = directory_files.select(
-        F.explode(F.from_json(F.col("body"), ENTRY_SCHEMA)).alias("org_key", "entry")
+    damaged = F.raise_error(F.concat(F.lit("not a JSON object: "), F.coalesce("file_name", F.lit("directory file"))))
+    raw = F.coalesce(F.from_json("body", "map<string,string>"), damaged.cast("map<string,string>"))
+    entries = directory_files.select(F.explode(raw).alias("org_key", "value")).select(
+        "org_key", F.from_json("value", ENTRY_SCHEMA).alias("entry")
     )
     return entries.select(
         "org_key",

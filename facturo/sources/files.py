@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from facturo.sinks.writers import qualified_path
 
-# Columns A to S: the widest sheet row an export holds.
-MAX_SHEET_COLUMNS = 19
-
 
 def file_id(path: Column) -> Column:
     """A stable numeric id of a file, from its path."""
@@ -36,7 +33,19 @@ def trim_trailing_blanks(cells: Column) -> Column:
     return F.slice(cells, 1, keep.cast("int"))
 
 
-def read_sheet_exports(spark: SparkSession, path: str, max_columns: int = MAX_SHEET_COLUMNS) -> DataFrame:
+def sheet_width(spark: SparkSession, path: str) -> int:
+    """Cells of the longest record in the CSV files at ``path``.
+
+    Without its quoted cells, a file has one record per line and one more
+    cell per record than it has commas.
+    """
+    files = spark.read.text(path, wholetext=True)
+    records = F.split(F.regexp_replace("value", '"[^"]*+"', ""), "\r\n|\r|\n")
+    cells = F.array_max(F.transform(records, lambda record: F.regexp_count(record, F.lit(",")) + 1))
+    return files.agg(F.max(cells)).first()[0] or 1
+
+
+def read_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
     """Grid rows of CSV sheet exports: one file per sheet, one CSV record per sheet row.
 
     Quoted cells may hold commas, quotes and newlines (``multiLine``). A file
@@ -48,9 +57,10 @@ def read_sheet_exports(spark: SparkSession, path: str, max_columns: int = MAX_SH
     lines, so an export must write an empty sheet row as separators
     (``,,,``) to keep the numbering. Short rows are read in permissive mode:
     missing and empty cells read as ``''``, and trailing empty cells are cut,
-    as in a ragged grid. Cells past ``max_columns`` are not read.
+    as in a ragged grid. The longest record sets how many cells are read.
     """
-    schema = ", ".join(f"c{i} string" for i in range(max_columns))
+    width = sheet_width(spark, path)
+    schema = ", ".join(f"c{i} string" for i in range(width))
     raw = (
         spark.read.schema(schema)
         .option("header", False)
@@ -59,7 +69,7 @@ def read_sheet_exports(spark: SparkSession, path: str, max_columns: int = MAX_SH
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    cells = F.array(*[F.coalesce(F.col(f"c{i}"), F.lit("")) for i in range(max_columns)])
+    cells = F.array(*[F.coalesce(F.col(f"c{i}"), F.lit("")) for i in range(width)])
     rows = raw.select(
         F.input_file_name().alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -101,7 +111,7 @@ def list_archive(spark: SparkSession, archive_root: str) -> DataFrame:
         .load(archive_root)
         .select("path", "length", "modificationTime")
     )
-    relative = F.when(F.col("path").startswith(parent), F.substring(F.col("path"), len(parent) + 1, 1 << 20))
+    relative = F.when(F.col("path").startswith(parent), F.substr(F.col("path"), F.lit(len(parent) + 1)))
     return listing.select(
         file_id(F.col("path")).alias("file_id"),
         relative.alias("path"),

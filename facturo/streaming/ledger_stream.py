@@ -69,7 +69,8 @@ class StreamBiller:
     Per batch: billable orders of the new rows (the directory is a static
     lookup), less lines an earlier batch already numbered; processing order
     within the batch; free numbers above the archive's high-water mark that
-    neither the ledger nor an earlier batch holds. The numbered orders are
+    neither the ledger nor an earlier batch holds. The ledger's numbers are read
+    once, when the stream starts; later rows bring their own. The numbered orders are
     written to ``assignments/batch_id=<n>`` before anything else, and the
     batch's invoices (``documents/period=/run_id=<n>``) and one message per
     client (``outbox/run_id=<n>``) are built from that file. A batch replayed
@@ -93,11 +94,25 @@ class StreamBiller:
     def routing_path(self, batch_id: int) -> str:
         return os.path.join(self.out_root, "routing", f"batch_id={batch_id}")
 
-    def earlier_assignments(self, batch_id: int) -> DataFrame | None:
+    def assignments(self) -> DataFrame:
+        """Lines and numbers of every batch that wrote them to the end; none before the first."""
+        schema = "line long, receipt_no string, batch_id long"
         if not path_exists(self.spark, self.assignments_path):
-            return None
-        found = self.spark.read.parquet(self.assignments_path)
-        return found.where(F.col("batch_id") < batch_id)
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).parquet(self.assignments_path)
+        done = [b.batch_id for b in stored.select("batch_id").distinct().collect() if self.is_done(b.batch_id)]
+        return stored.where(F.col("batch_id").isin(done))
+
+    def is_done(self, batch_id: int) -> bool:
+        return is_committed(self.spark, self.batch_path(batch_id))
+
+    def numbers_in_use(self, ledger: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The month's numbers that the ledger held at the start or that came with a batch since."""
+        root = os.path.join(self.out_root, "numbers_in_use")
+        of_month = F.col("receipt_no").startswith(self.run.period)
+        for name, rows in (("start", ledger), (f"batch-{batch_id}", batch)):
+            write_once(self.spark, lambda rows=rows: rows.where(of_month).select("receipt_no"), os.path.join(root, name))
+        return self.spark.read.schema("receipt_no string").parquet(os.path.join(root, "*"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -107,16 +122,17 @@ class StreamBiller:
         target = self.batch_path(batch_id)
         if not is_committed(spark, target):
             orders = selection.billed_orders(classified)
-            taken = ctx.ledger.select("receipt_no")
-            earlier = self.earlier_assignments(batch_id)
-            if earlier is not None:
-                orders = orders.join(broadcast_if_small(earlier.select("line")), "line", "left_anti")
-                taken = taken.unionByName(earlier.select("receipt_no"))
+            earlier = self.assignments()
+            orders = orders.join(broadcast_if_small(earlier.select("line")), "line", "left_anti")
+            taken = self.numbers_in_use(ctx.ledger, batch, batch_id).union(earlier.select("receipt_no"))
             write_table(numbered_orders(ctx, orders, taken), target)
         stored = spark.read.parquet(target)
-        billable = selection.billable_orders(classified).join(stored.select("recipient_key").distinct(),
-                                                                "recipient_key", "left_semi")
-        routing = write_once(spark, recipients.recipient_routing(billable, ctx.directory), self.routing_path(batch_id))
+        billable = selection.billable_orders(classified)
+        clients = stored.select(F.col("recipient_key").alias("_key")).distinct()
+        billable = billable.join(clients, billable["recipient_key"].eqNullSafe(clients["_key"]), "left_semi")
+        routing = write_once(
+            spark, lambda: recipients.recipient_routing(billable, ctx.directory), self.routing_path(batch_id)
+        )
         out = RunOutput(self.out_root, str(batch_id))
         write_documents_and_messages(stored, routing, ctx.directory, self.run, ctx.issuer, out)
 
@@ -131,9 +147,7 @@ class StreamBiller:
             .start()
         )
         query.awaitTermination()
-        if not path_exists(self.spark, self.assignments_path):
-            return self.spark.createDataFrame([], "line long, receipt_no string")
-        return self.spark.read.parquet(self.assignments_path).select("line", "receipt_no")
+        return self.assignments().select("line", "receipt_no")
 
 
 def backlog_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

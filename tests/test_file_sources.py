@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from facturo.sources import files
 from facturo.sources.directory import parse_directory
 from facturo.schema import HEADER_NAMES
@@ -90,3 +92,22 @@ def test_ledger_from_exports(spark):
     assert (r["line"], r["order_date"], r["entry_type"], r["recipient"], r["payment"]) == (
         3, "01/02/2024", "Prestation", "Club", ""
     )
+
+
+def test_wide_sheets_keep_every_cell(spark):
+    folder = tempfile.mkdtemp(prefix="facturo-test-csv-")
+    rows = [["title"], [f"c{i}" for i in range(25)], ["a,b\n,,,,", *map(str, range(39)), "last"]]
+    write_csv(os.path.join(folder, "wide.csv"), rows)
+    got = {r["line"]: list(r["cells"]) for r in files.read_sheet_exports(spark, folder).collect()}
+    assert got == {i + 1: row for i, row in enumerate(rows)}
+
+
+def test_damaged_directory_files(spark):
+    def parsed(body):
+        rows = spark.createDataFrame([(1, "directory.json", body)], "file_id long, file_name string, body string")
+        return {r["org_key"]: r["official_name"] for r in parse_directory(rows).collect()}
+
+    assert parsed('{"a": {"official name": "A"}, "b": "text", "c": {"official name": "C"}}') == {"a": "A", "b": None, "c": "C"}
+    for body in ('{"a": {"official name": "A"', "nothing"):
+        with pytest.raises(Exception, match="not a JSON object: directory.json"):
+            parsed(body)

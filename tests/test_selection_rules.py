@@ -17,21 +17,11 @@ def lines(df) -> list[int]:
 
 
 def test_pending_orders_both_meanings(spark):
-    rows = [
-        {"line": 3, "entry_type": "Commande"},
-        {"line": 4, "entry_type": "Note de frais"},
-        service(5, payment="Lydia Pro"),
-        service(6, payment="Virement"),
-        service(7, payment="Chèque"),
-        service(8, receipt_no="2022-01-0001"),
-        service(9),
-        service(10, payment="Non Payé"),
-        service(11, payment="En attente"),
-        service(12, receipt_no=None, payment=None),
-    ]
+    rows = [service(20 + i, payment=p) for i, p in enumerate(["", None, "En attente", "Non Payé", "Chèque", "Lydia Pro"])]
+    rows += [service(30, receipt_no="2025-11-0042"), service(31, receipt_no=None), {"line": 32, "entry_type": "Note de frais"}]
     df = ledger(spark, rows)
-    assert lines(selection.pending_orders(df)) == [9, 10, 11, 12]
-    assert lines(selection.pending_orders_strict(df)) == [9, 12]
+    assert lines(selection.pending_orders(df)) == [20, 21, 22, 23, 31]
+    assert lines(selection.pending_orders_strict(df)) == [20, 21, 31]
 
 
 def test_values_compare_exactly(spark):
@@ -48,20 +38,11 @@ def test_values_compare_exactly(spark):
     assert lines(selection.pending_orders(df)) == [5, 6]
 
 
-def test_filter_client_type_keeps_duplicates(spark):
-    rows = [
-        {"line": 3, "client_type": "Asso", "recipient": "adr"},
-        {"line": 4, "client_type": "Inté", "recipient": "bde"},
-        {"line": 5, "client_type": "Inté", "recipient": "bde"},
-        {"line": 6, "client_type": "Exté", "recipient": "bds"},
-        {"line": 7, "client_type": "Exté", "recipient": "bds"},
-        {"line": 8, "client_type": "Exté", "recipient": "bds"},
-        {"line": 9, "client_type": unicodedata.normalize("NFD", "Inté"), "recipient": "bde"},
-    ]
-    df = ledger(spark, rows)
-    assert lines(selection.filter_client_type(df, "Asso")) == [3]
-    assert lines(selection.filter_client_type(df, "Inté")) == [4, 5]
-    assert lines(selection.filter_client_type(df, "Exté")) == [6, 7, 8]
+def test_filter_client_type_is_exact(spark):
+    # The last cell spells its accent as a separate character.
+    typed = ["Inté", "Asso", "Exté", "Inté", "asso", "Exté ", unicodedata.normalize("NFD", "Exté")]
+    df = ledger(spark, [{"line": i, "client_type": t, "recipient": "Club Exemple"} for i, t in enumerate(typed)])
+    assert [lines(selection.filter_client_type(df, t)) for t in ("Asso", "Inté", "Exté")] == [[1], [0, 3], [2]]
 
 
 def test_email_patterns(spark):
