@@ -117,32 +117,36 @@ def ranked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(waiting)
 
 
-def keep_bytes(text: bytes, places: np.ndarray | None) -> tuple[bytes, int]:
-    """``text`` without the strings in ``places``, and how many stretches that removes."""
-    if places is None or not len(places):
+def merged(places: np.ndarray) -> np.ndarray:
+    """Start and end of each stretch that the strings in ``places`` cover, in order."""
+    places = np.sort(places)
+    begin, end = places >> 6, np.maximum.accumulate((places >> 6) + (places & 63) + THRESHOLD)
+    apart = begin[1:] > end[:-1]
+    return np.column_stack((begin[np.append(True, apart)], end[np.append(apart, True)])).ravel()
+
+
+def keep_bytes(text: bytes, stretches: np.ndarray | None) -> tuple[bytes, int]:
+    """``text`` without the given stretches, and how many there are in it."""
+    if stretches is None:
         return text, 0
-    change = np.zeros(len(text) + 1, np.int64)
-    begin = np.minimum(places >> 6, len(text))
-    np.add.at(change, begin, 1)
-    np.add.at(change, np.minimum((places >> 6) + (places & 63) + THRESHOLD, len(text)), -1)
-    removed = np.cumsum(change[:-1]) > 0
-    runs = np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1)
-    return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(runs)
+    inside = [(a, b) for a, b in stretches.reshape(-1, 2).tolist() if a < len(text)]
+    edges = [0, *(edge for stretch in inside for edge in stretch), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), len(inside)
 
 
-def kept(text: Column, places: Column) -> Column:
+def kept(text: Column, stretches: Column) -> Column:
     """Struct of the bytes of ``text`` that stay and the number of removed stretches."""
 
     @F.pandas_udf("kept binary, n_spans long")
     def cut(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(list(map(keep_bytes, texts, removed)), columns=["kept", "n_spans"])
 
-    return cut(text, places)
+    return cut(text, stretches)
 
 
 def by_document(places: DataFrame) -> DataFrame:
-    """The places of each document in one list, which its own text bounds; broadcast if all are few."""
-    return broadcast_if_small(saved(places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))))
+    """The places of each document in one list, which its own text bounds."""
+    return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -172,17 +176,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
     repeated = saved(sorted_anchors.where("seen or differs"))
 
-    unclear = by_document(repeated.where("not seen"))
+    # Lists of places are small beside the texts; while all fit, they go to the texts and not the reverse.
+    unclear = broadcast_if_small(saved(by_document(repeated.where("not seen"))))
     same_string = Window.partitionBy("rank", "around").orderBy("doc_id", "place")
     sorted_strings = long_texts.join(unclear, "doc_id").mapInPandas(ranked, RANKED).select(
         "doc_id", "place", F.lag("place").over(same_string).isNotNull().alias("seen")
     )
     seen = repeated.where("seen").select("doc_id", "place").union(sorted_strings.where("seen").select("doc_id", "place"))
 
-    cut = texts.join(by_document(seen), "doc_id", "left").select(
+    merge = F.pandas_udf(lambda lists: lists.map(merged), "array<long>")
+    removed = by_document(seen).select("doc_id", merge("places").alias("stretches"))
+    cut = texts.join(broadcast_if_small(saved(removed)), "doc_id", "left").select(
         F.when(F.col("doc_id") != first, F.col("doc_id")).alias("doc_id"),
         F.octet_length("text").cast("long").alias("n_bytes"),
-        kept(F.col("text"), F.col("places")).alias("cut"),
+        kept(F.col("text"), F.col("stretches")).alias("cut"),
     )
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("cut.kept")).alias("n_removed"), "cut.n_spans", "cut.kept"
