@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from os.path import commonprefix
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from facturo.llm.vocabulary import CACHED_WORD_CHARS, CACHED_WORDS, read_vocabulary
+from facturo.llm.vocabulary import CACHED_WORD_CHARS, read_vocabulary
 
 # How the tokenizer cuts lower-case ASCII text without white space into words.
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+# Most parts of texts and pairs of tokens that a worker remembers, some 50 and 80 MB.
+CACHED_PARTS = 200_000
+CACHED_PAIRS = 300_000
 # Control characters that Python counts as white space and Unicode does not.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -52,7 +56,9 @@ class WordCodec:
         self.made = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
         self.tokens = {number: token for token, number in [*self.ids.items(), *self.specials.items()]}
         self.fits: dict[tuple[str, str], bool] = {}
+        # What is known of parts: those met lately, and those met before them.
         self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def is_whole(self, token: str) -> bool:
         """Whether merging ``token``'s own symbols, lowest rank first, gives ``token`` back."""
@@ -90,7 +96,7 @@ class WordCodec:
         """Whether ``token`` stays whole after the token ``before`` ("" at a word's start)."""
         known = self.fits.get((before, token))
         if known is None:
-            if len(self.fits) >= CACHED_WORDS:
+            if len(self.fits) >= CACHED_PAIRS:
                 self.fits.clear()
             known = self.stay_apart(before, token) and self.follows("", token) if before else self.is_whole(token)
             self.fits[before, token] = known
@@ -131,12 +137,16 @@ class WordCodec:
 
     def learn(self, parts: set[str]) -> None:
         """Encode the parts between white space that have not been seen yet."""
-        if len(self.parts) + len(parts) > CACHED_WORDS:
-            self.parts.clear()
-        words_of = {part: self.words(part) for part in parts - self.parts.keys()}
+        new = parts - self.parts.keys()
+        if len(self.parts) + len(new) > CACHED_PARTS:
+            self.older, self.parts, new = self.parts, {}, parts
+        for part in new & self.older.keys():
+            self.parts[part] = self.older[part]
+        words_of = {part: self.words(part) for part in new - self.older.keys()}
         encoded = self.encode_words({word for words in words_of.values() for word in words})
         for part, words in words_of.items():
-            self.parts[part] = np.array([i for word in words for i in encoded[word]], "<u4").tobytes()
+            ids = encoded[words[0]] if len(words) == 1 else [i for word in words for i in encoded[word]]
+            self.parts[part] = pack(f"<{len(ids)}I", *ids)
 
     def split(self, text: str) -> list[str]:
         """Special tokens, and the parts of what lies between them."""
