@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from os.path import commonprefix
-from struct import pack
+from struct import pack, unpack
 
 import numpy as np
 import pandas as pd
@@ -143,7 +143,11 @@ class WordCodec:
         for part in new & self.older.keys():
             self.parts[part] = self.older[part]
         words_of = {part: self.words(part) for part in new - self.older.keys()}
-        encoded = self.encode_words({word for words in words_of.values() for word in words})
+        words = {word for words in words_of.values() for word in words}
+        # A plain word may have stood alone before, and then its ids are known.
+        alone = {w: self.parts.get(w) or self.older.get(w) for w in words if w.isascii()}
+        encoded = {w: unpack(f"<{len(ids) // 4}I", ids) for w, ids in alone.items() if ids}
+        encoded |= self.encode_words(words - encoded.keys())
         for part, words in words_of.items():
             ids = encoded[words[0]] if len(words) == 1 else [i for word in words for i in encoded[word]]
             self.parts[part] = pack(f"<{len(ids)}I", *ids)
