@@ -9,7 +9,7 @@ bucket at a time; ``write_buckets`` stores the pieces that way.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -46,14 +46,20 @@ class Encoder:
             if token not in vocabulary.specials
         }
         self.short = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.long = Tokenizer.from_file(path)
-        self.long.no_truncation()
-        self.long.no_padding()
-        self.long.encode_special_tokens = True
+        self.path = path
         self.specials = vocabulary.specials
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self.by_part = WordCache(lambda part: self.encode_part(" " + part))
 
+    @cached_property
+    def long(self) -> Tokenizer:
+        """The file's own tokenizer, loaded only where a long part needs it."""
+        rules = Tokenizer.from_file(self.path)
+        rules.no_truncation()
+        rules.no_padding()
+        rules.encode_special_tokens = True
+        return rules
+
     def encode_part(self, part: str) -> bytes:
         if len(part) <= SHORT_CHARS:
             ids = self.short.encode_ordinary(part)

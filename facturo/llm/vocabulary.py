@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 # Cached words are at most this long and so many, which keeps a full cache below some 50 MB.
 CACHED_WORD_CHARS = 48
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
