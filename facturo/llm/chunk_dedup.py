@@ -18,6 +18,9 @@ from facturo.sinks.writers import saved
 # one of these letters, or else at the upper bound or the end of the text.
 CHUNK = r"(?s).{1023,8190}?[f-m]\x20|.{1,8192}"
 
+# A text is common when more than one in so many rows hold it, so fewer texts than that are.
+COMMON_SHARE = 1000
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,6 +48,20 @@ def verify_identifiers(texts: DataFrame) -> None:
         raise ValueError("two different chunks have the same SHA-256 digest")
 
 
+def with_groups(recipes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each row of ``recipes`` with its group.
+
+    The groups of common texts go to their rows, so that those rows never meet
+    in one task. Fewer than ``COMMON_SHARE`` such groups exist, and as each has
+    that many copies, their recipes together are no longer than those of
+    ``COMMON_SHARE`` average texts.
+    """
+    is_common = F.col("group_size") * COMMON_SHARE > recipes.count()
+    common = F.broadcast(groups.where(is_common))
+    others = recipes.join(common, "recipe", "left_anti").join(groups.where(~is_common), "recipe")
+    return recipes.join(common, "recipe").unionByName(others)
+
+
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """Groups of equal texts: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -61,7 +78,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         F.transform(chunks(F.col("text")), identifier).alias("recipe"),
         F.sha2("text", 256).alias("text_sha256"),
     ))
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    groups = saved(recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    return with_groups(recipes, groups).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pytest
+
 from facturo.llm import chunk_dedup
 
 
@@ -10,7 +12,9 @@ def lower_ascii(text):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
 
 
-def test_groups_of_equal_texts(spark):
+@pytest.mark.parametrize("common_share", [chunk_dedup.COMMON_SHARE, 8])
+def test_groups_of_equal_texts(spark, monkeypatch, common_share):
+    monkeypatch.setattr(chunk_dedup, "COMMON_SHARE", common_share)
     rng = random.Random(4)
     long = " ".join(rng.choices(["alpha", "Beta", "gamma", "ÉTÉ", "delta\n", "👍"], k=8000))
     texts = [None, "", "a", "A", "é", "É", "É", long, long, long + ".", "." + long, long.lower(), "x" * 40_000, "X" * 40_000,
