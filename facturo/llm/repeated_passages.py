@@ -101,6 +101,21 @@ HANDED_ROWS = 200_000
 RANKED = "doc_id long, rank long, around long, place long"
 
 
+def first_of_each(found: pd.DataFrame) -> pd.DataFrame:
+    """Mark the rows whose text occurs earlier among those ``found``, and deal them out evenly.
+
+    They are known to be repeats, so Spark need not compare them. Their
+    ``place`` is inverted, which makes it negative, and they take a rank of
+    their own. So a passage that very many documents share does not send all
+    its rows to one task.
+    """
+    found = found.sort_values(["doc_id", "place"], ignore_index=True)
+    again = found.duplicated(["rank", "around"]).to_numpy()
+    place, doc_id = found["place"].to_numpy(), found["doc_id"].to_numpy()
+    own_rank = pair(doc_id.view("u8"), place.view("u8")).view("i8")
+    return found.assign(rank=np.where(again, own_rank, found["rank"]), place=np.where(again, ~place, place))
+
+
 def ranked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Anchors of every text, or, with a column ``places``, the strings there."""
     waiting, rows = [], 0
@@ -111,10 +126,10 @@ def ranked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 waiting.append(found.assign(doc_id=doc_id))
                 rows += len(found)
                 if rows >= HANDED_ROWS:
-                    yield pd.concat(waiting)
+                    yield first_of_each(pd.concat(waiting))
                     waiting, rows = [], 0
     if waiting:
-        yield pd.concat(waiting)
+        yield first_of_each(pd.concat(waiting))
 
 
 def merged(places: np.ndarray) -> np.ndarray:
@@ -167,11 +182,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
     long_texts = texts.where(F.octet_length("text") >= THRESHOLD)
 
+    known = F.col("place") < 0
+    place = F.when(known, F.bitwise_not("place")).otherwise(F.col("place")).alias("place")
     same_rank = Window.partitionBy("rank").orderBy("around", "doc_id", "place")
     whole = same_rank.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sorted_anchors = long_texts.mapInPandas(ranked, RANKED).select(
-        "doc_id", "place",
-        F.coalesce(F.lag("around").over(same_rank) == F.col("around"), F.lit(False)).alias("seen"),
+        "doc_id", place,
+        (known | F.coalesce(F.lag("around").over(same_rank) == F.col("around"), F.lit(False))).alias("seen"),
         (F.first("around").over(whole) != F.last("around").over(whole)).alias("differs"),
     )
     repeated = saved(sorted_anchors.where("seen or differs"))
@@ -180,7 +197,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     unclear = broadcast_if_small(saved(by_document(repeated.where("not seen"))))
     same_string = Window.partitionBy("rank", "around").orderBy("doc_id", "place")
     sorted_strings = long_texts.join(unclear, "doc_id").mapInPandas(ranked, RANKED).select(
-        "doc_id", "place", F.lag("place").over(same_string).isNotNull().alias("seen")
+        "doc_id", place, (known | F.lag("place").over(same_string).isNotNull()).alias("seen")
     )
     seen = repeated.where("seen").select("doc_id", "place").union(sorted_strings.where("seen").select("doc_id", "place"))
 
