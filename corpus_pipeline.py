@@ -8,8 +8,10 @@ last return the columns of ``documents``; the last returns packed sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facturo.llm import chunk_dedup, packing, personal_data, simhash, toxicity
 from facturo.llm.queries import DOCUMENTS, LABELS, tokenizer_file
@@ -23,16 +25,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, chain)
 
 
+def one_of_each(docs: DataFrame, kept_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``kept_rows`` chooses, with all their columns.
+
+    It sees each row under an id of its own, so that rows which repeat a
+    ``doc_id`` or have none are told apart. ``docs`` must be stored rows: they
+    are read twice and have to come in one order.
+    """
+    row_id = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc_id")
+    rows = docs.select(row_id, "text", F.struct("*").alias("document"))
+    kept = kept_rows(rows.select("doc_id", "text")).select(F.col("doc_id.row").alias("kept_row"))
+    return rows.join(kept, F.col("doc_id.row") == F.col("kept_row"), "left_semi").select("document.*")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    kept = chunk_dedup.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return one_of_each(docs, lambda rows: chunk_dedup.exact_duplicates(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return one_of_each(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id = component_id"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
