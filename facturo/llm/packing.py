@@ -9,14 +9,16 @@ bucket at a time; ``write_buckets`` stores the pieces that way.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from facturo.llm.vocabulary import WordCache, byte_alphabet, read_vocabulary, split_before_words
@@ -26,6 +28,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 # Longer runs without a space are left to the tokenizer of the file itself.
 SHORT_CHARS = 1000
+# Documents encoded before their ids leave a worker.
+HANDED_ROWS = 500
 
 
 class Encoder:
@@ -86,15 +90,23 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def token_ids(text: Column, vocabulary: str, end_id: int) -> Column:
-    """The ids of ``text`` and then ``end_id``, as little-endian 32-bit integers; null counts as empty."""
+def token_ids(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """``doc_id`` and the ``ids`` of ``text`` and then ``end_id``, as little-endian 32-bit integers.
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    A null text counts as empty. Ids take more room than the text, so a worker
+    hands them over after every few documents.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array(end_id, "<u4").tobytes()
-        return texts.map(lambda text: encoder(vocabulary).encode(text) + end)
+        for batch in batches:
+            for at in range(0, batch.num_rows, HANDED_ROWS):
+                doc_id, texts = batch.slice(at, HANDED_ROWS).columns
+                ids = [encoder(vocabulary).encode(text or "") + end for text in texts.to_pylist()]
+                yield pa.RecordBatch.from_arrays([doc_id, pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return encode(F.coalesce(text, F.lit("")))
+    rows = documents.select("doc_id", "text")
+    return rows.mapInArrow(encode, StructType().add("doc_id", rows.schema["doc_id"].dataType).add("ids", "binary"))
 
 
 def binary_pieces(ids: Column, longest: int) -> Column:
@@ -131,8 +143,7 @@ def pack(documents: DataFrame, vocabulary: str, longest: int = 1024, end_id: int
     """
     if longest < 2 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
-    encoded = documents.select("doc_id", token_ids(F.col("text"), vocabulary, end_id).alias("ids"))
-    pieces = encoded.select(
+    pieces = token_ids(documents, vocabulary, end_id).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"),
         F.explode(binary_pieces(F.col("ids"), longest)).alias("piece"),
