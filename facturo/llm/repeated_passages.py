@@ -105,15 +105,17 @@ def first_of_each(found: pd.DataFrame) -> pd.DataFrame:
     """Mark the rows whose text occurs earlier among those ``found``, and deal them out evenly.
 
     They are known to be repeats, so Spark need not compare them. Their
-    ``place`` is inverted, which makes it negative, and they take a rank of
-    their own. So a passage that very many documents share does not send all
-    its rows to one task.
+    ``place`` is inverted, which makes it negative, and their document's id
+    stands in for the rank. So a passage that very many documents share does
+    not send all its rows to one task.
     """
     found = found.sort_values(["doc_id", "place"], ignore_index=True)
     again = found.duplicated(["rank", "around"]).to_numpy()
-    place, doc_id = found["place"].to_numpy(), found["doc_id"].to_numpy()
-    own_rank = pair(doc_id.view("u8"), place.view("u8")).view("i8")
-    return found.assign(rank=np.where(again, own_rank, found["rank"]), place=np.where(again, ~place, place))
+    return found.assign(
+        rank=found["rank"].where(~again, found["doc_id"]),
+        around=found["around"].where(~again, 0),
+        place=found["place"].where(~again, ~found["place"]),
+    )
 
 
 def ranked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
