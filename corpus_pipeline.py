@@ -29,13 +29,15 @@ def one_of_each(docs: DataFrame, kept_rows: Callable[[DataFrame], DataFrame]) ->
     """The rows of ``docs`` that ``kept_rows`` chooses, with all their columns.
 
     It sees each row under an id of its own, so that rows which repeat a
-    ``doc_id`` or have none are told apart. ``docs`` must be stored rows: they
-    are read twice and have to come in one order.
+    ``doc_id`` or have none are told apart. The rows are stored with their
+    numbers: another read of ``docs`` can number them differently, as its
+    splits depend on the cores at hand.
     """
-    row_id = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc_id")
-    rows = docs.select(row_id, "text", F.struct("*").alias("document"))
-    kept = kept_rows(rows.select("doc_id", "text")).select(F.col("doc_id.row").alias("kept_row"))
-    return rows.join(kept, F.col("doc_id.row") == F.col("kept_row"), "left_semi").select("document.*")
+    path = scratch_root(docs.sparkSession, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    kept = kept_rows(rows.select(F.struct("document.doc_id", "row").alias("doc_id"), "document.text"))
+    return rows.join(kept.select("doc_id.row"), "row", "left_semi").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

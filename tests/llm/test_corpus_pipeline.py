@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from facturo.sinks.writers import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -37,6 +38,21 @@ def test_one_near_copy_stays(spark, out_root):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, prose(1)), (2, prose(2)), (7, prose(3)), (8, None)], key=lambda r: r[0])
 
 
+def test_chosen_rows_stay_when_splits_change(spark, out_root):
+    docs = stored(spark, [(i, "keep" if i % 3 else "drop") for i in range(30)], out_root)
+
+    def chosen(rows):
+        found = saved(rows.where("text = 'keep'").select("doc_id"))
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        return found
+
+    try:
+        kept = corpus_pipeline.one_of_each(docs, chosen).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(r.doc_id for r in kept) == [i for i in range(30) if i % 3]
+
+
 def test_whole_run(spark, out_root):
     stored(spark, [(1, prose(1)), (2, prose(1)), (3, prose(3) + " write to ann@example.org"), (None, prose(4)), (5, None)], out_root)
     pieces = corpus_pipeline.run(spark, out_root).collect()
