@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturo.operators.joins import broadcast_if_small
-from facturo.sinks.writers import saved
+from facturo.sinks.writers import saved, scratch_root
 
 THRESHOLD = 100
 HALF = THRESHOLD // 2
@@ -98,21 +98,23 @@ def strings(text: bytes, places: np.ndarray) -> Iterator[pd.DataFrame]:
 
 # Rows of a result handed over at once, which bounds a worker's memory.
 HANDED_ROWS = 200_000
-RANKED = "doc_id long, rank long, around long, place long"
+# ``row`` tells apart the rows that share a ``doc_id``.
+KEY = ["doc_id", "row"]
+RANKED = "doc_id long, row long, rank long, around long, place long"
 
 
 def first_of_each(found: pd.DataFrame) -> pd.DataFrame:
     """Mark the rows whose text occurs earlier among those ``found``, and deal them out evenly.
 
     They are known to be repeats, so Spark need not compare them. Their
-    ``place`` is inverted, which makes it negative, and their document's id
+    ``place`` is inverted, which makes it negative, and their document's key
     stands in for the rank. So a passage that very many documents share does
     not send all its rows to one task.
     """
-    found = found.sort_values(["doc_id", "place"], ignore_index=True)
+    found = found.take(np.lexsort((found["place"], found["row"], found["doc_id"]))).reset_index(drop=True)
     again = found.duplicated(["rank", "around"]).to_numpy()
     return found.assign(
-        rank=found["rank"].where(~again, found["doc_id"]),
+        rank=found["rank"].where(~again, found["doc_id"] + found["row"]),
         around=found["around"].where(~again, 0),
         place=found["place"].where(~again, ~found["place"]),
     )
@@ -123,9 +125,9 @@ def ranked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     waiting, rows = [], 0
     for part in parts:
         places = part["places"] if "places" in part else [None] * len(part)
-        for doc_id, text, some in zip(part["doc_id"], part["text"], places):
+        for doc_id, row, text, some in zip(part["doc_id"], part["row"], part["text"], places):
             for found in anchors(text) if some is None else strings(text, np.asarray(some)):
-                waiting.append(found.assign(doc_id=doc_id))
+                waiting.append(found.assign(doc_id=doc_id, row=row))
                 rows += len(found)
                 if rows >= HANDED_ROWS:
                     yield first_of_each(pd.concat(waiting))
@@ -163,7 +165,21 @@ def kept(text: Column, stretches: Column) -> Column:
 
 def by_document(places: DataFrame) -> DataFrame:
     """The places of each document in one list, which its own text bounds."""
-    return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    return places.groupBy(KEY).agg(F.collect_list("place").alias("places"))
+
+
+def with_keys(texts: DataFrame) -> DataFrame:
+    """``texts`` with a column ``row``, so that ``doc_id`` and ``row`` together name one row.
+
+    Ids that are all different need no more than a constant. Otherwise the
+    texts are stored with row numbers, since another read could number them
+    differently.
+    """
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts.withColumn("row", F.lit(0).cast("long"))
+    path = scratch_root(texts.sparkSession, "passages")
+    texts.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -174,22 +190,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     documents, and are judged on the input. ``kept`` has the remaining UTF-8
     bytes, which can begin or end inside a character; ``n_spans`` counts the
     removed stretches. A null text counts as empty. One row per input row; rows that
-    share a ``doc_id`` count as one document, as do all without one, which
-    come first. Other columns are ignored.
+    share a ``doc_id`` are documents of their own, in the order they are read, as
+    are all without one, which come first. Other columns are ignored.
     """
     first = -(2**63)
-    texts = documents.select(
+    texts = with_keys(documents.select(
         F.coalesce("doc_id", F.lit(first)).cast("long").alias("doc_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-    )
+    ))
     long_texts = texts.where(F.octet_length("text") >= THRESHOLD)
 
     known = F.col("place") < 0
     place = F.when(known, F.bitwise_not("place")).otherwise(F.col("place")).alias("place")
-    same_rank = Window.partitionBy("rank").orderBy("around", "doc_id", "place")
+    same_rank = Window.partitionBy("rank").orderBy("around", *KEY, "place")
     whole = same_rank.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sorted_anchors = long_texts.mapInPandas(ranked, RANKED).select(
-        "doc_id", place,
+        *KEY, place,
         (known | F.coalesce(F.lag("around").over(same_rank) == F.col("around"), F.lit(False))).alias("seen"),
         (F.first("around").over(whole) != F.last("around").over(whole)).alias("differs"),
     )
@@ -197,15 +213,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     # Lists of places are small beside the texts; while all fit, they go to the texts and not the reverse.
     unclear = broadcast_if_small(saved(by_document(repeated.where("not seen"))))
-    same_string = Window.partitionBy("rank", "around").orderBy("doc_id", "place")
-    sorted_strings = long_texts.join(unclear, "doc_id").mapInPandas(ranked, RANKED).select(
-        "doc_id", place, (known | F.lag("place").over(same_string).isNotNull()).alias("seen")
+    same_string = Window.partitionBy("rank", "around").orderBy(*KEY, "place")
+    sorted_strings = long_texts.join(unclear, KEY).mapInPandas(ranked, RANKED).select(
+        *KEY, place, (known | F.lag("place").over(same_string).isNotNull()).alias("seen")
     )
-    seen = repeated.where("seen").select("doc_id", "place").union(sorted_strings.where("seen").select("doc_id", "place"))
+    seen = repeated.where("seen").select(*KEY, "place").union(sorted_strings.where("seen").select(*KEY, "place"))
 
     merge = F.pandas_udf(lambda lists: lists.map(merged), "array<long>")
-    removed = by_document(seen).select("doc_id", merge("places").alias("stretches"))
-    cut = texts.join(broadcast_if_small(saved(removed)), "doc_id", "left").select(
+    removed = by_document(seen).select(*KEY, merge("places").alias("stretches"))
+    cut = texts.join(broadcast_if_small(saved(removed)), KEY, "left").select(
         F.when(F.col("doc_id") != first, F.col("doc_id")).alias("doc_id"),
         F.octet_length("text").cast("long").alias("n_bytes"),
         kept(F.col("text"), F.col("stretches")).alias("cut"),

@@ -58,3 +58,13 @@ def test_odd_rows(spark):
     got = {(r.doc_id, r.n_bytes): r.n_removed for r in repeated_passages.remove_repeats(rows).collect()}
     assert got == {(None, len(text)): 0, (3, len(text)): len(text), (3, 0): 0, (5, 1): 0}
     assert repeated_passages.remove_repeats(rows.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_keep_one_copy(spark):
+    rng = random.Random(4)
+    one, two, three = ("".join(rng.choices("abcdefgh ", k=n)) for n in (150, 400, 300))
+    texts = [(7, one), (7, one), (None, two), (None, two[:200] + three), (None, three), (None, three)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    got = repeated_passages.remove_repeats(rows).collect()
+    expected = plain([text for _, text in sorted(texts, key=lambda r: r[0] or 0)])
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(expected)
