@@ -30,11 +30,13 @@ CANDIDATE = (
 WINDOW = 20
 # Character classes, narrowest first, and the entropy in bits that a window must reach.
 CLASSES = ((r"\A[0-9a-fA-F-]+\z", 3.1), (r"\A[0-9A-Z]+\z|\A[0-9a-z]+\z", 3.6), (r"", 3.8))
-# Strings that look random but are no secrets: placeholders, UUIDs, paths and joined words.
-ALLOWED = (
-    r"(?i)example|sample|placeholder|dummy|changeme|(.)\1{5}"
-    r"|\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z|/[a-z]+/|[a-z]{3,}[_-][a-z]{3,}[_-]"
-)
+# Parts that are no secrets: UUIDs, words and numbers between separators, and the separators.
+WORD = r"(?:[A-Za-z]?[a-z]{1,14}+[0-9]{0,3}+|[A-Z]{1,14}+[0-9]{0,3}+|[0-9]{1,8}+)(?![A-Za-z0-9])"
+PLAIN = rf"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{{8}}(?:-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}(?![A-Za-z0-9])|{WORD})|[+/_=-]"
+# With fewer characters outside those parts, a string is a path or joined words.
+LEAST_UNKNOWN = WINDOW // 2
+# A placeholder names itself inside the random part; as a word of its own it is only a part of a path or prefix.
+PLACEHOLDER = rf"(?<![A-Za-z0-9])(?!{WORD})[A-Za-z0-9]*?(?i:example|sample|placeholder|dummy|changeme)"
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -67,7 +69,12 @@ def weight(count: Column) -> Column:
 
 def highest_entropy(value: Column) -> Column:
     """The largest Shannon entropy, in bits, of any window of ``value``."""
-    chars = F.split(value, "")
+    # As the variable of a transform, the characters are split once and not at every step.
+    return F.get(F.transform(F.array(F.split(value, "")), highest_of_windows), F.lit(0))
+
+
+def highest_of_windows(chars: Column) -> Column:
+    """The largest entropy of any window of the array ``chars``."""
 
     def seen(char: Column, first: Column, length: int) -> Column:
         return F.size(F.filter(F.slice(chars, first, length), lambda other: other == char))
@@ -87,13 +94,14 @@ def highest_entropy(value: Column) -> Column:
         return F.struct(total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
 
     state = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), state, slide, lambda state: state["best"])
+    return F.aggregate(F.sequence(F.lit(1), F.size(chars)), state, slide, lambda state: state["best"])
 
 
 def is_random(value: Column) -> Column:
-    """Whether ``value`` has a window as random as its character class asks, and is not on the allow-list."""
+    """Whether ``value`` has a window as random as its character class asks, and is no path, joined words or placeholder."""
     least = F.coalesce(*[F.when(F.regexp_like(value, F.lit(pattern)), bits) for pattern, bits in CLASSES])
-    return ~F.regexp_like(value, F.lit(ALLOWED)) & (highest_entropy(value) >= least)
+    unknown = F.char_length(F.regexp_replace(value, PLAIN, ""))
+    return (unknown >= LEAST_UNKNOWN) & ~F.regexp_like(value, F.lit(PLACEHOLDER)) & (highest_entropy(value) >= least)
 
 
 def of_kind(spans: Column, kind: int) -> Column:
