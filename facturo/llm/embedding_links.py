@@ -13,7 +13,9 @@ indexed and all visit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -61,14 +63,33 @@ class MultiIndex:
     second: np.ndarray
     reach: float = 0.0
 
-    def detours(self, vectors: np.ndarray) -> np.ndarray:
-        """How much farther each cell is than a vector's own (vectors x cells)."""
+    def gaps(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much farther each centroid is than the nearest, for both halves (vectors x centroids)."""
         half = self.first.shape[1]
         one, two = distances(vectors[:, :half], self.first), distances(vectors[:, half:], self.second)
-        one -= one.min(1, keepdims=True)
-        two -= two.min(1, keepdims=True)
+        return one - one.min(1, keepdims=True), two - two.min(1, keepdims=True)
+
+    def detours(self, vectors: np.ndarray) -> np.ndarray:
+        """How much farther each cell is than a vector's own (vectors x cells)."""
+        one, two = self.gaps(vectors)
         return np.hypot(one[:, :, None], two[:, None, :]).reshape(len(vectors), len(self.first) * len(self.second))
 
+    def nearest_cells(self, one: np.ndarray, two: np.ndarray) -> Iterator[int]:
+        """The cells within reach of a vector with these gaps, from its own on in order of their detour.
+
+        Both lists of centroids are walked from the nearest on. A heap holds
+        the next cell of each row of the grid that the walk has entered.
+        """
+        first, second = one.argsort(kind="stable").tolist(), two.argsort(kind="stable").tolist()
+        waiting = [(0.0, 0, 0)]
+        while waiting and waiting[0][0] <= self.reach:
+            _, i, j = heappop(waiting)
+            yield first[i] * len(second) + second[j]
+            if j + 1 < len(second):
+                heappush(waiting, (np.hypot(one[first[i]], two[second[j + 1]]), i, j + 1))
+            if j == 0 and i + 1 < len(first):
+                heappush(waiting, (np.hypot(one[first[i + 1]], two[second[0]]), i + 1, 0))
+
 
 def fit_index(sample: np.ndarray, least_cosine: float) -> MultiIndex:
     """Fit the codebooks on unit vectors, and the reach on partners at exactly ``least_cosine``.
@@ -88,11 +109,11 @@ def fit_index(sample: np.ndarray, least_cosine: float) -> MultiIndex:
 
 
 def visits(vectors: pd.DataFrame, index: MultiIndex) -> pd.DataFrame:
-    """Each vector once for every cell that it visits; ``detour`` is 0 in its own cell."""
-    far = index.detours(unit(np.stack(vectors["vector"]).astype(float)))
-    own = far.argmin(1)
-    row, cell = (far <= index.reach).nonzero()
-    found = vectors.iloc[row].assign(cell=cell, home=own[row])
+    """Each vector once for every cell that it visits, its own cell first."""
+    gaps = index.gaps(unit(np.stack(vectors["vector"]).astype(float)))
+    cells = [list(index.nearest_cells(one, two)) for one, two in zip(*gaps)]
+    row = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    found = vectors.iloc[row].assign(cell=np.concatenate(cells), home=np.array([c[0] for c in cells])[row])
     return found[["vec_id", "copies", "label", "vector", "cell", "home"]]
 
 

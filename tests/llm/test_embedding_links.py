@@ -1,6 +1,7 @@
 """Near-duplicate vectors against the cosines of all pairs."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from facturo.llm import embedding_links
@@ -43,3 +44,16 @@ def test_no_vectors(spark):
     assert embedding_links.linked_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     unusable = embedding_links.linked_vectors(spark.createDataFrame([(3, None, 1, "x")], SCHEMA)).collect()
     assert [tuple(r) for r in unusable] == [(3, 0, 3, True)]
+
+
+def test_cells_are_visited_from_the_nearest_on():
+    rng = np.random.default_rng(3)
+    vectors = embedding_links.unit(rng.normal(size=(300, 16)))
+    index = embedding_links.fit_index(vectors, 0.98)
+    rows = pd.DataFrame({"vec_id": range(300), "copies": 1, "label": 0, "vector": list(vectors)})
+    visits = embedding_links.visits(rows, index)
+    for vec_id, far in enumerate(index.detours(vectors)):
+        mine = visits[visits["vec_id"] == vec_id]
+        assert (np.diff(far[mine["cell"]]) >= 0).all()
+        assert sorted(mine["cell"]) == np.flatnonzero(far <= index.reach).tolist()
+        assert (mine["home"] == far.argmin()).all()
