@@ -19,11 +19,14 @@ from facturo.llm import (
     personal_data,
     repeated_passages,
     secret_scan,
+    sequence_files,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
     word_codec,
 )
+from facturo.sinks.writers import scratch_root
 from facturo.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -96,3 +99,25 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where secrets stand in every document, with a digest of those of known form."""
     found = secret_scan.find_secrets(read_table(spark, folder, DOCUMENTS))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on every document, and how usual its linked ids are."""
+    documents = read_table(spark, folder, DOCUMENTS)
+    aligned = token_alignment.align_tokens(
+        documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")))
+    return scored.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's ids lie in Arrow sequence files, with a checksum of what the files hold."""
+    index = sequence_files.write_sequences(
+        read_table(spark, folder, DOCUMENTS), tokenizer_file("byte_bpe_50k.json"), scratch_root(spark, "sequences")
+    )
+    read = sequence_files.read_documents(index)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
