@@ -34,11 +34,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from facturo.llm.packing import Encoder, encoder
+from facturo.llm.byte_ids import byte_ids
 
 # Sequences in each batch of a file.
 BATCH_SEQUENCES = 256
-# Documents whose ids leave a reader at once.
+# Documents whose ids leave a worker at once.
 HANDED_ROWS = 500
 PADDING, INSIDE, LAST = 0, 1, 2
 
@@ -49,11 +49,6 @@ def file_system(path: str) -> tuple[FileSystem, str]:
     return (LocalFileSystem(use_mmap=True), inside) if isinstance(files, LocalFileSystem) else (files, inside)
 
 
-def id_type(codes: Encoder) -> str:
-    """The smallest type that holds every id."""
-    return "<u2" if max(codes.short.max_token_value, *codes.specials.values(), 0) < 1 << 16 else "<u4"
-
-
 class SequenceFile:
     """An Arrow file of sequences that ids are appended to."""
 
@@ -130,21 +125,23 @@ def write_sequences(
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, part int, path string, place long, n_tokens long"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, codes = TaskContext.get().partitionId(), encoder(vocabulary)
+        part, tokens = TaskContext.get().partitionId(), byte_ids(vocabulary)
         path = os.path.join(root, "sequences", f"part-{part:05d}-{uuid.uuid4().hex}.arrow")
         file = None
         for batch in batches:
-            if file is None:
-                file = SequenceFile(path, length, id_type(codes))
-            places, counts = [], []
-            for text in batch.column("text"):
-                ids = np.append(np.frombuffer(codes.encode(text.as_py() or ""), "<u4"), np.uint32(end_id))
-                places.append(file.append(ids))
-                counts.append(len(ids))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([part] * len(counts), pa.int32()), pa.array([path] * len(counts)),
-                pa.array(places, pa.int64()), pa.array(counts, pa.int64()),
-            ], columns)
+            for at in range(0, batch.num_rows, HANDED_ROWS):
+                doc_id, texts = batch.slice(at, HANDED_ROWS).columns
+                if file is None:
+                    file = SequenceFile(path, length, "<u2" if tokens.largest < 1 << 16 else "<u4")
+                places, counts = [], []
+                for text in texts.to_pylist():
+                    ids = tokens.encode(text or "")
+                    places.append(file.append(np.append(ids, np.uint32(end_id))))
+                    counts.append(len(ids) + 1)
+                yield pa.RecordBatch.from_arrays([
+                    doc_id, pa.array([part] * len(counts), pa.int32()), pa.array([path] * len(counts)),
+                    pa.array(places, pa.int64()), pa.array(counts, pa.int64()),
+                ], columns)
         if file is not None:
             file.close()
 

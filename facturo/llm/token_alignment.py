@@ -9,14 +9,16 @@ tokens that spell the same bytes.
 
 The left tokenizer is byte-level, the right one a sentencepiece model with
 byte fallback. The latter puts a space before each text, so the former reads
-the text with that space too.
+the text with that space too. Both start a new token at a single space, so a
+word that many documents share is aligned once and its result is put together
+with those of the words around it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,18 +26,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from facturo.llm.packing import Encoder
-from facturo.llm.vocabulary import WordCache, byte_alphabet, read_vocabulary
+from facturo.llm.byte_ids import blocks, byte_ids
+from facturo.llm.vocabulary import CACHED_WORD_CHARS, LOOSE_SPACE, byte_alphabet, read_vocabulary
 from facturo.operators.joins import broadcast_if_small
 from facturo.sinks.writers import saved, scratch_root
 
-# Characters aligned at once, which bounds a worker's memory.
-BLOCK_CHARS = 500_000
+# Most words that a worker remembers, twice; some 60 MB each.
+KNOWN_WORDS = 150_000
+# New words aligned at once.
+RUN_WORDS = 20_000
 # Characters of the documents that leave a worker at once.
 HANDED_CHARS = 4_000_000
-# Between a character and a single space before the next one both tokenizers start a new token.
-CUT = re.compile(r"(?<=[^\s▁])(?= [^\s▁])")
-SPACES_AND_WORD = re.compile(r" +[^ ]*")
 WORD_SPACE = "▁"
 
 
@@ -45,6 +46,7 @@ class Side:
     def __init__(self, spelled: list[bytes], list_end: str):
         self.spelled = np.array([*spelled, None], object)[:-1]
         self.sizes = np.array(list(map(len, spelled)))
+        self.starts_word = np.array([token.startswith(b" ") for token in spelled])
         self.inner = np.array([f"{i}," for i in range(len(spelled))], object)
         self.last = np.array([f"{i}{list_end}" for i in range(len(spelled))], object)
 
@@ -52,12 +54,10 @@ class Side:
         return b"".join(self.spelled[ids].tolist())
 
 
-class ByteTokens(Encoder):
+class ByteTokens:
     """Ids of a byte-level vocabulary file; special tokens' strings are plain text."""
 
     def __init__(self, path: str):
-        super().__init__(path)
-        self.specials, self.cut = {}, None
         byte_of = {symbol: b for b, symbol in enumerate(byte_alphabet())}
         vocabulary = read_vocabulary(path)
         spelled = [b""] * (max(vocabulary.ids.values()) + 1)
@@ -65,6 +65,7 @@ class ByteTokens(Encoder):
             if token not in vocabulary.specials:
                 spelled[number] = bytes(map(byte_of.__getitem__, token))
         self.side = Side(spelled, "|")
+        self.encode = byte_ids(path, special=False).encode_block
 
 
 class PieceTokens:
@@ -79,64 +80,68 @@ class PieceTokens:
             bytes([int(piece[3:-1], 16)]) if self.model.is_byte(i) else piece.replace(WORD_SPACE, " ").encode()
             for i, piece in enumerate(pieces)
         ], ";")
-        self.by_word = WordCache(self.encode_word)
 
-    def encode_word(self, word: str) -> bytes:
-        """Ids of a space and ``word``, as little-endian 32-bit integers."""
-        ids = self.model.encode(word) if word else [self.model.piece_to_id(WORD_SPACE)]
-        return np.array(ids, "<u4").tobytes()
+    def encode(self, block: str) -> np.ndarray:
+        """Ids of ``block``, whose first space the model puts there itself."""
+        return np.array(self.model.encode(block[1:]), "<u4")
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text``, which starts with a space: no piece spans the end of a word."""
-        if "  " in text or text.endswith(" "):
-            words = [word[1:] for word in SPACES_AND_WORD.findall(text)]
-        else:
-            words = text[1:].split(" ")
-        return b"".join(map(self.by_word.__getitem__, words))
 
+def token_frame(sizes: np.ndarray, part: np.ndarray) -> pd.DataFrame:
+    """Byte ranges of tokens that follow each other, given the part of the text that each is in.
 
-def token_frame(sizes: list[np.ndarray]) -> pd.DataFrame:
-    """Byte ranges of the tokens of several blocks, which follow each other without a gap."""
-    ends = np.cumsum(np.concatenate(sizes))
-    starts = ends - np.concatenate(sizes)
-    block = np.repeat(np.arange(len(sizes)), list(map(len, sizes)))
-    return pd.DataFrame({"at": starts, "block": block, "start": starts, "end": ends, "token": np.arange(len(ends))})
+    ``at`` orders them for a merge: the number of the part and then the token's start.
+    """
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    return pd.DataFrame({"at": part << 40 | starts, "start": starts, "end": ends, "token": np.arange(len(ends))})
 
 
 def overlaps(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Every pair of a left and a right token that share bytes, once."""
-    covering = pd.merge_asof(left, right, on="at", by="block", suffixes=("_left", "_right"))
-    covered = pd.merge_asof(right, left, on="at", by="block", suffixes=("_right", "_left"))
+    """Every pair of a left and a right token that share bytes, once.
+
+    Each part has a token at its start on both sides, so no match comes from another part.
+    """
+    covering = pd.merge_asof(left, right, on="at", suffixes=("_left", "_right"))
+    covered = pd.merge_asof(right, left, on="at", suffixes=("_right", "_left"))
     # Tokens that start together are found from both sides.
     return pd.concat([covering, covered[covered["start_left"] != covered["start_right"]]])
 
 
+# The alignment of a text or a part of it: both sides' token counts, the groups, and the links as 64-bit integers.
+Aligned = tuple[int, int, str, bytes]
+
+
 class Aligner:
     """Aligns texts with one byte-level vocabulary file and one sentencepiece model."""
 
     def __init__(self, left: str, right: str):
-        self.left, self.right = ByteTokens(left), PieceTokens(right)
-
-    def encode(self, block: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Both sides' ids, or None if either spells something else than ``block``."""
-        ids = tuple(np.frombuffer(side.encode(block), "<u4") for side in (self.left, self.right))
-        spelled = block.encode()
-        if all(side.side.spell(own) == spelled for side, own in zip((self.left, self.right), ids)):
-            return ids
-        return None
-
-    def align(self, blocks: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[str, np.ndarray]]:
-        """Groups and links of each block, given by both sides' ids.
-
-        A link has the left id in its high and the right id in its low 32 bits.
-        """
-        sides = self.left.side, self.right.side
-        ids = [np.concatenate(own) for own in zip(*blocks)]
-        frames = [token_frame([side.sizes[own] for own in every]) for side, every in zip(sides, zip(*blocks))]
+        self.tokenizers = ByteTokens(left), PieceTokens(right)
+        self.sides = [tokens.side for tokens in self.tokenizers]
+        # What is known of words: those met lately, and those met before them. None: spelled differently.
+        self.known: dict[str, Aligned | None] = {}
+        self.older: dict[str, Aligned | None] = {}
+
+    def align_run(self, parts: list[str]) -> Iterator[Aligned | None]:
+        """Align ``parts``, each read with a space before it: many words, or one text of any form."""
+        text = " " + " ".join(parts)
+        ids = [tokens.encode(text) for tokens in self.tokenizers]
+        if any(side.spell(own) != text.encode() for side, own in zip(self.sides, ids)):
+            half = len(parts) // 2
+            return chain(self.align_run(parts[:half]), self.align_run(parts[half:])) if half else iter([None])
+        starts = [np.flatnonzero(side.starts_word[own]) if len(parts) > 1 else [0] for side, own in zip(self.sides, ids)]
+        return self.align_ids(ids, [np.append(first, len(own)) for first, own in zip(starts, ids)])
+
+    def align_ids(self, ids: list[np.ndarray], bounds: list[np.ndarray]) -> Iterator[Aligned]:
+        """Align both sides' ``ids``; ``bounds`` says where the ids of each part start, and where the last ends."""
+        counts = list(map(np.diff, bounds))
+        frames = [
+            token_frame(side.sizes[own], np.repeat(np.arange(len(count)), count))
+            for side, own, count in zip(self.sides, ids, counts)
+        ]
         pairs = overlaps(*frames)
         pairs = pairs[pairs["end_left"] == pairs["end_right"]]
         last = [np.sort(pairs[name].to_numpy()) for name in ("token_left", "token_right")]
-        links = ids[0][last[0]].astype(np.int64) << 32 | ids[1][last[1]]
+        links = (ids[0][last[0]].astype("<i8") << 32 | ids[1][last[1]]).tobytes()
 
         # In the text of the groups, each group's left tokens stand before its right ones.
         is_last = [np.zeros(len(own), bool) for own in ids]
@@ -144,13 +149,46 @@ class Aligner:
             flags[ends] = True
         group = [np.cumsum(flags) - flags for flags in is_last]
         place = [np.arange(len(ids[0])) + np.append(0, last[1] + 1)[group[0]], np.arange(len(ids[1])) + last[0][group[1]] + 1]
-        words = np.empty(len(ids[0]) + len(ids[1]), object)
-        for side, own, flags, at in zip(sides, ids, is_last, place):
-            words[at] = np.where(flags, side.last[own], side.inner[own])
-        word_ends = np.cumsum([len(a) + len(b) for a, b in blocks])
-        link_ends = np.searchsorted(last[0], np.cumsum([len(a) for a, _ in blocks]))
-        for some, own in zip(np.split(words, word_ends[:-1]), np.split(links, link_ends[:-1])):
-            yield "".join(some.tolist())[:-1], own
+        written = np.empty(len(ids[0]) + len(ids[1]), object)
+        for side, own, flags, at in zip(self.sides, ids, is_last, place):
+            written[at] = np.where(flags, side.last[own], side.inner[own])
+        written, written_bounds = written.tolist(), (bounds[0] + bounds[1]).tolist()
+        link_bounds = (np.searchsorted(last[0], bounds[0]) * 8).tolist()
+        for n_a, n_b, words, own in zip(*(count.tolist() for count in counts), pairwise(written_bounds), pairwise(link_bounds)):
+            yield n_a, n_b, "".join(written[slice(*words)])[:-1], links[slice(*own)]
+
+    def learn(self, parts: set[str]) -> dict[str, Aligned | None]:
+        """Align the ``parts`` not met before; returns those too long to be remembered."""
+        new = parts - self.known.keys()
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.older, self.known, new = self.known, {}, parts
+        again = new & self.older.keys()
+        self.known.update((part, self.older[part]) for part in again)
+        new -= again
+        words = [part for part in new if len(part) <= CACHED_WORD_CHARS and " " not in part]
+        for at in range(0, len(words), RUN_WORDS):
+            run = words[at : at + RUN_WORDS]
+            self.known.update(zip(run, self.align_run(run), strict=True))
+        return {part: next(self.align_run([part])) for part in new.difference(words)}
+
+    def align(self, texts: list[str]) -> Iterator[Aligned]:
+        """Align each text; one that is empty, or that either side spells differently, has no tokens."""
+        parts = [parts_of(text) if text else [] for text in texts]
+        long = self.learn(set().union(*parts))
+        for own in parts:
+            found = [self.known[part] if part in self.known else long[part] for part in own]
+            if not found or None in found:
+                yield 0, 0, "", b""
+            else:
+                n_a, n_b, groups, links = zip(*found)
+                yield sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
+
+
+def parts_of(text: str) -> list[str]:
+    """``text`` cut at single spaces: into words, or into long parts if other spaces stand in it."""
+    if LOOSE_SPACE.search(" " + text):
+        return [block[1:] for block in blocks(" " + text)]
+    return text.split(" ")
 
 
 @lru_cache(maxsize=2)
@@ -159,38 +197,6 @@ def aligner(left: str, right: str) -> Aligner:
     return Aligner(left, right)
 
 
-def blocks_of(text: str) -> Iterator[str]:
-    """``text`` with a space before it, cut where both tokenizers start a new token."""
-    text, start = " " + text, 0
-    while len(text) - start > BLOCK_CHARS and (cut := CUT.search(text, start + BLOCK_CHARS)):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
-def align_texts(texts: list[str], tokens: Aligner) -> Iterator[dict]:
-    """Both sides' token counts, the groups and the links of each text."""
-    encoded = [[tokens.encode(block) for block in blocks_of(text)] if text else [None] for text in texts]
-    encoded = [[] if None in blocks else blocks for blocks in encoded]
-    aligned, waiting, size = [], [], 0
-    for block in (block for blocks in encoded for block in blocks):
-        waiting.append(block)
-        size += len(block[0])
-        if size >= BLOCK_CHARS // 2:
-            aligned.extend(tokens.align(waiting))
-            waiting, size = [], 0
-    if waiting:
-        aligned.extend(tokens.align(waiting))
-    done = iter(aligned)
-    for blocks in encoded:
-        parts = [next(done) for _ in blocks]
-        yield {
-            "n_a": sum(len(a) for a, _ in blocks), "n_b": sum(len(b) for _, b in blocks),
-            "groups": ";".join(groups for groups, _ in parts),
-            "links": np.concatenate([np.empty(0, np.int64), *(links for _, links in parts)]),
-        }
-
-
 def align_tokens(documents: DataFrame, left: str, right: str) -> DataFrame:
     """Align two tokenizations of each text: ``doc_id, n_a, n_b, groups, links``.
 
@@ -208,8 +214,9 @@ def align_tokens(documents: DataFrame, left: str, right: str) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, some in batch.groupby(batch["text"].str.len().cumsum() // HANDED_CHARS, sort=False):
-                aligned = pd.DataFrame(align_texts(some["text"].tolist(), aligner(left, right)), index=some.index)
-                yield pd.concat([some[["doc_id"]], aligned], axis=1)
+                n_a, n_b, groups, links = zip(*aligner(left, right).align(some["text"].tolist()))
+                links = [np.frombuffer(own, "<i8") for own in links]
+                yield some[["doc_id"]].assign(n_a=n_a, n_b=n_b, groups=groups, links=links)
 
     return rows.mapInPandas(align, schema)
 

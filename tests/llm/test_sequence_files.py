@@ -8,8 +8,8 @@ from tokenizers import Tokenizer
 
 from facturo.llm import sequence_files
 
-# Made up: texts of no, few and very many ids, and one that spells the end id.
-TEXTS = [None, "", "one two", "#" * 7, "many words " * 5000, "<|endoftext|>", "é中👍🏽 \n\t x"]
+# Made up: texts of no, few and very many ids, one that spells the end id, and very much white space.
+TEXTS = [None, "", "one two", "#" * 7, "many words " * 5000, "<|endoftext|>", "é中👍🏽 \n\t x", " " * 600_000 + "x " * 300_000]
 
 
 def vocabulary():

@@ -4,11 +4,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from facturo.llm import token_alignment
+from facturo.llm import byte_ids, token_alignment
 from facturo.llm.vocabulary import byte_alphabet
 
 PARTS = [" ", "  ", "\n", "\t", "the", " the", "ing", "1", "23", ".", "!!", "é", "中", "👍🏽", "\x00", "<s>", "<|endoftext|>", "\r"]
@@ -60,14 +61,14 @@ def documents(spark):
     return spark.createDataFrame([(i, text, 1) for i, text in enumerate(texts())], "doc_id long, text string, links int")
 
 
-@pytest.mark.parametrize("block", [50, token_alignment.BLOCK_CHARS])
+@pytest.mark.parametrize("block", [50, byte_ids.BLOCK_CHARS])
 def test_groups_and_links(monkeypatch, expected, block):
-    monkeypatch.setattr(token_alignment, "BLOCK_CHARS", block)
-    aligned = token_alignment.align_texts([text or "" for text in texts()], token_alignment.aligner(*files()))
-    for row, (groups, links) in zip(aligned, expected, strict=True):
-        assert row["groups"] == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
-        assert [(link >> 32, link & 0xFFFFFFFF) for link in row["links"].tolist()] == links
-        assert (row["n_a"], row["n_b"]) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups))
+    monkeypatch.setattr(byte_ids, "BLOCK_CHARS", block)
+    aligned = token_alignment.Aligner(*files()).align([text or "" for text in texts()])
+    for (n_a, n_b, text, found), (groups, links) in zip(aligned, expected, strict=True):
+        assert text == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+        assert [(link >> 32, link & 0xFFFFFFFF) for link in np.frombuffer(found, "<i8").tolist()] == links
+        assert (n_a, n_b) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups))
 
 
 def test_links_are_rated_by_the_whole_corpus(spark, expected):
