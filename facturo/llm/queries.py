@@ -17,6 +17,7 @@ from facturo.llm import (
     embedding_links,
     packing,
     personal_data,
+    phrases,
     repeated_passages,
     secret_scan,
     sequence_files,
@@ -101,6 +102,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
 
 
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most, with their counts."""
+    return phrases.collocations(read_table(spark, folder, DOCUMENTS))
+
+
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level and a piece tokenizer agree on every document, and how usual its linked ids are."""
     documents = read_table(spark, folder, DOCUMENTS)

@@ -6,8 +6,9 @@ followed by a footer that says where each batch starts. A row is one sequence:
 
 * ``ids``: a fixed-size list of token ids, in 16 bits where the vocabulary
   allows it;
-* ``mask``: a fixed-size list of the same length with 1 for an id, 2 for the
-  last id of a document and 0 for padding, which only the end of a file has.
+* ``mask``: as many bits, set where the next id belongs to the same document. A
+  model that predicts each next id skips the others: the last id of a document
+  and the padding, which only the end of a file has.
 
 All batches but a file's last hold the same number of sequences, and their
 buffers are not compressed. So the place of any id follows from its number,
@@ -40,7 +41,6 @@ from facturo.llm.byte_ids import byte_ids
 BATCH_SEQUENCES = 256
 # Documents whose ids leave a worker at once.
 HANDED_ROWS = 500
-PADDING, INSIDE, LAST = 0, 1, 2
 
 
 def file_system(path: str) -> tuple[FileSystem, str]:
@@ -53,6 +53,8 @@ class SequenceFile:
     """An Arrow file of sequences that ids are appended to."""
 
     def __init__(self, path: str, length: int, id_type: str):
+        if length % 8:
+            raise ValueError("the length of a sequence must be a multiple of 8")
         files, inside = file_system(path)
         if files.get_file_info(os.path.dirname(inside)).type == FileType.NotFound:
             files.create_dir(os.path.dirname(inside))
@@ -62,7 +64,7 @@ class SequenceFile:
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self.rows = 0
         self.schema = pa.schema({
-            "ids": pa.list_(pa.from_numpy_dtype(self.id_type), length), "mask": pa.list_(pa.uint8(), length),
+            "ids": pa.list_(pa.from_numpy_dtype(self.id_type), length), "mask": pa.list_(pa.bool_(), length),
         })
         self.sink = files.open_output_stream(inside)
         self.writer = pa.ipc.new_file(self.sink, self.schema)
@@ -70,8 +72,8 @@ class SequenceFile:
     def append(self, ids: np.ndarray) -> int:
         """Add one document's ids; returns how many ids the file held before."""
         start = self.size
-        mask = np.full(len(ids), INSIDE, np.uint8)
-        mask[-1:] = LAST
+        mask = np.ones(len(ids), bool)
+        mask[-1:] = False
         self.waiting.append((ids.astype(self.id_type), mask))
         self.size += len(ids)
         self.rows += len(ids)
@@ -85,7 +87,7 @@ class SequenceFile:
         each = BATCH_SEQUENCES * self.length
         if end:
             padding = -len(ids) % self.length
-            ids, mask = np.pad(ids, (0, padding)), np.pad(mask, (0, padding), constant_values=PADDING)
+            ids, mask = np.pad(ids, (0, padding)), np.pad(mask, (0, padding))
         written = len(ids) if end else len(ids) // each * each
         for at in range(0, written, each):
             columns = [pa.array(values[at : at + each]) for values in (ids[:written], mask[:written])]
@@ -102,10 +104,15 @@ class SequenceFile:
 
 
 def sequence_batch(reader: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and masks of batch ``number``, one row per sequence, as views of the file's own bytes."""
+    """Ids and masks of batch ``number``, one row per sequence, as views of the file's own bytes.
+
+    A byte of a mask holds 8 bits, lowest first: ``np.unpackbits(mask, axis=1, bitorder="little")``.
+    """
     batch = reader.get_batch(number)
     length = batch.schema.field("ids").type.list_size
-    return tuple(column.flatten().to_numpy().reshape(-1, length) for column in batch.columns)
+    ids, mask = (column.flatten() for column in batch.columns)
+    bits = np.frombuffer(mask.buffers()[1], np.uint8, len(mask) // 8)
+    return ids.to_numpy().reshape(-1, length), bits.reshape(-1, length // 8)
 
 
 def write_sequences(

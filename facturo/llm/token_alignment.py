@@ -31,12 +31,12 @@ from facturo.llm.vocabulary import CACHED_WORD_CHARS, LOOSE_SPACE, byte_alphabet
 from facturo.operators.joins import broadcast_if_small
 from facturo.sinks.writers import saved, scratch_root
 
-# Most words that a worker remembers, twice; some 60 MB each.
-KNOWN_WORDS = 150_000
+# Most words that a worker remembers, twice; some 50 MB each.
+KNOWN_WORDS = 120_000
 # New words aligned at once.
 RUN_WORDS = 20_000
 # Characters of the documents that leave a worker at once.
-HANDED_CHARS = 4_000_000
+HANDED_CHARS = 2_000_000
 WORD_SPACE = "▁"
 
 

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from facturo.llm import sequence_files
@@ -43,18 +44,32 @@ def test_part_of_the_index(spark, out_root):
 
 def test_files_hold_equal_sequences_and_masks(spark, out_root):
     index = written(spark, out_root, [(i, text, "x", "y") for i, text in enumerate(TEXTS)])
-    stored, ends = [], 0
-    for path in [r.path for r in index.select("part", "path").distinct().orderBy("part").collect()]:
+    files = [r.path for r in index.select("part", "path").distinct().orderBy("part").collect()]
+    stored, followed = [], []
+    for path in files:
         files, inside = sequence_files.file_system(path)
         reader = pa.ipc.open_file(files.open_input_file(inside))
         for number in range(reader.num_record_batches):
             ids, mask = sequence_files.sequence_batch(reader, number)
-            assert ids.shape == mask.shape and ids.shape[1] == 16 and ids.dtype == np.uint16
+            assert ids.shape == (len(mask), 16) and ids.dtype == np.uint16
             assert not ids.flags.owndata and not mask.flags.owndata
-            stored += ids[mask != sequence_files.PADDING].tolist()
-            ends += int((mask == sequence_files.LAST).sum())
-    assert stored == [i for ids in expected_ids() for i in ids]
-    assert ends == len(TEXTS)
+            stored += ids.ravel().tolist()
+            followed += np.unpackbits(mask, axis=1, bitorder="little").ravel().tolist()
+    assert len(stored) % 16 == 0 and len(stored) == len(followed)
+    # Between documents lies at most the padding of a file.
+    at = 0
+    for ids in expected_ids():
+        while stored[at : at + len(ids)] != ids:
+            assert stored[at] == followed[at] == 0
+            at += 1
+        assert followed[at : at + len(ids)] == [1] * (len(ids) - 1) + [0]
+        at += len(ids)
+    assert not any(stored[at:]) and len(stored) - at < 16
+
+
+def test_length_must_fill_bytes(spark, out_root):
+    with pytest.raises(ValueError):
+        sequence_files.SequenceFile(f"{out_root}/x.arrow", 1001, "<u2")
 
 
 def test_repeated_and_missing_ids(spark, out_root):
