@@ -99,10 +99,14 @@ class RunOutput:
 
 def write_ledger_snapshot(ctx: BillingContext, assigned: DataFrame, out: RunOutput) -> DataFrame:
     """New ledger with ``receipt_no`` set on the assigned lines, nothing else changed."""
+    return write_ledger_rows(ctx, ledger_write_back(ctx.ledger, assigned), out)
+
+
+def write_ledger_rows(ctx: BillingContext, snapshot: DataFrame, out: RunOutput) -> DataFrame:
+    """Write ``snapshot`` as the run's ledger, never over the one being read."""
     source = tables.table_path(ctx.folder, tables.ORDER_LEDGER)
     if same_location(out.ledger, source) or same_location(source, out.ledger):
         raise ValueError("the ledger snapshot must not be written over the ledger being read")
-    snapshot = ledger_write_back(ctx.ledger, assigned)
     write_table(snapshot.withColumn("run_id", F.lit(out.run_id)), out.ledger, ["run_id"])
     return ctx.spark.read.parquet(out.partition(out.ledger))
 

@@ -9,34 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturo.functions.invoices import invoice_month, is_paid, typed_amount
 from facturo.functions.text import is_filled, quantity_value, recipient_key
 from facturo.operators.selection import quantities_valid
 from facturo.plans.context import BillingContext
-from facturo.settings import BillingRun
 
-# An invoice number starts with its month.
-MONTH_START = r"\A[0-9]{4}-(0[1-9]|1[0-2])-"
-# A typed total once white space and the euro sign are gone.
-TYPED_AMOUNT = r"\A[+-]?[0-9]{1,16}([.,][0-9]{2})?\z"
 TOTAL = "decimal(38,2)"
 
 
-def invoice_month() -> Column:
-    """``YYYY-MM`` of the invoice number, or null when it has no valid month."""
-    number = F.col("receipt_no")
-    return F.when(number.rlike(MONTH_START), F.substring(number, 1, 7))
-
-
-def is_paid(run: BillingRun) -> Column:
-    return F.coalesce(F.col("payment").isin(list(run.paid_methods)), F.lit(False))
-
-
-def typed_amount() -> Column:
-    """The total as typed, or null when it is no amount."""
-    plain = F.regexp_replace(F.regexp_replace("total_text", r"(?U)\s", ""), r"€\z", "")
-    return F.when(plain.rlike(TYPED_AMOUNT), F.translate(plain, ",", ".").cast("decimal(18,2)"))
-
-
 def invoices_once(ledger: DataFrame) -> DataFrame:
     """Every invoice once, without its line."""
     return ledger.where(is_filled("receipt_no")).drop("line").distinct()
@@ -45,7 +25,7 @@ def invoices_once(ledger: DataFrame) -> DataFrame:
 def unpaid_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Billed rows whose payment is none of the paid methods, with their invoice month."""
     ctx = BillingContext(spark, folder)
-    return ctx.ledger.where(is_filled("receipt_no") & ~is_paid(ctx.run)).select(
+    return ctx.ledger.where(is_filled("receipt_no") & ~is_paid(ctx.run.paid_methods)).select(
         "line", "receipt_no", invoice_month().alias("invoice_month"), "recipient", "contact", "total_text", "payment"
     )
 
@@ -57,7 +37,7 @@ def client_balances(spark: SparkSession, folder: str) -> DataFrame:
     """
     ctx = BillingContext(spark, folder)
     rows = invoices_once(ctx.ledger).select(
-        recipient_key().alias("recipient_key"), typed_amount().alias("amount"), is_paid(ctx.run).alias("paid"),
+        recipient_key().alias("recipient_key"), typed_amount().alias("amount"), is_paid(ctx.run.paid_methods).alias("paid"),
         invoice_month().alias("month"),
     )
 

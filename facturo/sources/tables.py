@@ -18,6 +18,7 @@ ARCHIVE_FILES = "archive_files"
 RUN_ASSIGNMENTS = "run_assignments"
 PRICE_CATALOG = "price_catalog"
 ISSUER_SETTINGS = "issuer_settings"
+EVENTS = "events"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturo.functions.text import is_filled
 from facturo.operators import recipients, reports, selection
 from facturo.operators.joins import broadcast_if_small
 from facturo.plans.billing import RunOutput, numbered_orders, write_documents_and_messages, write_once
@@ -20,23 +21,14 @@ from facturo.plans.context import BillingContext
 from facturo.plans.reports import BACKLOG_COUNTS_SQL
 from facturo.schema import LEDGER_SCHEMA
 from facturo.settings import BillingRun
-from facturo.sinks.writers import is_committed, is_file, path_exists, scratch_root, write_table
+from facturo.sinks.writers import is_committed, path_exists, scratch_root, write_table
 from facturo.sources import tables
+from facturo.streaming.table_stream import run_batches, stream_table
 
 
 def read_ledger_stream(spark: SparkSession, ledger_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ledger as a stream of appended Parquet files.
-
-    A ledger stored as a single file is watched through its folder, with a
-    file-name filter, since file streams watch folders.
-    """
-    reader = spark.readStream.schema(LEDGER_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_file(spark, ledger_path):
-        folder, name = os.path.split(ledger_path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(ledger_path)
+    """The ledger as a stream of appended Parquet files."""
+    return stream_table(spark, ledger_path, LEDGER_SCHEMA, max_files_per_trigger)
 
 
 def backlog_counts_stream_to(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
@@ -94,25 +86,29 @@ class StreamBiller:
     def routing_path(self, batch_id: int) -> str:
         return os.path.join(self.out_root, "routing", f"batch_id={batch_id}")
 
-    def assignments(self) -> DataFrame:
-        """Lines and numbers of every batch that wrote them to the end; none before the first."""
+    def assignments(self, before: int | None = None) -> DataFrame:
+        """Lines and numbers of every batch, or of those ``before`` one; none before the first.
+
+        A batch starts only after the earlier ones have written theirs to the end.
+        """
         schema = "line long, receipt_no string, batch_id long"
         if not path_exists(self.spark, self.assignments_path):
             return self.spark.createDataFrame([], schema)
         stored = self.spark.read.schema(schema).parquet(self.assignments_path)
-        done = [b.batch_id for b in stored.select("batch_id").distinct().collect() if self.is_done(b.batch_id)]
-        return stored.where(F.col("batch_id").isin(done))
-
-    def is_done(self, batch_id: int) -> bool:
-        return is_committed(self.spark, self.batch_path(batch_id))
+        return stored if before is None else stored.where(F.col("batch_id") < before)
 
     def numbers_in_use(self, ledger: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The month's numbers that the ledger held at the start or that came with a batch since."""
+        """The month's numbers that the ledger held at the start or that came with a batch since.
+
+        Numbers of all months are stored, since a stream that goes on next month needs those too.
+        """
         root = os.path.join(self.out_root, "numbers_in_use")
-        of_month = F.col("receipt_no").startswith(self.run.period)
         for name, rows in (("start", ledger), (f"batch-{batch_id}", batch)):
-            write_once(self.spark, lambda rows=rows: rows.where(of_month).select("receipt_no"), os.path.join(root, name))
-        return self.spark.read.schema("receipt_no string").parquet(os.path.join(root, "*"))
+            write_once(
+                self.spark, lambda rows=rows: rows.where(is_filled("receipt_no")).select("receipt_no"), os.path.join(root, name)
+            )
+        stored = self.spark.read.schema("receipt_no string").parquet(os.path.join(root, "*"))
+        return stored.where(F.col("receipt_no").startswith(self.run.period))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -122,7 +118,7 @@ class StreamBiller:
         target = self.batch_path(batch_id)
         if not is_committed(spark, target):
             orders = selection.billed_orders(classified)
-            earlier = self.assignments()
+            earlier = self.assignments(before=batch_id)
             orders = orders.join(broadcast_if_small(earlier.select("line")), "line", "left_anti")
             taken = self.numbers_in_use(ctx.ledger, batch, batch_id).union(earlier.select("receipt_no"))
             write_table(numbered_orders(ctx, orders, taken), target)
@@ -140,13 +136,7 @@ class StreamBiller:
         stream = read_ledger_stream(
             self.spark, tables.table_path(self.folder, tables.ORDER_LEDGER), max_files_per_trigger
         )
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", os.path.join(self.out_root, "checkpoint", "billing"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        run_batches(stream, self.process, os.path.join(self.out_root, "checkpoint", "billing"))
         return self.assignments().select("line", "receipt_no")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 TABLES = (
     "order_ledger", "ledger_grid", "directory_files", "archive_files",
-    "run_assignments", "price_catalog", "issuer_settings",
+    "run_assignments", "price_catalog", "issuer_settings", "events",
 )
 
 
