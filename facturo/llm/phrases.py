@@ -5,18 +5,18 @@ of five words that starts at each word, padded where its piece of text ends.
 ``ROLLUP`` over the five columns then sums the windows by ever shorter prefixes,
 which are the shorter phrases.
 
-A phrase can only be frequent if its words and its pairs of neighbours are. So
-words are counted first, then pairs of frequent words, and a window ends where
-the next pair is too rare. Tasks learn what is frequent from two bit maps of
-fixed size. A bit that several phrases share lets some rare windows through;
-they are counted like the others, so the results are exact.
+A phrase can only be frequent if the pairs and triples of neighbours in it are.
+So these are counted first, by hashes alone, and a window ends where the next
+one is too rare. Tasks learn what is frequent from two bit maps of fixed size.
+Phrases that share a hash or a bit let some rare windows through; those are
+counted like the others, so the results are exact.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,11 +28,14 @@ from facturo.operators.joins import broadcast_if_small
 from facturo.sinks.writers import saved
 
 LONGEST = 5
-# Bits of a map of frequent words or pairs: 8 MB.
+# Bits of the hash that stands for a phrase, and of a map of frequent phrases: 8 MB.
+KEY_BITS = 40
 MAP_BITS = 1 << 26
 SEED = 42
 # Bytes of text whose windows are counted at once, which bounds a worker's memory.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
+# Keys that a task collects before it sends them.
+SENT_KEYS = 2_000_000
 # Stands for the end of a piece; no UTF-8 text has this byte.
 BREAK = b"\xff"
 # A-Z in lower case, piece ends as breaks, tabs as spaces.
@@ -54,63 +57,109 @@ def pieces(texts: list[str]) -> Iterator[list[bytes]]:
         start = end
 
 
-def is_marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(len(bits) * 8 - 1)
+def is_marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(len(bits) * 8 - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def windows(words: list[bytes], lang: str, longest: int, frequent: list[np.ndarray]) -> pd.DataFrame:
-    """How often each padded window of ``longest`` words occurs: one column per word, and ``n``.
-
-    ``frequent`` has the bit maps of words and of pairs, as far as they are
-    known. Windows longer than a word start at frequent pairs only.
+class Block:
+    """The words of one language in some texts, as numbers; 0 is a break."""
+
+    def __init__(self, words: list[bytes], lang: str):
+        numbers: dict[bytes, int] = defaultdict(count(1).__next__, {BREAK: 0})
+        self.codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        self.words = list(numbers)[1:]
+        prefix = lang.encode() + b"\n"
+        hashes = np.array([0, *(xxhash.xxh64_intdigest(prefix + word, SEED) for word in self.words)], np.uint64)
+        self.hashes = hashes[self.codes]
+
+    def keys(self, length: int) -> np.ndarray:
+        """One hash for the ``length`` words from each place on."""
+        keys = self.hashes
+        for k in range(1, length):
+            keys = keys[:-1] << np.uint64(1) ^ self.hashes[k:]
+        return keys & np.uint64((1 << KEY_BITS) - 1)
+
+    def frequent(self, maps: list[np.ndarray]) -> list[np.ndarray]:
+        """Where a word stands, where a frequent pair starts, and so on for each of the ``maps``."""
+        found = [self.codes > 0]
+        for length, bits in enumerate(maps, 2):
+            here = found[-1][:-1] & found[-1][1:]
+            here[here] = is_marked(bits, self.keys(length)[here])
+            found.append(here)
+        return found
+
+    def next_keys(self, maps: list[np.ndarray]) -> np.ndarray:
+        """Keys of the phrases one word longer than the last of the ``maps`` that can be frequent."""
+        last = self.frequent(maps)[-1]
+        return self.keys(len(maps) + 2)[last[:-1] & last[1:]]
+
+    def windows(self, maps: list[np.ndarray], longest: int) -> pd.DataFrame:
+        """How often each padded window of ``longest`` words occurs: one column per word, and ``n``."""
+        found = [np.append(here, np.zeros(longest, bool)) for here in self.frequent(maps)]
+        start = np.flatnonzero(found[0])
+        codes, inside = np.append(self.codes, np.zeros(longest, np.int64)), np.ones(len(start), bool)
+        columns = {"word_1": codes[start]}
+        for k in range(1, longest):
+            # The longest phrase known to be frequent that ends with the window's next word.
+            known = min(k, len(maps))
+            inside &= found[known][start + k - known]
+            columns[f"word_{k + 1}"] = np.where(inside, codes[start + k], 0)
+        single = columns["word_2"] == 0
+        sizes = np.bincount(columns["word_1"][single], minlength=1)
+        alone = pd.DataFrame({"word_1": np.flatnonzero(sizes), "n": sizes[sizes > 0]})
+        longer = pd.DataFrame({name: column[~single] for name, column in columns.items()})
+        longer = longer.groupby(list(columns), sort=False).size().reset_index(name="n")
+        every = pd.concat([longer, alone]).fillna(0).astype("int64")
+        texts = np.array([None, *(word.decode() for word in self.words)], object)
+        return every.assign(**{name: texts[every[name]] for name in columns})
+
+
+def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Block]]:
+    for batch in batches:
+        for lang, some in batch.groupby("lang"):
+            for words in pieces(some["text"].tolist()):
+                yield lang, Block(words, lang)
+
+
+def frequent_map(texts: DataFrame, maps: list[np.ndarray], least: int) -> np.ndarray:
+    """A map of ``MAP_BITS`` bits that marks the phrases one word longer than the last of ``maps``.
+
+    Each task sends its keys and their counts in ranges, as arrays. There are
+    more ranges than shuffle partitions, so what is gathered of one range is no
+    more than a partition holds.
     """
-    numbers: dict[bytes, int] = defaultdict(count(1).__next__, {BREAK: 0})
-    codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    texts = np.array([*(word.decode() for word in list(numbers)[1:]), None], object)  # at -1: padding
-    if longest == 1:
-        sizes = np.bincount(codes, minlength=len(numbers))[1:]
-        return pd.DataFrame({"word_1": texts[:-1], "n": sizes})
-    prefix = lang.encode() + b"\n"
-    hashes = np.array([0, *(xxhash.xxh64_intdigest(prefix + word, SEED) for word in list(numbers)[1:])], np.uint64)
-    known = is_marked(frequent[0], hashes)
-    known[0] = False
-    linked = known[codes[:-1]] & known[codes[1:]]
-    for bits in frequent[1:]:
-        linked[linked] = is_marked(bits, hashes[codes[:-1][linked]] << np.uint64(1) ^ hashes[codes[1:][linked]])
-    start = np.flatnonzero(linked)
-    linked, codes = np.append(linked, np.zeros(longest, bool)), np.append(codes, np.zeros(longest, np.int64)) - 1
-    columns, inside = {"word_1": codes[start]}, np.ones(len(start), bool)
-    for k in range(1, longest):
-        inside &= linked[start + k - 1]
-        columns[f"word_{k + 1}"] = np.where(inside, codes[start + k], -1)
-    found = pd.DataFrame(columns).groupby(list(columns), sort=False).size().reset_index(name="n")
-    return found.assign(**{name: texts[found[name]] for name in columns})
-
-
-def count_windows(texts: DataFrame, longest: int, frequent: list[np.ndarray]) -> DataFrame:
-    """Windows of all texts, counted per task: ``lang``, one column per word, and ``n``."""
-    maps = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, some in batch.groupby("lang"):
-                for words in pieces(some["text"].tolist()):
-                    yield windows(words, lang, longest, maps.value).assign(lang=lang)
-
-    names = word_columns(longest)
-    schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n long"])
-    return texts.mapInPandas(lambda batches: (found[["lang", *names, "n"]] for found in counted(batches)), schema)
-
-
-def bit_map(phrases: DataFrame, words: list[str]) -> np.ndarray:
-    """Mark each phrase, given by the columns ``words``, in a map of ``MAP_BITS`` bits."""
-    spread = None
-    for word in words:
-        own = F.xxhash64(F.concat_ws("\n", "lang", word))
-        spread = own if spread is None else F.shiftleft(spread, 1).bitwiseXOR(own)
-    # Spark numbers the bits of its bit maps from 1.
-    marked = phrases.select((spread.bitwiseAND(F.lit(MAP_BITS - 1)) + 1).alias("bit"))
+    spark = texts.sparkSession
+    ranges = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    known, shift = spark.sparkContext.broadcast(maps), KEY_BITS - ranges
+    size = np.min_scalar_type(least)
+
+    def in_ranges(keys: list[np.ndarray]) -> pd.DataFrame:
+        distinct, n = np.unique(np.concatenate(keys), return_counts=True)
+        ends = np.searchsorted(distinct, np.arange(1, (1 << ranges) + 1, dtype=np.uint64) << np.uint64(shift))
+        rest, n = (distinct & np.uint64((1 << shift) - 1)).astype("<u4"), np.minimum(n, least).astype(size)
+        parts = [(k, rest[a:b].tobytes(), n[a:b].tobytes()) for k, (a, b) in enumerate(pairwise([0, *ends])) if a < b]
+        return pd.DataFrame(parts, columns=["part", "keys", "n"])
+
+    def count_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[np.ndarray] = []
+        for _, block in blocks(batches):
+            waiting.append(block.next_keys(known.value))
+            if sum(map(len, waiting)) >= SENT_KEYS:
+                yield in_ranges(waiting)
+                waiting = []
+        if waiting:
+            yield in_ranges(waiting)
+
+    def add_up(part: pd.DataFrame) -> pd.DataFrame:
+        keys, n = np.frombuffer(b"".join(part["keys"]), "<u4"), np.frombuffer(b"".join(part["n"]), size)
+        distinct, place = np.unique(keys, return_inverse=True)
+        often = distinct[np.bincount(place, weights=n) >= least].astype(np.int64)
+        # Spark numbers the bits of its bit maps from 1.
+        return pd.DataFrame({"bit": (int(part["part"].iloc[0]) << shift | often) % MAP_BITS + 1})
+
+    counted = texts.mapInPandas(count_keys, "part int, keys binary, n binary")
+    marked = counted.groupBy("part").applyInPandas(add_up, "bit long")
     parts = marked.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
@@ -120,6 +169,18 @@ def bit_map(phrases: DataFrame, words: list[str]) -> np.ndarray:
     return bits
 
 
+def count_windows(texts: DataFrame, longest: int, maps: list[np.ndarray]) -> DataFrame:
+    """The padded windows of all texts: ``lang``, one column per word, and ``n``."""
+    known, names = texts.sparkSession.sparkContext.broadcast(maps), word_columns(longest)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, block in blocks(batches):
+            yield block.windows(known.value, longest).assign(lang=lang)[["lang", *names, "n"]]
+
+    schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n long"])
+    return texts.mapInPandas(counted, schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+
+
 def joined(words: Column) -> Column:
     return F.array_join(words, " ")
 
@@ -129,24 +190,22 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
 
     A row without words per language counts all its word occurrences.
     """
-    total = F.sum("n").alias("f")
-    words = saved(count_windows(texts, 1, []).rollup("lang", "word_1").agg(total).where(
-        F.col("lang").isNotNull() & (F.col("word_1").isNull() | (F.col("f") >= least))
-    ))
-    frequent = [bit_map(words.where("word_1 is not null"), ["word_1"])]
-    pairs = count_windows(texts, 2, frequent).groupBy("lang", "word_1", "word_2").agg(total).where(F.col("f") >= least)
-    frequent.append(bit_map(pairs, ["word_1", "word_2"]))
-
-    names = word_columns(longest)
-    prefixes = count_windows(texts, longest, frequent).rollup("lang", *names).agg(total, F.grouping_id().alias("level"))
-    # Each level sums over one more of the last columns; padding there makes it no phrase.
-    length = F.lit(longest) - F.bit_count("level")
-    phrases = prefixes.where(F.col("f") >= least).select(
-        "lang", F.filter(F.array(*names), lambda word: word.isNotNull()).alias("words"), "f", length.alias("length")
-    ).where((F.col("length") >= 2) & (F.size("words") == F.col("length")))
-    every = phrases.select("lang", "words", "f").union(
-        words.select("lang", F.filter(F.array("word_1"), lambda word: word.isNotNull()), "f")
-    )
+    maps: list[np.ndarray] = []
+    for _ in range(2):
+        maps.append(frequent_map(texts, maps, least))
+    windows = saved(count_windows(texts, longest, maps))
+    total, names = F.sum("n").alias("f"), word_columns(longest)
+
+    def prefixes(rows: DataFrame, columns: list[str]) -> DataFrame:
+        """Sums by ever shorter prefixes, each of as many words as its level; padding makes no phrase."""
+        summed = rows.rollup("lang", *columns).agg(total, F.grouping_id().alias("level")).where("lang is not null")
+        words = F.filter(F.array(*columns), lambda word: word.isNotNull())
+        length = F.lit(len(columns)) - F.bit_count("level")
+        return summed.select("lang", words.alias("words"), "f", length.alias("length")).where(F.size("words") == F.col("length"))
+
+    words = prefixes(windows, names[:1])
+    phrases = prefixes(windows.where("word_2 is not null"), names).where("length >= 2")
+    every = words.union(phrases).where((F.col("length") == 0) | (F.col("f") >= least))
     return saved(every.select("lang", "words", joined(F.col("words")).alias("phrase"), "f"))
 
 
