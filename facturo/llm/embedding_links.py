@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from facturo.llm.components import Forest, connected_components
 from facturo.sinks.writers import saved
 
-CENTROIDS = 12
+# Vectors for each cell of the grid, and sampled vectors for each centroid at least.
+CELL_VECTORS = 350
+CENTROID_ROWS = 32
 SAMPLE_ROWS = 5000
 TARGET_RECALL = 0.999
 # Most vectors on either side of one comparison; fuller cells are split.
@@ -44,9 +46,14 @@ def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def codebook(points: np.ndarray, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
-    """Centroids of ``points`` by k-means."""
-    centroids = points[rng.choice(len(points), min(CENTROIDS, len(points)), replace=False)]
+def codebook_size(vectors: int, sampled: int) -> int:
+    """Centroids of each half: the grid of both grows with the table, and a small table is a single cell."""
+    return max(1, min(round((vectors / CELL_VECTORS) ** 0.5), sampled // CENTROID_ROWS))
+
+
+def codebook(points: np.ndarray, size: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
+    """``size`` centroids of ``points`` by k-means."""
+    centroids = points[rng.choice(len(points), size, replace=False)]
     for _ in range(rounds):
         nearest = distances(points, centroids).argmin(1)
         for k in range(len(centroids)):
@@ -91,15 +98,15 @@ class MultiIndex:
                 heappush(waiting, (np.hypot(one[first[i + 1]], two[second[0]]), i + 1, 0))
 
 
-def fit_index(sample: np.ndarray, least_cosine: float) -> MultiIndex:
-    """Fit the codebooks on unit vectors, and the reach on partners at exactly ``least_cosine``.
+def fit_index(sample: np.ndarray, least_cosine: float, size: int) -> MultiIndex:
+    """Fit codebooks of ``size`` centroids on unit vectors, and the reach on partners at exactly ``least_cosine``.
 
     The partners lie in random directions from the sampled vectors; any closer
     partner needs less reach.
     """
     rng = np.random.default_rng(0)
     half = max(1, sample.shape[1] // 2)
-    index = MultiIndex(codebook(sample[:, :half], rng), codebook(sample[:, half:], rng))
+    index = MultiIndex(codebook(sample[:, :half], size, rng), codebook(sample[:, half:], size, rng))
     aside = rng.normal(size=sample.shape)
     aside -= (aside * sample).sum(1, keepdims=True) * sample
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
@@ -153,8 +160,9 @@ def linked_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFra
     the smallest ``vec_id`` reachable by links, and that vector is ``kept``.
     Vectors that are null, empty, zero or hold null or non-finite values, and
     those without a label, link with nothing; neither do vectors of different
-    lengths. One row per input row. Equal vectors are compared once. Other
-    columns are ignored.
+    lengths. One row per input row. Equal vectors are compared once. A row that
+    is repeated links with its copies, as different vectors would; different
+    vectors with one ``vec_id`` share their links. Other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = (
@@ -192,7 +200,8 @@ def links_of_size(distinct: DataFrame, least_cosine: float) -> DataFrame:
     """Links among different vectors of one length: ``vec_id, links, reaches``."""
     vectors = distinct.select(F.col("class_id").alias("vec_id"), "copies", "label", "vector")
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toPandas()
-    index = fit_index(unit(np.stack(sample["vector"]).astype(float)), least_cosine)
+    size = codebook_size(vectors.count(), len(sample))
+    index = fit_index(unit(np.stack(sample["vector"]).astype(float)), least_cosine, size)
     label, element = (vectors.schema[c].dataType.simpleString() for c in ("label", "vector"))
     placed = vectors.mapInPandas(
         lambda parts: (visits(part, index) for part in parts if len(part)),

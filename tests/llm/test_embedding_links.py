@@ -49,7 +49,7 @@ def test_no_vectors(spark):
 def test_cells_are_visited_from_the_nearest_on():
     rng = np.random.default_rng(3)
     vectors = embedding_links.unit(rng.normal(size=(300, 16)))
-    index = embedding_links.fit_index(vectors, 0.98)
+    index = embedding_links.fit_index(vectors, 0.98, 8)
     rows = pd.DataFrame({"vec_id": range(300), "copies": 1, "label": 0, "vector": list(vectors)})
     visits = embedding_links.visits(rows, index)
     for vec_id, far in enumerate(index.detours(vectors)):
@@ -57,3 +57,24 @@ def test_cells_are_visited_from_the_nearest_on():
         assert (np.diff(far[mine["cell"]]) >= 0).all()
         assert sorted(mine["cell"]) == np.flatnonzero(far <= index.reach).tolist()
         assert (mine["home"] == far.argmin()).all()
+
+
+@pytest.mark.parametrize("size", [2, 6, 12, 24])
+def test_small_tables_lose_no_link(spark, size):
+    rng = np.random.default_rng(size)
+    base = embedding_links.unit(rng.normal(size=(size // 2, 64)))
+    near = embedding_links.unit(base + rng.normal(size=base.shape) * 0.02)
+    rows = [(i, v.tolist(), 1, "x") for i, v in enumerate([*base, *near])]
+    got = {tuple(r) for r in embedding_links.linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    expected = brute_force(rows)
+    assert got == expected and all(links for _, links, _, _ in expected)
+
+
+def test_the_grid_follows_the_table():
+    assert [embedding_links.codebook_size(n, min(n, 5000)) for n in (1, 500, 50_000, 10**9)] == [1, 1, 12, 156]
+
+
+def test_repeated_rows_link(spark):
+    rows = [(1, [1.0, 0.0], 1, "x")] * 2 + [(2, [0.0, 1.0], 1, "x")]
+    got = sorted(tuple(r) for r in embedding_links.linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 0, 2, True)]
