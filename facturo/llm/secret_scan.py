@@ -11,6 +11,7 @@ Everything is expressed in Spark's own functions, so no row leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -39,26 +40,92 @@ LEAST_UNKNOWN = WINDOW // 2
 PLACEHOLDER = rf"(?<![A-Za-z0-9])(?!{WORD})[A-Za-z0-9]*?(?i:example|sample|placeholder|dummy|changeme)"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], start: int) -> Column:
+    """``combine`` of each element of the integer array ``values`` and all before it, from ``start`` on.
+
+    Appending to an array copies it. So the elements are taken in blocks, each
+    of about as many as there are blocks, which start from the blocks before.
+    """
+
+    def of_block(block: Column, before: Column) -> Column:
+        state = F.struct(before.alias("last"), F.array().cast("array<int>").alias("found"))
+
+        def add(state: Column, value: Column) -> Column:
+            last = combine(state["last"], value)
+            return F.struct(last.alias("last"), F.array_append(state["found"], last).alias("found"))
+
+        return F.aggregate(block, state, add, lambda state: state["found"])
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(start), lambda last, value: combine(last, value))
+
+    def of_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: total(block))
+        return bound(totals, lambda all_totals: F.flatten(F.transform(
+            blocks, lambda block, k: of_block(block, total(F.slice(all_totals, 1, k)))
+        )))
+
+    def in_blocks(elements: Column) -> Column:
+        each = F.ceil(F.sqrt(F.size(elements))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(elements), each), lambda first: F.slice(elements, first, each))
+        return F.when(F.size(elements) > 0, bound(blocks, of_blocks)).otherwise(F.array().cast("array<int>"))
+
+    return bound(values, in_blocks)
+
+
 def located(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` with their places: ``start, end`` (code points), ``value`` (group 1).
 
     The text between the matches tells how far apart they are.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.transform(matches, F.char_length)
+    lengths = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.char_length)
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
-    def add(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
-        end = begin + match["length"]
-        span = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["found"], span).alias("found"))
+    def place(found: Column) -> Column:
+        steps = F.zip_with(F.slice(found["gaps"], 1, F.size(found["lengths"])), found["lengths"], lambda gap, length: gap + length)
+        ends = running(steps, lambda total, step: total + step, 0)
+        return F.transform(F.arrays_zip(ends.alias("end"), found["lengths"].alias("length"), found["values"].alias("value")), lambda s: F.struct(
+            (s["end"] - s["length"]).alias("start"), s["end"].alias("end"), s["value"].alias("value")
+        ))
+
+    found = F.struct(gaps.alias("gaps"), lengths.alias("lengths"), values.alias("values"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(F.regexp_like(text, F.lit(pattern)), bound(found, place)).otherwise(none)
 
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), lengths.alias("length"), values.alias("value"))
-    placed = F.aggregate(steps, start, add, lambda state: state["found"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(start["found"])
+
+def apart(candidates: Column, known: Column) -> Column:
+    """The ``candidates`` that share no character with a span in ``known``.
+
+    In order of their starts, a candidate overlaps the known span before it
+    that reaches farthest, or the next one after it, or none.
+    """
+    far = 2**31 - 1
+    every = F.array_sort(F.concat(
+        F.transform(known, lambda k: F.struct(
+            k["start"].alias("start"), F.lit(0).alias("is_new"), k["end"].alias("end"), F.lit("").alias("value"))),
+        F.transform(candidates, lambda c: F.struct(
+            c["start"].alias("start"), F.lit(1).alias("is_new"), c["end"].alias("end"), c["value"].alias("value"))),
+    ))
+
+    def choose(spans: Column) -> Column:
+        reached = running(F.transform(spans, lambda s: F.when(s["is_new"] == 0, s["end"]).otherwise(0)), F.greatest, 0)
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["is_new"] == 0, s["start"]).otherwise(far))
+        following = F.reverse(running(starts, F.least, far))
+        free = F.filter(
+            F.arrays_zip(spans.alias("span"), reached.alias("reached"), following.alias("following")),
+            lambda s: (s["span"]["is_new"] == 1) & (s["reached"] <= s["span"]["start"]) & (s["following"] >= s["span"]["end"]),
+        )
+        return F.transform(free, lambda s: s["span"])
+
+    return F.when((F.size(known) > 0) & (F.size(candidates) > 0), bound(every, choose)).otherwise(
+        F.transform(candidates, lambda c: F.struct(c["start"].alias("start"), F.lit(1).alias("is_new"), c["end"].alias("end"), c["value"].alias("value")))
+    )
 
 
 def weight(count: Column) -> Column:
@@ -136,8 +203,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]],
         F.concat(*[of_kind(F.col(kind), number) for number, kind in enumerate(KINDS[:3])]).alias("known"),
     )
-    new = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    random = F.filter(new, lambda c: is_random(c["value"]))
+    random = F.filter(apart(F.col("candidates"), F.col("known")), lambda c: is_random(c["value"]))
     return base.select(
         "doc_id", "n_assign", "n_access", "n_hex",
         joined(F.col("known")).alias("base"),
