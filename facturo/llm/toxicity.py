@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 
-# The kinds of abuse told apart among documents labelled toxic, by words common to each.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "stupid", "moron", "loser", "clown"),
-    "contempt": ("disgusting", "pathetic", "scum", "trash", "worthless"),
-}
-CATEGORIES = (*CATEGORY_WORDS, "toxic")
+# The chain first predicts kinds of toxic documents, then toxicity as such.
+KINDS = 2
+CATEGORIES = (*(f"kind_{k + 1}" for k in range(KINDS)), "toxic")
+# Rows that must hold a word before it counts.
+LEAST_ROWS = 5
 
 FOLDS = 3
 STEPS = 150
@@ -104,11 +103,30 @@ def informative_words(rows: Rows, last: np.ndarray, most: int) -> np.ndarray:
     n, share = len(last), last.mean()
     expected = counts * share
     chi_square = (among_last - expected) ** 2 / (expected * (1 - share) * (1 - counts / (n + 1)) + 1e-9)
-    chi_square[counts < (2 if n < 1000 else 5)] = 0
+    chi_square[counts < LEAST_ROWS] = 0
     best = np.argsort(-chi_square, kind="stable")[:most]
     return best[chi_square[best] > 0]
 
 
+def toxic_kinds(rows: Rows, toxic: np.ndarray) -> list[np.ndarray]:
+    """Split toxic rows by what gives them away: for each kind, which rows belong to it.
+
+    The first kind holds the word that tells most about toxicity; the next one
+    the word that tells most about the toxic rows left over.
+    """
+    kinds, left = [], toxic.copy()
+    for _ in range(KINDS):
+        kind = np.zeros(len(toxic), bool)
+        if left.any() and not left.all():
+            # A word that is rarer among toxic rows than elsewhere gives nothing away.
+            share = np.bincount(rows.word, left[rows.row], rows.n_words) / np.maximum(1, np.bincount(rows.word, minlength=rows.n_words))
+            telling = [w for w in informative_words(rows, left.astype(float), 50) if share[w] > left.mean()]
+            kind[rows.row[np.isin(rows.word, telling[:1])]] = True
+        kinds.append(kind & left)
+        left &= ~kind
+    return kinds
+
+
 def train(rows: Rows, names: list[str], labels: np.ndarray, categories: tuple[str, ...], most_words: int = 3000) -> Chain:
     """Fit a chain on the words of each row, named by ``names``, and 0/1 ``labels`` (rows x categories)."""
     chosen = informative_words(rows, labels[:, -1], most_words)
@@ -134,19 +152,21 @@ def train(rows: Rows, names: list[str], labels: np.ndarray, categories: tuple[st
     return Chain(categories, {names[w]: i for i, w in enumerate(chosen.tolist())}, weights, links)
 
 
-def train_on_documents(documents: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Chain:
-    """Fit the categories of ``CATEGORY_WORDS`` and ``toxic`` on labelled documents.
+def train_on_documents(documents: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 20_000) -> Chain:
+    """Fit kinds of toxic documents and then ``toxic`` on labelled documents.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of
-    their id; this bounds what reaches the driver. A document is in a category
-    when it is labelled toxic and holds one of the category's words. Rows with
-    a null id or label are left out. Without any labelled rows no text is
-    toxic.
+    The labels say only whether a document is toxic; the kinds are found among
+    those that are. At most ``max_rows`` labelled documents are used, chosen by
+    a hash of their id, and none longer than ``max_bytes``; this bounds what
+    reaches the driver. The model keeps the 3,000 words that tell most, so
+    abuse that only rarer words show is missed. Rows with a null id or label
+    are left out. Without any labelled rows no text is toxic.
     """
     known = labels.select("doc_id", "toxic").dropna()
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
     words = F.pandas_udf(lambda texts: texts.map(lambda text: sorted(text_words(text))), "array<string>")
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= max_bytes)
+    texts = texts.join(F.broadcast(chosen), "doc_id")
     sample = texts.select("doc_id", "toxic", words("text").alias("words")).toArrow()
     if not sample.num_rows:
         silent = [np.array([-30.0, *[0.0] * k]) for k in range(len(CATEGORIES))]
@@ -157,13 +177,8 @@ def train_on_documents(documents: DataFrame, labels: DataFrame, max_rows: int =
     row = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy(zero_copy_only=False))
     found = lists.flatten().dictionary_encode()
     word, names = found.indices.to_numpy(), found.dictionary.to_pylist()
-    kinds = []
-    for some in CATEGORY_WORDS.values():
-        holds = np.zeros(len(toxic), bool)
-        holds[row[np.isin(word, [i for i, name in enumerate(names) if name in some])]] = True
-        kinds.append(toxic & holds)
     rows = Rows(row, word, np.ones((len(toxic), 1)), len(names))
-    return train(rows, names, np.column_stack((*kinds, toxic)).astype(float), CATEGORIES)
+    return train(rows, names, np.column_stack((*toxic_kinds(rows, toxic), toxic)).astype(float), CATEGORIES)
 
 
 def category_probabilities(text: Column, chain: Chain) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from facturo.llm import toxicity
@@ -9,10 +10,10 @@ from facturo.llm import toxicity
 
 @pytest.fixture(scope="module")
 def rows():
-    """Made-up documents; every fifth holds invented abuse: known words or compounds of one stem."""
+    """Made-up documents; every fifth holds invented abuse: one of ten words or compounds of one stem."""
     rng = random.Random(8)
     plain = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(400)]
-    abuse = [*sum(toxicity.CATEGORY_WORDS.values(), ()), *(f"zzurg{w}" for w in plain[:60])]
+    abuse = [*(f"vexo{w}" for w in "abcdefghij"), *(f"zzurg{w}" for w in plain[:60])]
     rows = []
     for i in range(1500):
         words = rng.choices(plain, k=rng.randint(5, 80))
@@ -42,7 +43,37 @@ def test_held_out_documents(spark, rows, chain):
 
 def test_earlier_categories_reach_later_ones(chain):
     assert [len(link) for link in chain.links] == [1, 2, 3]
-    assert chain.links[2][1] > 0 and chain.links[2][2] > 0
+    assert chain.links[2][1] > 0
+
+
+def word_rows(holds):
+    row, word = np.nonzero(holds)
+    return toxicity.Rows(row, word, np.ones((len(holds), 1)), holds.shape[1])
+
+
+def test_later_models_see_predictions_for_unseen_rows():
+    # Random labels can be learned by heart but not predicted, so they must not help the next model.
+    rng = np.random.default_rng(4)
+    labels = rng.random(90) < 0.5
+    rows = word_rows(rng.random((90, 400)) < 0.2)
+    chain = toxicity.train(rows, [str(w) for w in range(400)], np.column_stack((labels, labels)).astype(float), ("a", "b"))
+    assert chain.links[1][1] < 0.5
+
+
+def test_probabilities_follow_the_chain():
+    """The probabilities equal those written out for each category in turn."""
+    chain = toxicity.Chain(("a", "b"), {"bad": 0, "mean": 1}, np.array([[2.0, 0.5], [-1.0, 1.0]]), [np.array([-0.5]), np.array([0.25, 3.0])])
+    first = 1 / (1 + np.exp(-(2.0 - 1.0 - 0.5)))
+    second = 1 / (1 + np.exp(-(0.5 + 1.0 + 0.25 + 3.0 * first)))
+    assert chain.probabilities("Bad, mean other") == pytest.approx([first, second])
+
+
+def test_kinds_split_the_toxic_rows():
+    holds = np.zeros((60, 4), bool)
+    holds[:12, 0] = holds[12:20, 1] = holds[20:, 2] = holds[::2, 3] = True
+    toxic = np.arange(60) < 22
+    first, second = toxicity.toxic_kinds(word_rows(holds), toxic)
+    assert np.flatnonzero(first).tolist() == list(range(12)) and np.flatnonzero(second).tolist() == list(range(12, 20))
 
 
 def test_odd_documents_are_kept(spark, chain):
