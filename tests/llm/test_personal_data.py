@@ -54,6 +54,48 @@ def test_announced_loose_forms_are_found(spark):
     assert [got[i] for i in range(4)] == ["email:9:31", "phone:5:19", "phone:6:23", "email:5:16"]
 
 
+def labelled_texts(seed, n=400):
+    """Made-up texts with one unusual candidate each, and its span if it is personal data."""
+    rng = random.Random(seed)
+
+    def number(*sizes):
+        return " ".join("".join(rng.choices("123456789", k=k)) for k in sizes)
+
+    forms = [
+        ("email", True, lambda: (rng.choice(["mail ", "contact ", "write to "]), f"jo{number(2)} (at) site{number(1)} (dot) {rng.choice(['com', 'fr', 'org'])}")),
+        ("phone", True, lambda: (rng.choice(["phone ", "call ", "mobile "]), f"0{number(1, 2, 2, 2, 2)}")),
+        ("email", False, lambda: (rng.choice(["order ", "part "]), f"bolt{number(1)} (at) shelf{number(1)}.{rng.choice(['row', 'bin4', 'upper'])}")),
+        ("phone", False, lambda: (rng.choice(["invoice ", "serial ", "size "]), f"00{number(1, 2, 2, 2, 2)}")),
+        ("card", False, lambda: (rng.choice(["", "order "]), f"9{number(14)}" + "0")),
+        ("ip", False, lambda: ("version ", f"3.{rng.randint(256, 999)}.1.7")),
+    ]
+    for _ in range(n):
+        kind, private, form = rng.choice(forms)
+        before, data = form()
+        start = len("so, " + before)
+        usual = rng.choice(["", "; mail jo@site.com", "; phone +33 1 23 45 67 89"])
+        yield "so, " + before + data + " it is" + usual, f"{kind}:{start}:{start + len(data)}", private
+
+
+def test_classifier_accepts_and_refuses_unusual_forms(spark):
+    texts = list(labelled_texts(1))
+    rows = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(texts)], "doc_id long, text string")
+    right = {True: [], False: []}
+    for r in personal_data.personal_data(rows).collect():
+        text, span, private = texts[r.doc_id]
+        if span not in plain_spans(text):
+            right[private].append((span in r.spans.split(",")) == private)
+    assert min(map(len, right.values())) > 100
+    assert all(sum(found) >= 0.95 * len(found) for found in right.values())
+
+
+def test_candidates_inside_well_formed_data_are_left_out():
+    """However many well-formed spans start between the long one and the candidate."""
+    spans = personal_data.find_spans("a@b." + "1.2.3.4." * 9 + "999.999.999.999.com")
+    assert len(spans) == 10 and all(s.fit == 1 for s in spans)
+    assert [s.fit for s in personal_data.find_spans("1.2.3.4 999.999.999.999")] == [1, -1]
+
+
 def test_masking_leaves_clean_documents_alone(spark):
     texts = [None, "", "nothing here 12.5", "mail a@b.com, ip 10.0.0.1!", "é +33 1 23 45 67 89 é"]
     rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
