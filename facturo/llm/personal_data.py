@@ -167,9 +167,9 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> n
 
     Each labeler has its own chance of each vote for personal data and for
     other text; votes are independent given the truth. It starts from the
-    mean vote.
+    mean vote, in which the format, the first labeler, counts twice.
     """
-    chance = np.clip(0.5 + patterns.mean(1) / 2, 0.05, 0.95)
+    chance = np.clip(0.5 + (patterns.sum(1) + patterns[:, 0]) / 8, 0.05, 0.95)
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
         for weight, sign in ((chance * counts, 1), ((1 - chance) * counts, -1)):
