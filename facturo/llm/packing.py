@@ -3,8 +3,8 @@
 A document of n tokens is cut by the binary digits of n: as many pieces of
 the longest length as fit, then one piece for each binary digit of the rest,
 longest first. Every piece is a sequence of its own, so no sequence crosses
-documents and none needs padding. Trainers read batches from one length
-bucket at a time; ``write_buckets`` stores the pieces that way.
+documents and none needs padding. ``write_buckets`` stores pieces of equal
+length together, so a trainer reads its batches from one length at a time.
 """
 
 from __future__ import annotations
@@ -155,6 +155,7 @@ def pack(documents: DataFrame, vocabulary: str, longest: int = 1024, end_id: int
     )
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write packed sequences as Parquet, one folder per length."""
+def write_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences as Parquet, one folder per length, and return them as stored there."""
     pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(pieces.columns)

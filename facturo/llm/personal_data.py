@@ -166,19 +166,21 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> n
     """Chance that each row of votes is personal data, by expectation-maximisation.
 
     Each labeler has its own chance of each vote for personal data and for
-    other text; votes are independent given the truth. It starts from the
-    mean vote, in which the format, the first labeler, counts twice.
+    other text; votes are independent given the truth. Well-formed data, for
+    which the format votes, is taken as certain. The others start from the mean
+    vote, and how common personal data is among them is estimated apart.
     """
-    chance = np.clip(0.5 + (patterns.sum(1) + patterns[:, 0]) / 8, 0.05, 0.95)
+    certain = patterns[:, 0] == 1
+    chance = np.where(certain, 1.0, np.clip(0.5 + patterns.mean(1) / 2, 0.05, 0.95))
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
         for weight, sign in ((chance * counts, 1), ((1 - chance) * counts, -1)):
-            odds += sign * np.log(weight.sum() + 1)
+            odds += sign * np.log(weight[~certain].sum() + 1)
             for labeler in patterns.T:
                 for vote in (-1, 0, 1):
                     share = (weight[labeler == vote].sum() + 1) / (weight.sum() + 3)
                     odds[labeler == vote] += sign * np.log(share)
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        chance = np.where(certain, 1.0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
     return chance
 
 

@@ -46,7 +46,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in training sequences, with a checksum of each piece."""
-    pieces = packing.pack(read_table(spark, folder, DOCUMENTS), tokenizer_file("byte_bpe_50k.json"))
+    packed = packing.pack(read_table(spark, folder, DOCUMENTS), tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.write_buckets(packed, scratch_root(spark, "packed"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -61,6 +61,21 @@ def test_whole_run(spark, out_root):
     assert len({r.sequence_id for r in pieces}) == len(pieces)
 
 
+def test_long_texts_and_columns_named_like_ours(spark, out_root):
+    long = prose(8, 150_000) + " mail ann@example.org"
+    docs = stored(spark, [(1, long), (2, long), (3, "short"), (4, None)], out_root)
+    for name in ("row", "document", "found", "spans", "kept", "component_id", "fingerprint", "ids", "length"):
+        docs = docs.withColumn(name, docs["doc_id"] + 100)
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, out_root).write.parquet(f"{out_root}/{number}")
+        assert (after := spark.read.parquet(f"{out_root}/{number}")).schema == docs.schema
+        docs = after
+    assert {r.doc_id: r.text for r in docs.collect()} == {2: long.replace("ann@example.org", "<EMAIL>"), 3: "short", 4: None}
+    assert all(r.row == r.length == r.doc_id + 100 for r in docs.collect())
+    pieces = corpus_pipeline.pack_sequences(spark, docs, out_root)
+    assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {2, 3, 4}
+
+
 def test_no_documents(spark, out_root):
     stored(spark, [], out_root)
     assert corpus_pipeline.run(spark, out_root).collect() == []

@@ -66,7 +66,7 @@ def labelled_texts(seed, n=400):
         ("phone", True, lambda: (rng.choice(["phone ", "call ", "mobile "]), f"0{number(1, 2, 2, 2, 2)}")),
         ("email", False, lambda: (rng.choice(["order ", "part "]), f"bolt{number(1)} (at) shelf{number(1)}.{rng.choice(['row', 'bin4', 'upper'])}")),
         ("phone", False, lambda: (rng.choice(["invoice ", "serial ", "size "]), f"00{number(1, 2, 2, 2, 2)}")),
-        ("card", False, lambda: (rng.choice(["", "order "]), f"9{number(14)}" + "0")),
+        ("card", False, lambda: (rng.choice(["", "order "]), f"{rng.choice('49')}{number(14)}0")),
         ("ip", False, lambda: ("version ", f"3.{rng.randint(256, 999)}.1.7")),
     ]
     for _ in range(n):

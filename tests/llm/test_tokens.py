@@ -55,10 +55,12 @@ def test_pieces_cover_each_document_once(spark, byte_ids):
 
 
 def test_buckets_hold_one_length_each(spark, out_root):
-    packing.write_buckets(packing.pack(documents(spark), vocabulary("byte_bpe_50k.json"), longest=8), f"{out_root}/packed")
-    stored = spark.read.parquet(f"{out_root}/packed")
-    assert {r.length for r in stored.select("length").distinct().collect()} == {1, 2, 4, 8}
-    assert stored.where("octet_length(ids) <> 4 * length").count() == 0
+    packed = packing.pack(documents(spark), vocabulary("byte_bpe_50k.json"), longest=8)
+    stored = packing.write_buckets(packed, f"{out_root}/packed")
+    assert stored.dtypes == packed.dtypes
+    assert sorted(stored.collect(), key=repr) == sorted(packed.collect(), key=repr)
+    assert {name for name in os.listdir(f"{out_root}/packed") if "=" in name} == {f"length={n}" for n in (1, 2, 4, 8)}
+    assert packing.write_buckets(packed.limit(0), f"{out_root}/none").collect() == []
 
 
 def test_length_must_be_a_power_of_two(spark):
