@@ -3,6 +3,8 @@
 ``STAGES`` names each stage and its function of ``(spark, docs, sf_dir)``.
 Every stage works on all documents that the one before it kept. All but the
 last return the columns of ``documents``; the last returns packed sequences.
+Rows that repeat an id or have none are documents of their own, extra columns
+are kept until packing, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from facturo.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that the toxicity classifiers reject."""
+    """Leave out the documents that the toxicity classifiers reject; null and empty texts stay."""
     chain = toxicity.train_on_documents(docs, read_table(spark, sf_dir, LABELS))
     return toxicity.without_toxic(docs, chain)
 
@@ -41,23 +43,27 @@ def one_of_each(docs: DataFrame, kept_rows: Callable[[DataFrame], DataFrame]) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text; null and empty texts count as one."""
     return one_of_each(docs, lambda rows: chunk_dedup.exact_duplicates(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group; texts without words form one."""
     return one_of_each(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id = component_id"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask e-mail and IP addresses, card and phone numbers; all documents stay."""
+    """Mask e-mail and IP addresses, card and phone numbers; all documents stay, null and empty ones as they are."""
     return personal_data.mask_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into token sequences of power-of-two lengths."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Cut the documents into token sequences of power-of-two lengths, stored in one folder per length.
+
+    A null or empty text gives a sequence that holds only the end id.
+    """
+    packed = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.write_buckets(packed, scratch_root(spark, "packed"))
 
 
 STAGES = [
