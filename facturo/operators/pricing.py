@@ -20,10 +20,13 @@ from facturo.sources.catalog import Catalog
 MONEY = "decimal(18,2)"
 
 
-def exact_money(amount: Column) -> Column:
-    """``amount`` as money; one that is too large fails the job instead of getting lost."""
+def exact_money(amount: Column, owner: str = "line") -> Column:
+    """``amount`` as money; one that is too large fails the job instead of getting lost.
+
+    The error names the value of column ``owner``, so that the cell can be found and corrected.
+    """
     money = amount.try_cast(MONEY)
-    too_large = F.raise_error(F.concat(F.lit("amount too large for an invoice: "), amount.cast("string")))
+    too_large = F.raise_error(F.format_string(f"amount too large for an invoice, {owner} %s: %s", F.col(owner), amount))
     return F.when(amount.isNotNull() & money.isNull(), too_large.cast(MONEY)).otherwise(money)
 
 
@@ -117,5 +120,5 @@ def pending_amount_by_recipient(pending: DataFrame, catalog: Catalog) -> DataFra
     )
     return priced.groupBy("recipient_key").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        exact_money(F.sum("amount")).alias("amount"),
+        exact_money(F.sum("amount"), "recipient_key").alias("amount"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from facturo.functions.money import format_money, including_tax
@@ -47,6 +48,11 @@ def test_invalid_quantity_rejects_the_order(spark):
         assert priced(spark, qty_a2="1", qty_a1=bad) == [], bad
 
 
+def test_an_absurd_quantity_is_reported_with_its_line(spark):
+    with pytest.raises(Exception, match="amount too large for an invoice, line 3: "):
+        priced(spark, qty_a1="9" * 17)
+
+
 def test_items_follow_catalog_order(spark):
     rows = priced(spark, qty_tshirt="1", qty_a1="1", qty_sticker="2")
     assert [i[0] for i in rows[0]["items"]] == [0, 3, 4]
