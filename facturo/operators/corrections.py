@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturo.functions.text import is_filled, plain_letters
+from facturo.operators.joins import broadcast_if_small
 from facturo.operators.numbering import free_receipt_numbers
 from facturo.operators.ranking import global_rank
 from facturo.operators.selection import KNOWN_VALUES
 from facturo.schema import LEDGER_COLUMNS, VALUE_COLUMNS
+from facturo.sinks.writers import saved
 
 
 def meant_value(column: str) -> Column:
@@ -41,23 +43,28 @@ def without_double_entries(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*VALUE_COLUMNS).agg(F.min("line").alias("line")).select(*LEDGER_COLUMNS)
 
 
+def content_digest() -> Column:
+    """SHA-256 of a row's values without ``line``: the same for rows that are typed twice, null apart from blank."""
+    values = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in VALUE_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def invoices_to_renumber(ledger: DataFrame) -> DataFrame:
     """Ledger lines of invoices whose number an earlier invoice has: ``line, old_no, place``.
 
     Rows typed twice are one invoice, which stands at its first line, ``place``.
+    Rows are compared by a digest, so that no shuffle moves whole ledger rows.
     """
-    numbered = ledger.where(is_filled("receipt_no"))
+    numbered = ledger.where(is_filled("receipt_no")).select(
+        "line", F.col("receipt_no").alias("old_no"), content_digest().alias("content")
+    )
     # Only numbers on several lines matter, which are few.
-    repeated = numbered.groupBy("receipt_no").count().where("count > 1").select("receipt_no")
-    rows = numbered.join(repeated, "receipt_no", "left_semi")
-    invoices = rows.groupBy(*VALUE_COLUMNS).agg(F.min("line").alias("place"))
-    first = invoices.groupBy("receipt_no").agg(F.min("place").alias("first_place"))
-    later = invoices.join(first, "receipt_no").where("place > first_place")
-    later = later.select(*[F.col(c).alias(f"_{c}") for c in VALUE_COLUMNS], "place")
-    same = F.col("receipt_no") == F.col("_receipt_no")
-    for c in VALUE_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return rows.join(later, same).select("line", F.col("receipt_no").alias("old_no"), "place")
+    repeated = saved(numbered.groupBy("old_no").count().where("count > 1").select("old_no"))
+    rows = saved(numbered.join(broadcast_if_small(repeated), "old_no"))
+    first = rows.groupBy("old_no").agg(F.min("line").alias("first_place"))
+    invoices = rows.groupBy("content").agg(F.min("line").alias("place"))
+    later = rows.join(invoices, "content").join(first, "old_no").where("place > first_place")
+    return later.select("line", "old_no", "place")
 
 
 def renumbered(lines: DataFrame, taken: DataFrame, archive_files: DataFrame, period: str) -> DataFrame:
@@ -65,6 +72,7 @@ def renumbered(lines: DataFrame, taken: DataFrame, archive_files: DataFrame, per
 
     ``taken`` has the ``receipt_no`` values that are in use.
     """
+    lines = saved(lines)
     places = global_rank(lines.select("place").distinct(), ["place"])
     free = free_receipt_numbers(lines.sparkSession, taken, archive_files, period, places.count())
     new = places.join(free, "rank").select("place", F.col("receipt_no").alias("new_no"))

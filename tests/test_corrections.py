@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from facturo.operators import corrections as operators
 from facturo.plans import corrections
-from tests.builders import service, write_folder
+from tests.builders import ledger, service, write_folder
 
 ROWS = [
     service(3, client_type="inté ", recipient="Sam", payment="virement"),
@@ -58,3 +59,23 @@ def test_repeated_numbers_are_replaced(spark, folder, out_root):
     assert {r.line: r.receipt_no for r in ledger.collect() if r.receipt_no} == {
         7: "2026-07-0001", 8: "2026-07-0005", 9: "2026-07-0005", 10: "2026-07-0006", 11: "2026-07-0004",
     }
+
+
+def test_null_and_blank_cells_make_different_invoices(spark):
+    cells = [(None, ""), ("", None), ("", ""), ("", ""), ("1:", "-"), ("1:-", "")]
+    lines = ledger(spark, [service(i, receipt_no="7", contact=a, description=b) for i, (a, b) in enumerate(cells)])
+    assert rows(operators.invoices_to_renumber(lines)) == [(1, "7", 1), (2, "7", 2), (3, "7", 2), (4, "7", 4), (5, "7", 5)]
+
+
+def test_repeated_numbers_are_found_without_moving_whole_rows(spark, monkeypatch, capsys):
+    """Also where the repeated numbers are too many to broadcast."""
+    for step in ("saved", "broadcast_if_small"):
+        monkeypatch.setattr(operators, step, lambda df: df, raising=False)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        operators.invoices_to_renumber(ledger(spark, ROWS)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert moved and not [step for step in moved if "description#" in step]
