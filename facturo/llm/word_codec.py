@@ -1,10 +1,10 @@
 """Encode texts with a word-ending byte-pair vocabulary, and decode the ids again.
 
 In byte-pair encoding the tokens of a word's prefix, without its last one,
-are themselves the tokens of a shorter prefix. So one number per prefix, the
-length of its last token, holds the encoding of every prefix. New words are
-put in a trie and walked depth first: the numbers along the current branch
-stay on a stack, and a prefix that many words share is encoded once.
+are themselves the tokens of a shorter prefix. So one token per prefix, its
+last, holds the encoding of every prefix. New words are put in a trie and
+walked depth first: the last tokens along the current branch stay on a stack,
+and a prefix that many words share is encoded once.
 
 The trie is kept as its words in sorted order, which is the order of a
 depth-first walk: what a word shares with the word before it is the branch
@@ -17,7 +17,8 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from os.path import commonprefix
-from struct import pack, unpack
+from struct import pack
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from facturo.llm.vocabulary import CACHED_WORD_CHARS, read_vocabulary
+from facturo.llm.vocabulary import CACHED_WORD_CHARS, byte_alphabet, read_vocabulary
 
 # How the tokenizer cuts lower-case ASCII text without white space into words.
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# The same for the first two blocks of Latin letters, which have one normal form and whose lower case lies in them.
+LATIN_END = "\u0180"
+LETTERS, NUMBERS = ("".join(c for c in map(chr, range(ord(LATIN_END))) if category(c)[0] == kind) for kind in "LN")
+LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+")
+BYTES = dict(enumerate(byte_alphabet()))
+# Tokens are looked up by their last characters, so many; shorter tokens are always tried.
+ENDING = 3
+SHORT = [3, 2, 1]
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 # Most parts of texts and pairs of tokens that a worker remembers, some 50 and 80 MB.
 CACHED_PARTS = 200_000
@@ -51,7 +60,8 @@ class WordCodec:
         self.word_end = vocabulary.word_end
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
         self.rules = Tokenizer.from_file(path)
-        self.longest = max(map(len, self.ids))
+        self.packed = {token: pack("<I", number) for token, number in self.ids.items()}
+        self.endings = self.lengths_by_ending()
         # The merge that makes each token: its rank and the two symbols it joins.
         self.made = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
         self.tokens = {number: token for token, number in [*self.ids.items(), *self.specials.items()]}
@@ -102,36 +112,51 @@ class WordCodec:
             self.fits[before, token] = known
         return known
 
-    def last_token(self, word: str, end: int, lengths: list[int], mark: str = "") -> int:
-        """Length of the last token of ``word[:end]``; ``lengths`` holds those of shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + mark
-            if token in self.ids and self.follows(word[start - lengths[start] : start], token):
-                return end - start
+    def lengths_by_ending(self) -> dict[str, list[int]]:
+        """For each ending (with its word-end mark), the lengths that a token may have, longest first."""
+        lengths: dict[str, set[int]] = {}
+        for token in self.ids:
+            stem = token.removesuffix(self.word_end)
+            if len(stem) > ENDING:
+                lengths.setdefault(stem[-ENDING:] + token[len(stem) :], set()).add(len(stem))
+        return {ending: sorted(some, reverse=True) + SHORT for ending, some in lengths.items()}
+
+    def last_token(self, word: str, end: int, last: list[str], mark: str = "") -> str:
+        """The last token of ``word[:end]``; ``last`` holds those of shorter prefixes."""
+        for length in self.endings.get(word[max(0, end - ENDING) : end] + mark, SHORT):
+            if length <= end:
+                token = word[end - length : end] + mark
+                if token in self.ids:
+                    before = last[end - length]
+                    fits = self.fits.get((before, token))
+                    if fits or (fits is None and self.follows(before, token)):
+                        return token
         raise ValueError(f"the vocabulary lacks a symbol of {word[:end]!r}")
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of distinct ``words`` (in the byte alphabet), walking their trie depth first."""
         encoded = {}
-        lengths, branch = [0], ""
+        last, branch = [""], ""
         for word in sorted(words):
-            del lengths[len(commonprefix((branch, word))) + 1 :]
-            for end in range(len(lengths), len(word)):
-                lengths.append(self.last_token(word, end, lengths))
-            branch = word[: len(lengths) - 1]
-            end = len(word)
-            start = end - self.last_token(word, end, lengths, self.word_end)
-            ids = [self.ids[word[start:] + self.word_end]]
+            del last[len(commonprefix((branch, word))) + 1 :]
+            for end in range(len(last), len(word)):
+                last.append(self.last_token(word, end, last))
+            branch = word[: len(last) - 1]
+            token = self.last_token(word, len(word), last, self.word_end)
+            ids = [self.packed[token]]
+            start = len(word) + len(self.word_end) - len(token)
             while start:
-                end, start = start, start - lengths[start]
-                ids.append(self.ids[word[start:end]])
-            encoded[word] = ids[::-1]
+                ids.append(self.packed[last[start]])
+                start -= len(last[start])
+            encoded[word] = b"".join(reversed(ids))
         return encoded
 
     def words(self, part: str) -> list[str]:
         """The words of ``part`` in the byte alphabet."""
         if part.isascii() and part.isprintable():
             return WORDS.findall(part.lower())
+        if part.isprintable() and max(part) < LATIN_END:
+            return [w if w.isascii() else w.encode().decode("latin-1").translate(BYTES) for w in LATIN_WORDS.findall(part.lower())]
         plain = self.rules.normalizer.normalize_str(part)
         return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(plain)]
 
@@ -146,11 +171,10 @@ class WordCodec:
         words = {word for words in words_of.values() for word in words}
         # A plain word may have stood alone before, and then its ids are known.
         alone = {w: self.parts.get(w) or self.older.get(w) for w in words if w.isascii()}
-        encoded = {w: unpack(f"<{len(ids) // 4}I", ids) for w, ids in alone.items() if ids}
+        encoded = {word: ids for word, ids in alone.items() if ids}
         encoded |= self.encode_words(words - encoded.keys())
         for part, words in words_of.items():
-            ids = encoded[words[0]] if len(words) == 1 else [i for word in words for i in encoded[word]]
-            self.parts[part] = pack(f"<{len(ids)}I", *ids)
+            self.parts[part] = encoded[words[0]] if len(words) == 1 else b"".join([encoded[word] for word in words])
 
     def split(self, text: str) -> list[str]:
         """Special tokens, and the parts of what lies between them."""

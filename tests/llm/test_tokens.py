@@ -79,6 +79,22 @@ def test_codec_equals_the_tokenizer(spark):
         assert by_id[i].decoded == rules.decode(ids, skip_special_tokens=False)
 
 
+def test_latin_words_are_cut_as_by_the_tokenizer_and_without_it(monkeypatch):
+    path = vocabulary("word_bpe_49k.json")
+    rules, codec = Tokenizer.from_file(path), word_codec.WordCodec(path)
+
+    def check(end):
+        letters = [chr(c) for c in range(end) if chr(c).isprintable() and chr(c) != " "]
+        parts = [*letters, *(f"É{c}t{c}{c}'s2" for c in letters)]
+        for part, ids in zip(parts, codec.encode(parts)):
+            assert np.frombuffer(ids, "<u4").tolist() == rules.encode(part, add_special_tokens=False).ids, part
+
+    check(0x300)
+    codec.parts.clear()
+    monkeypatch.setattr(codec, "rules", None)
+    check(0x180)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts.token_counts(none, vocabulary("byte_bpe_50k.json")).collect() == []
