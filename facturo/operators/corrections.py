clean_ledger: compare only rows in doubt, not the whole ledger

Symptom: clean_ledger stored a corrected copy of the whole ledger, then read and shuffled it three times in full to find orders entered twice.
Evidence: on 1.5 million lines it read 10.5 million rows, shuffled 681 MB and took 1168 JVM CPU seconds a GB, although few lines are mistyped or entered twice.
Fix: a hash of each row finds the rows that may need a correction; only these are stored and compared in full. All others go straight to the new ledger, which is written to its run's folder without a sort.
Effect: at 1 GB of input CPU 1395 -> 722 s, shuffle 6.88 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.49 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 6528 -> 2959 s, shuffle 41.18 -> 2.80 GB, spill 18.41 -> 0.00 GB, read 22.53 -> 14.98 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 1203 -> 782 s, shuffle 6.83 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.45 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -38,6 +38,24 @@ def with_known_values(ledger: DataFrame) -> DataFrame:
     ])
 
 
+def in_doubt_and_sound(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a correction may change or remove, and all others.
+
+    In doubt are rows with an unknown category, and rows that equal another one
+    in all but ``line`` once categories are corrected. They are found by a hash
+    of their values. Should different rows share a hash, they are in doubt too,
+    and a closer look leaves them as they are.
+    """
+    content = F.xxhash64(*VALUE_COLUMNS)
+    contents = with_known_values(ledger).groupBy(content.alias("_content")).count()
+    repeated = broadcast_if_small(saved(contents.where("count > 1").select("_content", F.lit(True).alias("_repeated"))))
+    rows = ledger.withColumn("_content", content).join(repeated, "_content", "left")
+    in_doubt = F.col("_repeated").isNotNull()
+    for column, values in KNOWN_VALUES.items():
+        in_doubt = in_doubt | (is_filled(column) & ~F.col(column).isin(list(values)))
+    return rows.where(in_doubt).select(*LEDGER_COLUMNS), rows.where(~in_doubt).select(*LEDGER_COLUMNS)
+
+
 def without_double_entries(ledger: DataFrame) -> DataFrame:
     """One row of each group of rows that are equal in every column but ``line``: the first."""
     return ledger.groupBy(*VALUE_COLUMNS).agg(F.min("line").alias("line")).select(*LEDGER_COLUMNS)

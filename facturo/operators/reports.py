@@ -93,6 +93,7 @@ def double_entries(ledger: DataFrame) -> DataFrame:
     for c in VALUE_COLUMNS:
         term = ledger[c].eqNullSafe(g[f"_g_{c}"])
         condition = term if condition is None else condition & term
-    joined = ledger.select("line", *VALUE_COLUMNS).join(g, condition, "inner")
+    # Copies compress so well that Spark could take very many for a small table to broadcast.
+    joined = ledger.select("line", *VALUE_COLUMNS).join(g.hint("merge"), condition, "inner")
     return joined.where(F.col("line") > F.col("first_line")).select("line", "first_line", "n_copies")
 

@@ -107,7 +107,8 @@ def write_ledger_rows(ctx: BillingContext, snapshot: DataFrame, out: RunOutput)
     source = tables.table_path(ctx.folder, tables.ORDER_LEDGER)
     if same_location(out.ledger, source) or same_location(source, out.ledger):
         raise ValueError("the ledger snapshot must not be written over the ledger being read")
-    write_table(snapshot.withColumn("run_id", F.lit(out.run_id)), out.ledger, ["run_id"])
+    # Written straight to the run's folder: partitioning by run would sort the rows of a union first.
+    write_table(snapshot, out.partition(out.ledger))
     return ctx.spark.read.parquet(out.partition(out.ledger))
 
 

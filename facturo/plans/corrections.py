@@ -24,18 +24,22 @@ def clean_ledger_to(spark: SparkSession, folder: str, out_root: str, run_id: str
     """Correct mistyped categories and drop double entries; returns the new ledger.
 
     Also writes ``corrected_cells`` (old and new value), ``removed_lines`` (with
-    the line that stayed) and ``unclear_cells`` (left as typed).
+    the line that stayed) and ``unclear_cells`` (left as typed). Only rows in
+    doubt are compared in full; all others go straight to the new ledger.
     """
     ctx = BillingContext(spark, folder)
     log = os.path.join(out_root, "corrections", run_id)
-    mended = write_once(spark, lambda: corrections.with_known_values(ctx.ledger), os.path.join(log, "with_known_values"))
-    write_table(corrections.corrected_cells(ctx.ledger), os.path.join(log, "corrected_cells"))
+    found, sound = corrections.in_doubt_and_sound(ctx.ledger)
+    # In a new folder each time, since the ledger may have changed when a run is repeated.
+    in_doubt = write_once(spark, lambda: found, scratch_root(spark, "rows_in_doubt"))
+    write_table(corrections.corrected_cells(in_doubt), os.path.join(log, "corrected_cells"))
     write_table(
-        selection.unrecognised_values(ctx.ledger).where("meant is null").drop("meant"), os.path.join(log, "unclear_cells")
+        selection.unrecognised_values(in_doubt).where("meant is null").drop("meant"), os.path.join(log, "unclear_cells")
     )
+    mended = corrections.with_known_values(in_doubt)
     removed = reports.double_entries(mended).select("line", F.col("first_line").alias("kept_line"))
     write_table(removed, os.path.join(log, "removed_lines"))
-    return write_ledger_rows(ctx, corrections.without_double_entries(mended), RunOutput(out_root, run_id))
+    return write_ledger_rows(ctx, sound.unionByName(corrections.without_double_entries(mended)), RunOutput(out_root, run_id))
 
 
 def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from facturo.operators import corrections as operators
+from facturo.operators import reports
 from facturo.plans import corrections
+from facturo.schema import VALUE_COLUMNS
 from tests.builders import ledger, service, write_folder
 
 ROWS = [
@@ -47,6 +49,33 @@ def test_cleaning_a_clean_ledger_changes_nothing(spark, folder, out_root):
     assert rows(corrections.clean_ledger_to(spark, f"{out_root}/again", f"{out_root}/second", "1").select(once.columns)) == rows(once)
 
 
+def test_only_rows_in_doubt_are_compared(spark, folder, out_root, monkeypatch):
+    compared = []
+    for module, step in ((reports, "double_entries"), (operators, "without_double_entries")):
+        def watched(ledger, original=getattr(module, step)):
+            compared.append(sorted(r.line for r in ledger.collect()))
+            return original(ledger)
+        monkeypatch.setattr(module, step, watched)
+    corrections.clean_ledger_to(spark, folder, out_root, "1")
+    assert compared == [[3, 4, 5, 6, 8, 9]] * 2
+
+
+def test_cleaning_odd_rows(spark, out_root):
+    """Line numbers that come twice, null beside blank cells, and rows without any value."""
+    odd = [
+        service(1, recipient="Sam"), service(1, recipient="Sam"), service(1, recipient="Max"),
+        service(2, recipient=None, contact="a"), service(3, recipient="a", contact=None), service(4, recipient="", contact="a"),
+        service(5, recipient=None, contact="a"), service(6, recipient="Sam", payment=None), service(7, recipient="Sam"),
+        service(7, recipient="Ida"), {"line": 8, **dict.fromkeys(VALUE_COLUMNS)}, {"line": 9, **dict.fromkeys(VALUE_COLUMNS)},
+    ]
+    cleaned = corrections.clean_ledger_to(spark, write_folder(odd, [], {}), out_root, "odd")
+    assert rows(cleaned.select("line", "recipient", "contact", "payment")) == sorted([
+        (1, "Sam", "", ""), (1, "Max", "", ""), (2, None, "a", ""), (3, "a", None, ""), (4, "", "a", ""),
+        (6, "Sam", "", None), (7, "Ida", "", ""), (8, None, None, None),
+    ], key=repr)
+    assert rows(spark.read.parquet(f"{out_root}/corrections/odd/removed_lines")) == [(5, 2), (7, 1), (9, 8)]
+
+
 def test_repeated_numbers_are_replaced(spark, folder, out_root):
     assigned = spark.createDataFrame([(1, 99, "2026-07-0003", None)], "run_id long, line long, receipt_no string, assigned_at timestamp_ntz")
     assigned.write.mode("overwrite").parquet(f"{folder}/run_assignments.parquet")
