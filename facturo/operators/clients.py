@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from facturo.functions.invoices import invoice_month, is_paid, typed_amount
 from facturo.functions.text import is_filled, recipient_key
+from facturo.operators.corrections import content_digest
 from facturo.operators.grouping import chunk_of
-from facturo.schema import VALUE_COLUMNS
+from facturo.operators.joins import broadcast_if_small
+from facturo.operators.numbering import duplicate_receipt_numbers
 from facturo.settings import PAID_METHODS
 from facturo.sinks.writers import saved
 
@@ -99,20 +101,38 @@ def running_client_balance(ledger: DataFrame, paid_methods: tuple[str, ...] = PA
     are summed in ranges of lines, and each range starts from the sum of those
     before it, so a client with very many invoices is shared by many tasks.
     """
-    once = ledger.where(is_filled("receipt_no")).groupBy(*VALUE_COLUMNS).agg(F.min("line").alias("line"))
-    invoices = saved(once.select(
-        "line", recipient_key().alias("recipient_key"), "receipt_no", typed_amount().alias("amount"),
-        F.when(~is_paid(paid_methods), typed_amount()).alias("open"), chunk_of(F.col("line")).alias("chunk"),
-    ))
-    before = Window.partitionBy("recipient_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    sums = invoices.groupBy("recipient_key", "chunk").agg(F.sum("open").alias("open"))
-    earlier = sums.select(F.col("recipient_key").alias("_key"), F.col("chunk").alias("_chunk"), F.sum("open").over(before).alias("earlier"))
-    inside = F.sum("open").over(Window.partitionBy("recipient_key", "chunk").orderBy("line"))
-    joined = invoices.withColumn("inside", inside).join(
-        earlier, F.col("recipient_key").eqNullSafe(F.col("_key")) & (F.col("chunk") == F.col("_chunk"))
-    )
+    invoices = invoices_once(ledger, paid_methods).withColumn("chunk", chunk_of(F.col("line")))
+    owing = F.sum(F.when(~F.col("paid"), F.col("amount")))
+    before = Window.partitionBy("client").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = invoices.groupBy("client", "chunk").agg(owing.alias("open"))
+    earlier = sums.select("client", "chunk", F.sum("open").over(before).alias("earlier"))
+    inside = owing.over(Window.partitionBy("client", "chunk").orderBy("line"))
+    joined = invoices.withColumn("inside", inside).join(earlier, ["client", "chunk"])
     owed = F.coalesce("earlier", F.lit(0)) + F.coalesce("inside", F.lit(0))
-    return joined.select("line", "recipient_key", "receipt_no", "amount", owed.cast("decimal(38,2)").alias("balance"))
+    key = F.when(F.col("client") != "", F.substr("client", F.lit(2)))
+    return joined.select("line", key.alias("recipient_key"), "receipt_no", "amount", owed.cast("decimal(38,2)").alias("balance"))
+
+
+def client_id() -> Column:
+    """The client key after a sign, or blank without a client: never null, so that plain joins and groups can use it."""
+    return F.coalesce(F.concat(F.lit("="), recipient_key()), F.lit(""))
+
+
+def invoices_once(ledger: DataFrame, paid_methods: tuple[str, ...]) -> DataFrame:
+    """Each invoice at its first line: ``line, client, receipt_no, amount, paid``.
+
+    Rows typed twice share their number, so only rows whose number is on
+    several lines are compared, by a digest of their values.
+    """
+    filled = ledger.where(is_filled("receipt_no"))
+    shared = saved(duplicate_receipt_numbers(filled).select("receipt_no", F.lit(True).alias("shared")))
+    values = ["client", "receipt_no", "amount", "paid"]
+    rows = saved(filled.join(broadcast_if_small(shared), "receipt_no", "left").select(
+        "line", client_id().alias("client"), "receipt_no", typed_amount().alias("amount"), is_paid(paid_methods).alias("paid"),
+        F.when(F.col("shared"), content_digest()).alias("content"),
+    ))
+    compared = rows.where("content is not null").groupBy("content", *values).agg(F.min("line").alias("line"))
+    return rows.where("content is null").select("line", *values).unionByName(compared.select("line", *values))
 
 
 def month_sketches(ledger: DataFrame) -> DataFrame:

@@ -71,6 +71,32 @@ def test_running_balance(spark, monkeypatch, chunk):
     ]
 
 
+def test_running_balance_of_odd_rows(spark):
+    """No name beside a blank one, a number on different invoices, and line numbers that come twice."""
+    bill = lambda line, name, number="1", **cells: service(line, recipient=name, receipt_no=number, total_text="1", **cells)
+    bills = [
+        bill(1, None), bill(2, ""), bill(3, None), bill(4, "="), bill(5, ""), bill(6, "", contact=None), bill(7, "", "2"),
+        bill(8, "Sam", "3"), bill(8, "Sam", "3"), bill(8, "Ida", "3"), bill(9, "Ida", "4", payment="Virement"),
+    ]
+    got = [(r.line, r.recipient_key, r.receipt_no, int(r.balance)) for r in clients.running_client_balance(ledger(spark, bills)).collect()]
+    assert sorted(got, key=repr) == [
+        (1, None, "1", 1), (2, "", "1", 1), (4, "=", "1", 1), (6, "", "1", 2), (7, "", "2", 3), (8, "ida", "3", 1), (8, "sam", "3", 1),
+        (9, "ida", "4", 1),
+    ]
+
+
+def test_balances_move_no_whole_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(clients, "saved", lambda df: df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clients.running_client_balance(ledger(spark, [service(1, recipient="Sam", receipt_no="1")])).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert moved and not [step for step in moved if "description#" in step]
+
+
 def test_client_reach_from_stored_months(spark, small_folder, out_root):
     whole = spark.read.parquet(f"{small_folder}/order_ledger.parquet")
     early = F.coalesce(F.col("receipt_no") < "2023", F.lit(True))
